@@ -6,7 +6,7 @@ says otherwise, and a value that cannot be converted becomes null instead of rai
 
 from tableferry.functions.amounts import parse_amount, parse_decimal
 from tableferry.functions.contacts import clean_email, format_phone, is_email, phone_layout
-from tableferry.functions.dates import date_layout, parse_date
+from tableferry.functions.dates import date_layout, parse_date, repair_date
 from tableferry.functions.sql import register_sql_functions
 from tableferry.functions.statuses import APPROVED_STATUSES, map_status, nearest_status
 from tableferry.functions.text import (
@@ -46,5 +46,6 @@ __all__ = [
     "phone_layout",
     "proper_case",
     "register_sql_functions",
+    "repair_date",
     "value_shape",
 ]

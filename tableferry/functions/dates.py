@@ -33,6 +33,15 @@ _LAYOUTS: dict[str, Callable[[Column], Column]] = {
     "d-MMM-yyyy": _from_month_name,
 }
 
+# Looser readings, each a rewrite into an accepted layout. Two-digit years span 1950 to 2049.
+_REPAIRS = (
+    ("time_dropped", r"(\S+)[ T]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?", "$1"),
+    ("compact", r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3"),
+    ("two_digit_year", r"(\d\d?/\d\d?)/([0-4]\d)", "$1/20$2"),
+    ("two_digit_year", r"(\d\d?/\d\d?)/([5-9]\d)", "$1/19$2"),
+    ("day_first", r"(\d\d?)/(\d\d?)/(\d{4})", "$2/$1/$3"),
+)
+
 
 def _pattern(layout: str, year: str) -> str:
     parts = {"yyyy": year, "MMM": "[A-Za-z]{3}", "M": "[0-9]{1,2}", "d": "[0-9]{1,2}"}
@@ -62,3 +71,20 @@ def date_layout(text: Column) -> Column:
     for layout in _LAYOUTS:
         name = name.when(trimmed.rlike(_pattern(layout, _ANY_YEAR)), layout)
     return name.otherwise("other")
+
+
+def repair_date(text: Column) -> Column:
+    """The first looser ``reading`` that finds a real day, and that ``suggested_date``; else null."""
+    # Line breaks and tabs are padding here too, unlike everywhere else.
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    rewritten = [F.struct(F.lit("stray_white_space").alias("reading"), bare.alias("text"))]
+    for reading, pattern, replacement in _REPAIRS:
+        candidate = F.regexp_replace(bare, rf"\A{pattern}\z", replacement)
+        rewritten.append(F.struct(F.lit(reading).alias("reading"), candidate.alias("text")))
+    parsed = F.transform(
+        F.array(*rewritten),
+        lambda option: F.struct(
+            option.reading.alias("reading"), parse_date(option.text).alias("suggested_date")
+        ),
+    )
+    return F.get(F.filter(parsed, lambda option: option.suggested_date.isNotNull()), 0)

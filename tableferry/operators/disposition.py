@@ -1,9 +1,14 @@
-"""Decide for every source row whether an insert-only load takes it, and if not, why not."""
+"""Decide for every source row whether an insert-only load takes it, and if not, why not.
+
+This takes three steps. ``mark_faults`` notes what is wrong with a row by itself,
+``contested_keys`` finds what depends on other rows, and ``classify_rows`` puts the two together.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.operators.joins import join_summary
+from tableferry.operators.joins import join_summary, mark_matches
+from tableferry.sources.spec import TableSpec
 
 NULL_KEY = "null_key"
 ALREADY_LOADED = "already_loaded"
@@ -16,71 +21,85 @@ LOAD = "load"
 SKIP_REASONS = (NULL_KEY, ALREADY_LOADED, ORPHAN, DUPLICATE_KEY, TOO_LONG)
 
 
-def classify_rows(
+def plan_load(
+    source: DataFrame, target: DataFrame, spec: TableSpec, parents: DataFrame | None = None
+) -> DataFrame:
+    """The source rows with the ``disposition`` that a load into ``target`` would give them."""
+    rows = mark_faults(source, spec, parents)
+    classified = classify_rows(rows, spec.key, contested_keys(rows, spec.key, target))
+    return classified.select(*source.columns, "disposition")
+
+
+def mark_faults(
     rows: DataFrame,
-    target: DataFrame,
-    key: str,
-    orphan: Column | None = None,
+    spec: TableSpec,
+    parents: DataFrame | None = None,
     too_long: Column | None = None,
-    sequence: str | None = None,
 ) -> DataFrame:
-    """Add each row's ``disposition``: the first reason to skip it, or else ``load``.
-
-    All rows that are left to compete for a key are ``duplicate_key``; no winner is picked.
-    ``key_lands`` tells whether the row's key is in the target once the load is done.
+    """Add ``has_parent``, which without ``parents`` is always true, and ``too_long``."""
+    if parents is None:
+        rows = rows.withColumn("has_parent", F.lit(True))
+    else:
+        rows = mark_matches(rows, parents, spec.parent_key, "has_parent")
+    return rows.withColumn("too_long", F.lit(False) if too_long is None else too_long)
 
-    If ``sequence`` names a column, its values are successive loads, and a key that one of them
-    inserts is ``already_loaded`` for all later ones. A backlog of any length is thus settled
-    with one pass over the target, and gets the same classes as loading it step by step.
-    """
-    rows_with_faults = rows.withColumns(
-        {
-            "_orphan": F.lit(False) if orphan is None else orphan,
-            "_too_long": F.lit(False) if too_long is None else too_long,
-        }
-    )
-    delivery = [key, sequence] if sequence else [key]
-    facts = _contested_keys(rows_with_faults, target, key, delivery)
-    disposition = (
-        F.when(F.col(key).isNull(), NULL_KEY)
-        .when(F.col("_loaded"), ALREADY_LOADED)
-        .when(F.col("_orphan"), ORPHAN)
-        .when(F.col("_contenders") > 1, DUPLICATE_KEY)
-        .when(F.col("_too_long"), TOO_LONG)
-        .otherwise(LOAD)
-    )
-    return join_summary(rows_with_faults, facts, delivery, "left").select(
-        *rows.columns,
-        disposition.alias("disposition"),
-        F.coalesce(F.col("_loaded") | F.col("_inserts"), disposition == LOAD).alias("key_lands"),
-    )
 
+def contested_keys(
+    rows: DataFrame, key: str, target: DataFrame | None = None, sequence: str | None = None
+) -> DataFrame:
+    """The keys of marked rows that come more than once or that ``target`` has already.
 
-def _contested_keys(rows: DataFrame, target: DataFrame, key: str, delivery: list[str]) -> DataFrame:
-    """What a row cannot tell by itself, for the keys that are loaded or come more than once.
+    For each: whether it is ``loaded``, how many ``contenders`` with a parent it has, and whether
+    the load ``inserts`` it. Rows are counted by aggregation, since a window would send all copies
+    of a key to one task.
 
-    Rows are counted by aggregation, since a window would send all copies of a key to one task.
+    If ``sequence`` names a column, its values are successive loads, and a key that one of them
+    inserts is loaded for all later ones. A backlog of any length is thus settled with one pass
+    over the target, and with the same outcome as loading it step by step.
     """
-    contends = ~F.col("_orphan")
-    inserts = (F.count_if(contends) == 1) & ~F.bool_or(contends & F.col("_too_long"))
+    delivery = [key, sequence] if sequence else [key]
     counted = (
-        rows.where(F.col(key).isNotNull())
+        rows.dropna(subset=key)
         .groupBy(*delivery)
         .agg(
-            F.count("*").alias("_copies"),
-            F.count_if(contends).alias("_contenders"),
-            inserts.alias("_inserts"),
+            F.expr("count(*) AS copies"),
+            F.expr("count_if(has_parent) AS contenders"),
+            F.expr("count_if(has_parent) = 1 AND NOT any(has_parent AND too_long) AS inserts"),
         )
-        .join(target.select(key, F.lit(True).alias("_stored")), key, "left")
     )
-    loaded = F.col("_stored").isNotNull()
-    if len(delivery) > 1:
+    loaded = F.lit(False)
+    if target is not None:
+        counted = counted.join(target.select(key, F.lit(True).alias("stored")), key, "left")
+        loaded = F.isnotnull("stored")
+    if sequence:
         # After the aggregation a key has one row per load, so this window stays small.
-        earlier = Window.partitionBy(key).orderBy(delivery[1])
-        inserted = F.bool_or("_inserts").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        loaded |= F.coalesce(inserted, F.lit(False))
+        earlier = Window.partitionBy(key).orderBy(sequence)
+        inserted = F.bool_or("inserts").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        loaded |= inserted.eqNullSafe(True)
     return (
-        counted.withColumn("_loaded", loaded)
-        .where(F.col("_loaded") | (F.col("_copies") > 1))
-        .select(*delivery, "_loaded", "_contenders", "_inserts")
+        counted.withColumn("loaded", loaded)
+        .where("loaded OR copies > 1")
+        .select(*delivery, "loaded", "contenders", "inserts")
+    )
+
+
+def classify_rows(rows: DataFrame, key: str, contested: DataFrame) -> DataFrame:
+    """Add to marked rows their ``disposition``: the first reason to skip them, or else ``load``.
+
+    All rows that are left to compete for a key are ``duplicate_key``; no winner is picked.
+    ``key_lands`` tells whether the row's key is in the target once the load is done.
+    """
+    disposition = f"""
+        CASE WHEN `{key}` IS NULL THEN '{NULL_KEY}'
+             WHEN loaded THEN '{ALREADY_LOADED}'
+             WHEN NOT has_parent THEN '{ORPHAN}'
+             WHEN contenders > 1 THEN '{DUPLICATE_KEY}'
+             WHEN too_long THEN '{TOO_LONG}'
+             ELSE '{LOAD}' END
+    """
+    delivery = contested.drop("loaded", "contenders", "inserts").columns
+    return join_summary(rows, contested, delivery, "left").select(
+        *rows.columns,
+        F.expr(disposition).alias("disposition"),
+        F.expr(f"coalesce(loaded OR inserts, {disposition} = '{LOAD}')").alias("key_lands"),
     )

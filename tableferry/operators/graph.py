@@ -10,8 +10,8 @@ from tableferry.sources.workspace import materialize, scratch_folder
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` that is linked to another a ``component``: one node of its group.
 
-    ``links`` has two columns of integer ids. Each pass merges every node into the neighbour of
-    lowest hash, which shrinks any graph by a constant factor. So the work stays linear in the
+    ``links`` has two columns of integer ids. Each pass merges every node into a nearby one of
+    lower hash, which shrinks any graph by a constant factor. So the work stays linear in the
     links, even a long chain needs only logarithmically many passes, and finished components drop
     out early. Every pass is written to shared storage, so a lost executor repeats only its tasks.
     """
@@ -32,14 +32,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_hosts(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the lowest hash."""
+    """For each node, where two steps towards the neighbour of lowest hash lead; it may stay put."""
     first_wins = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(first_wins, F.col("a")).otherwise(F.col("b")).alias("host"),
     )
     lowest = F.min_by("host", F.xxhash64(F.lit(seed), "host"))
-    return offers.groupBy("node").agg(lowest.alias("host"))
+    steps = offers.groupBy("node").agg(lowest.alias("via"))
+    return join_summary(steps, steps.toDF("via", "host"), ["via"]).select("node", "host")
 
 
 def _contract(edges: DataFrame, hosts: DataFrame) -> DataFrame:

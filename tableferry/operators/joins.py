@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate that is grouped by the join keys.
+    """Join rows to a table with few rows per key, such as an aggregate, splitting hot keys.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle, and it would not
-    shuffle an aggregate that is already partitioned by those keys. Recomputing the keys hides
-    that partitioning: the summary takes one more shuffle, and no task gets a whole hot key.
+    Spark splits a skewed join only if both sides come straight from a shuffle and nothing after
+    it relies on its partitioning. A neighbouring aggregate on the same keys breaks either
+    condition, so the partitioning is hidden on both ends, at the price of one more shuffle there.
     """
-    return rows.join(summary.withColumns({key: F.coalesce(key, key) for key in on}), list(on), how)
+    return _hide_partitioning(rows.join(_hide_partitioning(summary, on), list(on), how), on)
 
 
 def mark_matches(rows: DataFrame, keyed: DataFrame, on: str, flag: str) -> DataFrame:
@@ -42,3 +42,8 @@ def rows_with_parent(children: DataFrame, parents: DataFrame, on: str) -> DataFr
 def rows_without_parent(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
     """The rows whose parent is null or doesn't exist."""
     return join_summary(children, parents.select(on), [on], "left_anti").select(children.columns)
+
+
+def _hide_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Recompute the keys unchanged, so that Spark no longer knows how the rows are spread."""
+    return rows.withColumns({key: F.coalesce(key, key) for key in keys})

@@ -1,9 +1,7 @@
 """Insert-only loads: cleanse the new rows, check them, and add all of them or none."""
 
-from __future__ import annotations
-
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
@@ -13,7 +11,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tableferry.operators.constraints import ConstraintError, enforce_constraints
-from tableferry.operators.disposition import ALREADY_LOADED, DUPLICATE_KEY, LOAD, classify_rows
+from tableferry.operators.disposition import (
+    LOAD,
+    classify_rows,
+    contested_keys,
+    mark_faults,
+    plan_load,
+)
 from tableferry.operators.joins import mark_matches
 from tableferry.session import run_together
 from tableferry.sources.folders import unique_name
@@ -75,13 +79,13 @@ class LoadResult:
     load_date: datetime
     source_count: int | None = None
     target_count: int | None = None
-    inserted_count: int = 0
+    inserted_count: int | None = None
     migrated_count: int | None = None
     error_message: str | None = None
 
     @property
     def return_code(self) -> int:
-        """0 on success, 1 if the load failed and added nothing."""
+        """0 on success, 1 on failure."""
         return int(self.error_message is not None)
 
     @property
@@ -122,20 +126,37 @@ def load_new_rows(source: DataFrame, route: Route, load_date: datetime | None =
 
     Null keys, orphans and all rows of a repeated key go to the rejects. Any other broken
     constraint fails the load. Either way the outcome is appended to the load log.
+
+    Source and target meet in one join; all later steps work on the rows that it leaves.
     """
-    spark = source.sparkSession
-    load = _Load.begin(source, route, load_date)
+    spark, target, parents = source.sparkSession, route.target, route.parent_rows()
+    key, load, absent_counts = target.spec.key, _begin(route, load_date), Observation()
+    absent = source.join(target.read().select(key), key, "left_anti")
     loadable = F.col("disposition") == LOAD
-    with staged(load.rows_except([ALREADY_LOADED])) as rows:
-        rejected = stamp_load_date(rows.where(~loadable), load.outline.load_date)
-        error, _ = run_together(
+    with (
+        staged(mark_faults(absent, target.spec, parents)) as rows,
+        staged(contested_keys(rows, key)) as contested,
+    ):
+        classified = stamp_load_date(classify_rows(rows, key, contested), load.load_date)
+        accepted = route.cleanse(classified.where(loadable))
+        counted = _counting(classified, absent_counts, loadable=loadable, landing="key_lands")
+        error, _, source_count = run_together(
             spark,
-            lambda: load.add(rows.where(loadable)),
-            lambda: route.rejects.append(rejected, load.outline.batch_name),
+            lambda: guarded_load(accepted, target, load.batch_name, parents),
+            lambda: route.rejects.append(counted.where(~loadable), load.batch_name),
+            source.count,
         )
-    result = load.result(error)
-    Table(spark, route.target.folder, LOAD_LOG).append(LOAD_LOG.frame(spark, [result.as_record()]))
-    return result
+    counts = absent_counts.get
+    result = replace(
+        load,
+        source_count=source_count,
+        target_count=target.read().count(),
+        inserted_count=0 if error else counts["loadable"],
+        migrated_count=source_count - counts["rows"] + (0 if error else counts["landing"]),
+        error_message=error,
+    )
+    Table(spark, target.folder, LOAD_LOG).append(LOAD_LOG.frame(spark, [result.as_record()]))
+    return _announce(result)
 
 
 def load_in_installments(
@@ -164,70 +185,50 @@ def load_strictly(source: DataFrame, route: Route, load_date: datetime | None =
 
     Meant for schedulers, it reports every failure through its return code instead of raising.
     """
+    load = _begin(route, load_date)
     try:
-        load = _Load.begin(source, route, load_date)
-        return load.result(load.add(load.rows_with([LOAD, DUPLICATE_KEY])))
+        return _announce(_load_strictly(source, route, load))
     except (PySparkException, Py4JJavaError, OSError) as error:
         logger.exception("the load into %s broke down", route.target.path)
-        return replace(_outline(route, load_date), error_message=str(error))
-
-
-def _outline(route: Route, load_date: datetime | None) -> LoadResult:
+        return replace(load, error_message=str(error))
+
+
+def _load_strictly(source: DataFrame, route: Route, load: LoadResult) -> LoadResult:
+    target, parents = route.target, route.parent_rows()
+    key, source_counts = target.spec.key, Observation()
+    marked = mark_matches(mark_faults(source, target.spec, parents), target.read(), key, "loaded")
+    new = F.expr(f"`{key}` IS NOT NULL AND has_parent AND NOT loaded")
+    rows = route.cleanse(_counting(marked, source_counts, new=new, loaded="loaded").where(new))
+    error = guarded_load(stamp_load_date(rows, load.load_date), target, load.batch_name, parents)
+    counts = source_counts.get
+    inserted = landed = 0 if error else counts["new"]
+    if inserted and parents is not None:
+        # An orphan may share its key with a row that was inserted.
+        landed = source.join(target.read(load.batch_name), key, "left_semi").count()
+    return replace(
+        load,
+        source_count=counts["rows"],
+        target_count=target.read().count(),
+        inserted_count=inserted,
+        migrated_count=counts["loaded"] + landed,
+        error_message=error,
+    )
+
+
+def _begin(route: Route, load_date: datetime | None) -> LoadResult:
     moment = load_date or datetime.now(timezone.utc)
     return LoadResult(route.target.spec.name, unique_name(), moment)
 
 
-@dataclass(frozen=True)
-class _Load:
-    """A load in progress. Its counts ride on the first write, so they need no pass of their own."""
-
-    route: Route
-    outline: LoadResult
-    parents: DataFrame | None
-    classified: DataFrame
-    counts: Observation
-
-    @classmethod
-    def begin(cls, source: DataFrame, route: Route, load_date: datetime | None) -> _Load:
-        parents, counts = route.parent_rows(), Observation()
-        classified = plan_load(source, route.target.read(), route.target.spec, parents).observe(
-            counts,
-            F.count("*").alias("source"),
-            F.count_if(F.col("disposition") == LOAD).alias("loadable"),
-            F.count_if(F.col("disposition") == ALREADY_LOADED).alias("present_before"),
-            F.count_if("key_lands").alias("present_after"),
-        )
-        return cls(route, _outline(route, load_date), parents, classified, counts)
-
-    def rows_with(self, dispositions: Sequence[str]) -> DataFrame:
-        return self.classified.where(F.col("disposition").isin(*dispositions))
-
-    def rows_except(self, dispositions: Sequence[str]) -> DataFrame:
-        return self.classified.where(~F.col("disposition").isin(*dispositions))
-
-    def add(self, raw: DataFrame) -> str | None:
-        rows = stamp_load_date(self.route.cleanse(raw), self.outline.load_date)
-        return guarded_load(rows, self.route.target, self.outline.batch_name, self.parents)
-
-    def result(self, error: str | None) -> LoadResult:
-        counts = self.counts.get
-        result = replace(
-            self.outline,
-            source_count=counts["source"],
-            target_count=self.route.target.read().count(),
-            inserted_count=0 if error else counts["loadable"],
-            migrated_count=counts["present_before" if error else "present_after"],
-            error_message=error,
-        )
-        logger.log(logging.WARNING if error else logging.INFO, "%s", result)
-        return result
-
-
-def plan_load(
-    source: DataFrame, target: DataFrame, spec: TableSpec, parents: DataFrame | None = None
-) -> DataFrame:
-    """The source rows with the disposition that a load into ``target`` would give them."""
-    if parents is None:
-        return classify_rows(source, target, spec.key)
-    marked = mark_matches(source, parents, spec.parent_key, "has_parent")
-    return classify_rows(marked, target, spec.key, orphan=~F.col("has_parent")).drop("has_parent")
+def _counting(rows: DataFrame, counts: Observation, **conditions: Column | str) -> DataFrame:
+    """Count all ``rows``, and those that meet each condition, while they are being written.
+
+    No shuffle may follow: only in a job's last stage is a repeated task counted just once.
+    """
+    conditional = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    return rows.observe(counts, F.count("*").alias("rows"), *conditional)
+
+
+def _announce(result: LoadResult) -> LoadResult:
+    logger.log(logging.WARNING if result.return_code else logging.INFO, "%s", result)
+    return result

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.operators.constraints import enforce_constraints, exceeds_widths
-from tableferry.operators.disposition import LOAD, NULL_KEY, ORPHAN, TOO_LONG
-from tableferry.operators.joins import mark_matches
+from tableferry.operators.disposition import LOAD, NULL_KEY, ORPHAN, TOO_LONG, mark_faults
 from tableferry.operators.loading import Route, stamp_load_date
 from tableferry.session import run_together
 from tableferry.sources.spec import Field
@@ -58,29 +57,30 @@ def upsert(
     can still win. Ties go to the greatest cleansed values, which makes the outcome repeatable.
     The merged table replaces the old one in a single step.
     """
-    spec, parents = route.target.spec, route.parent_rows()
+    spec = route.target.spec
     values = [name for name in spec.columns if name not in (spec.key, "load_date")]
     merged = replace(route.target, spec=spec.extended(Field("merge_action")))
-    with staged(_screen(source, route, parents)) as screened, merged.draft() as draft:
-        sound = F.col("disposition") == LOAD
-        candidates = route.cleanse(screened.where(sound))
-        winners = latest_versions(candidates, [spec.key], [version, *values])
-        updates = stamp_load_date(winners, load_date)
+    screened = stamp_load_date(_screen(source, route), load_date)
+    sound = F.col("disposition") == LOAD
+    winners = latest_versions(route.cleanse(screened.where(sound)), [spec.key], [version, *values])
+    with staged(stamp_load_date(winners, load_date)) as updates:
         run_together(
             source.sparkSession,
             lambda: enforce_constraints(updates, spec),
-            lambda: draft.write(merge_rows(route.target.read(), updates, spec.key, values)),
-            lambda: route.rejects.append(stamp_load_date(screened.where(~sound), load_date)),
+            lambda: route.rejects.append(screened.where(~sound)),
         )
-        draft.publish_as_table()
+        merged.replace(merge_rows(route.target.read(), updates, spec.key, values))
     return merged.read()
 
 
-def _screen(source: DataFrame, route: Route, parents: DataFrame | None) -> DataFrame:
+def _screen(source: DataFrame, route: Route) -> DataFrame:
     spec = route.target.spec
-    disposition = F.when(F.col(spec.key).isNull(), NULL_KEY)
-    if parents is not None:
-        source = mark_matches(source, parents, spec.parent_key, "has_parent")
-        disposition = disposition.when(~F.col("has_parent"), ORPHAN)
-    disposition = disposition.when(exceeds_widths(route.mapping, spec.widths), TOO_LONG)
-    return source.withColumn("disposition", disposition.otherwise(LOAD))
+    too_long = exceeds_widths(route.mapping, spec.widths)
+    disposition = (
+        F.when(F.isnull(spec.key), NULL_KEY)
+        .when(~F.col("has_parent"), ORPHAN)
+        .when(F.col("too_long"), TOO_LONG)
+        .otherwise(LOAD)
+    )
+    marked = mark_faults(source, spec, route.parent_rows(), too_long)
+    return marked.withColumn("disposition", disposition)

@@ -57,12 +57,15 @@ def per_column(
 
 
 def subtotals(
-    rows: DataFrame, levels: Mapping[str, Sequence[str]], measures: Sequence[Column]
+    rows: DataFrame,
+    levels: Mapping[str, Sequence[str]],
+    measures: Sequence[Column],
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Aggregate by several sets of columns at once, each named in ``grouping_level``.
 
-    A level without columns has its row even if there is no input. That row comes from an all-null
-    placeholder, so measures must count a column and not ``*``.
+    All levels are also grouped by ``within``. A level without columns has a row even if there is
+    no input. It comes from an all-null placeholder, so measures must count a column and not ``*``.
     """
     columns = list(dict.fromkeys(name for names in levels.values() for name in names))
     placeholder = rows.sparkSession.range(1, numPartitions=1).select()
@@ -73,7 +76,7 @@ def subtotals(
 
     level = F.coalesce(*(F.when(F.col("_id") == grouping_id(c), n) for n, c in levels.items()))
     return (
-        padded.groupingSets([list(names) for names in levels.values()], *columns)
+        padded.groupingSets([[*within, *names] for names in levels.values()], *within, *columns)
         .agg(*measures, F.grouping_id().alias("_id"), F.count("_real").alias("_rows"))
         .where((F.col("_rows") > 0) | (F.col("_id") == grouping_id([])))
         .select(level.alias("grouping_level"), "*")

@@ -95,3 +95,28 @@ def checksum(columns: Sequence[str]) -> Column:
     # The hash skips nulls, so a flag per column keeps a value from trading places with one.
     parts = [part for name in columns for part in (F.isnull(name), F.col(name))]
     return F.coalesce(F.sum(F.xxhash64(*parts).cast("decimal(38,0)")), F.lit(0))
+
+
+def compare_blocks(source: DataFrame, target: DataFrame, key: str, block_bits: int) -> DataFrame:
+    """Compare two tables of one schema in blocks of ``2 ** block_bits`` consecutive integer keys.
+
+    Per block: its ``block_start``, both row counts, and an ``outcome`` of ``equal``,
+    ``different``, ``source_only`` or ``target_only``. Tables that are stored in key order shrink
+    to one row per block before anything is shuffled.
+    """
+    start = F.shiftleft(F.shiftright(key, block_bits), block_bits).alias("block_start")
+
+    def blocks(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(start).agg(
+            F.count("*").alias(f"{side}_count"), checksum(source.columns).alias(f"{side}_checksum")
+        )
+
+    outcome = (
+        F.when(F.isnull("target_count"), "source_only")
+        .when(F.isnull("source_count"), "target_only")
+        .when(F.col("source_checksum") == F.col("target_checksum"), "equal")
+        .otherwise("different")
+    )
+    paired = blocks(source, "source").join(blocks(target, "target"), "block_start", "full")
+    counts = (F.zeroifnull(name).alias(name) for name in ("source_count", "target_count"))
+    return paired.select("block_start", *counts, outcome.alias("outcome"))

@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.operators.constraints import enforce_constraints, exceeds_widths
-from tableferry.operators.disposition import LOAD, SKIP_REASONS, classify_rows
+from tableferry.operators.disposition import (
+    LOAD,
+    SKIP_REASONS,
+    classify_rows,
+    contested_keys,
+    mark_faults,
+)
 from tableferry.operators.loading import Route, stamp_load_date
 from tableferry.session import run_together
 from tableferry.sources.spec import Field, TableSpec
@@ -113,13 +119,14 @@ def _prepare(
 def _classify(
     rows: DataFrame, route: Route, target: DataFrame, parents: DataFrame | None
 ) -> DataFrame:
-    spec, orphan = route.target.spec, None
+    spec = route.target.spec
+    rows = mark_faults(rows, spec, too_long=exceeds_widths(route.mapping, spec.widths))
     if parents is not None:
+        # A parent that a refresh delivered is of no use to earlier refreshes.
         since = F.coalesce(_batch_date(), F.expr("DATE '0001-01-01'")).alias("parent_since")
         rows = rows.join(parents.select(spec.parent_key, since), spec.parent_key, "left")
-        orphan = F.coalesce(F.col("parent_since") > F.col("refresh_date"), F.lit(True))
-    too_long = exceeds_widths(route.mapping, spec.widths)
-    return classify_rows(rows, target, spec.key, orphan, too_long, sequence="refresh_date")
+        rows = rows.withColumn("has_parent", F.expr("(parent_since <= refresh_date) IS TRUE"))
+    return classify_rows(rows, spec.key, contested_keys(rows, spec.key, target, "refresh_date"))
 
 
 def _log_entries(classified: DataFrame, rows_before: int) -> DataFrame:

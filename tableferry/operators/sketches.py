@@ -1,7 +1,9 @@
 """Approximate answers from mergeable summaries, for when an exact shuffle isn't worth its cost."""
 
 import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,29 +75,27 @@ def build_key_filter(rows: DataFrame, key: str) -> DataFrame:
     It is a table itself, so it is built and probed by shuffles and never has to fit in memory.
     """
     block_count = max(math.ceil(rows.count() / _KEYS_PER_BLOCK), 1)
-    blocks = _signatures(rows, key, block_count).groupBy("block")
-    merged = blocks.agg(*(F.bit_or(word).alias(word) for word in _WORDS))
+    blocks = rows.groupBy(_block(key, block_count).alias("block"))
+    merged = blocks.agg(*(F.bit_or(bits).alias(word) for word, bits in _bits(key).items()))
     return merged.withColumn("block_count", F.lit(block_count).cast("bigint"))
 
 
 def keys_outside_filter(rows: DataFrame, key: str, key_filter: DataFrame) -> DataFrame:
     """The distinct keys that the summarised table certainly lacks; a few more may go unnoticed."""
     header = key_filter.select("block_count").first()
-    probes = _signatures(rows.dropna(subset=key), key, header.block_count if header else 1)
-    found = F.lit(True)
-    for word in _WORDS:
-        found &= probes[word].bitwiseAND(key_filter[word]) == probes[word]
-    probed = probes.join(key_filter, "block", "left")
-    return probed.where(~found.eqNullSafe(True)).select(key).distinct()
-
-
-def _signatures(rows: DataFrame, key: str, block_count: int) -> DataFrame:
-    """Each key's block and its two bits in every word, cut in 6-bit pieces from one hash."""
-    hashed = rows.select(
-        key,
-        F.pmod(F.xxhash64(key), F.lit(block_count)).alias("block"),
-        F.xxhash64(F.lit("bits"), key).alias("hash"),
-    )
-    bit = "shiftleft(1L, int(shiftright(hash, {}) & 63))".format
-    words = [f"{bit(12 * i)} | {bit(12 * i + 6)} AS {word}" for i, word in enumerate(_WORDS)]
-    return hashed.selectExpr(f"`{key}`", "block", *words)
+    keys = rows.select(key).dropna().distinct()
+    if header is None:
+        return keys
+    found = (F.col(word).bitwiseAND(bits).eqNullSafe(bits) for word, bits in _bits(key).items())
+    probed = keys.join(key_filter, _block(key, header.block_count) == F.col("block"), "left")
+    return probed.where(~reduce(operator.and_, found)).select(key)
+
+
+def _block(key: str, block_count: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(block_count))
+
+
+def _bits(key: str) -> dict[str, Column]:
+    """A key's two bits in each word of its block, cut in 6-bit pieces from a second hash."""
+    bit = f"shiftleft(1L, int(shiftright(xxhash64(1, `{key}`), {{}}) & 63))".format
+    return {word: F.expr(f"{bit(12 * i)} | {bit(12 * i + 6)}") for i, word in enumerate(_WORDS)}

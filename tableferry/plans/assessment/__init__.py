@@ -21,6 +21,7 @@ from tableferry.plans.assessment.profiles import (
 from tableferry.plans.assessment.rule_effects import (
     cleansing_impact,
     state_truncation_audit,
+    suggest_date_repairs,
     suggest_status_mapping,
 )
 from tableferry.plans.assessment.summary import assess_legacy_data
@@ -42,6 +43,7 @@ __all__ = [
     "source_orphans",
     "state_truncation_audit",
     "status_distribution",
+    "suggest_date_repairs",
     "suggest_status_mapping",
     "value_shape_profile",
 ]

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.functions import blank_to_null, clean_state, map_status, nearest_status
+from tableferry.functions import blank_to_null, clean_state, map_status, nearest_status, repair_date
 from tableferry.operators.joins import join_summary
 from tableferry.operators.profiling import rule_impact, value_distribution
+from tableferry.plans.assessment.findings import invalid_dates
 from tableferry.plans.mapping import column_mapping
 from tableferry.plans.retail import LEGACY_CUSTOMERS, LEGACY_ORDERS, per_entity
 from tableferry.sources.table import scan_table
@@ -44,3 +45,12 @@ def suggest_status_mapping(spark: SparkSession, data_dir: str, max_edits: int =
         .withColumn("nearest", nearest_status(F.col("status_text"), max_edits))
         .select("status_text", "row_count", "nearest.suggested_status", "nearest.edit_distance")
     )
+
+
+def suggest_date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a day for each source date that the load would lose but a looser reading recovers.
+
+    ``reading`` names the assumption behind the proposal, so that each can be accepted or refused.
+    """
+    proposed = invalid_dates(spark, data_dir).withColumn("repair", repair_date(F.col("raw_date")))
+    return proposed.where(F.isnotnull("repair")).select("entity", "row_key", "raw_date", "repair.*")

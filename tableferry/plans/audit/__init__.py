@@ -2,8 +2,9 @@
 
 from tableferry.plans.audit.drift import customer_value_drift, order_value_drift
 from tableferry.plans.audit.money import amount_control_totals, approx_amount_quantiles
-from tableferry.plans.audit.remote import approx_missing_orders
+from tableferry.plans.audit.remote import approx_missing_orders, order_block_checksums
 from tableferry.plans.audit.sign_off import (
+    load_history,
     migration_report,
     orders_before_signup,
     sample_orders_for_review,
@@ -14,7 +15,9 @@ __all__ = [
     "approx_amount_quantiles",
     "approx_missing_orders",
     "customer_value_drift",
+    "load_history",
     "migration_report",
+    "order_block_checksums",
     "order_value_drift",
     "orders_before_signup",
     "sample_orders_for_review",

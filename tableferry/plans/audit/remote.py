@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.operators.reconciliation import compare_blocks
 from tableferry.operators.sketches import build_key_filter, keys_outside_filter
+from tableferry.plans.mapping import cleanse
 from tableferry.plans.retail import ORDERS
 from tableferry.plans.validation.sides import source_and_target
 from tableferry.sources.workspace import materialize, new_folder
@@ -21,3 +23,16 @@ def approx_missing_orders(
     folder = new_folder(spark, "order_id_filter", output_dir)
     summary = materialize(build_key_filter(target, "order_id"), folder)
     return keys_outside_filter(source, "order_id", summary)
+
+
+def order_block_checksums(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, block_bits: int = 6
+) -> DataFrame:
+    """Compare cleansed source and target orders by one checksum per block of neighbouring ids.
+
+    Only the checksums have to travel between sites, and only the blocks that are not ``equal``
+    need a row-by-row look. Repeated and orphan source rows make their block differ as well.
+    """
+    source, target = source_and_target(spark, data_dir, target_dir, ORDERS)
+    expected = cleanse(source, ORDERS)
+    return compare_blocks(expected, target.select(expected.columns), "order_id", block_bits)

@@ -7,7 +7,7 @@ from tableferry.operators.metrics import side_by_side
 from tableferry.operators.ordering import sample_per_group
 from tableferry.operators.profiling import row_count
 from tableferry.plans.assessment import duplicate_groups
-from tableferry.plans.retail import REPORTING_CUSTOMERS, REPORTING_ORDERS
+from tableferry.plans.retail import REPORTING_CUSTOMERS, REPORTING_ORDERS, Entity, per_entity
 from tableferry.plans.validation import verdicts
 from tableferry.sources.table import scan_table
 
@@ -42,6 +42,27 @@ def migration_report(
     )
 
 
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct the past loads from their load dates: each one's rows, id range and undated rows.
+
+    A load that stopped midway stands out by its small count and by how early its range ends.
+    """
+
+    def loads(entity: Entity) -> DataFrame:
+        return (
+            scan_table(spark, data_dir, entity.target)
+            .groupBy("load_date")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.min(entity.key).alias("first_key"),
+                F.max(entity.key).alias("last_key"),
+                F.count_if(F.isnull(entity.date_column)).alias("undated_count"),
+            )
+        )
+
+    return per_entity(loads)
+
+
 def orders_before_signup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find loaded orders older than their customer: a sign of misread dates or wrong ids."""
     orders = scan_table(spark, data_dir, REPORTING_ORDERS)

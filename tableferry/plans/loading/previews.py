@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tableferry.functions import full_name, register_sql_functions
 from tableferry.operators.constraints import sole_rows
+from tableferry.operators.disposition import plan_load
 from tableferry.operators.joins import new_rows, rows_with_parent
-from tableferry.operators.loading import plan_load
 from tableferry.plans.mapping import cleanse
 from tableferry.plans.reporting.summaries import summarize_customers
 from tableferry.plans.retail import CUSTOMERS, ORDERS, Entity, per_entity

@@ -11,21 +11,45 @@ from tableferry.sources.table import scan_table
 
 
 def monthly_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report orders, distinct buyers and revenue by month and status, with all subtotals."""
-    orders = scan_table(spark, data_dir, REPORTING_ORDERS)
+    """Report orders, distinct buyers and revenue by month and status, with all subtotals.
+
+    Distinct counts don't add up across groups, but sets do. So buyers are kept as one bit each in
+    words of 64 neighbouring ids, and the subtotals are built from those words and not from four
+    copies of every order. The counts are exact.
+    """
+    words = (
+        scan_table(spark, data_dir, REPORTING_ORDERS)
+        .groupBy(
+            F.trunc("order_date", "month").alias("order_month"),
+            "order_status",
+            F.shiftright("customer_id", 6).alias("word"),
+        )
+        .agg(
+            F.count("*").alias("orders"),
+            F.expr("bit_or(shiftleft(1L, int(customer_id & 63)))").alias("buyers"),
+            money_total("order_amount").alias("amount"),
+        )
+    )
     levels = {
         "month_status": ["order_month", "order_status"],
         "month": ["order_month"],
         "status": ["order_status"],
         "total": [],
     }
-    measures = [
-        F.count("order_id").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        money_total("order_amount").alias("total_amount"),
+    merged = [
+        F.sum("orders").alias("orders"),
+        F.bit_or("buyers").alias("buyers"),
+        F.sum("amount").alias("amount"),
     ]
-    dated = orders.withColumn("order_month", F.trunc("order_date", "month"))
-    return subtotals(dated, levels, measures)
+    return (
+        subtotals(words, levels, merged, within=["word"])
+        .groupBy("grouping_level", "order_month", "order_status")
+        .agg(
+            total("orders").alias("order_count"),
+            total(F.bit_count("buyers")).alias("customer_count"),
+            money_total("amount").alias("total_amount"),
+        )
+    )
 
 
 def location_report(spark: SparkSession, data_dir: str) -> DataFrame:
