@@ -74,7 +74,7 @@ def date_layout(text: Column) -> Column:
 
 
 def repair_date(text: Column) -> Column:
-    """The first looser ``reading`` that finds a real day, and that ``suggested_date``; else null."""
+    """The first looser ``reading`` that finds a real day, with its ``suggested_date``, or null."""
     # Line breaks and tabs are padding here too, unlike everywhere else.
     bare = F.btrim(text, F.lit(" \t\r\n"))
     rewritten = [F.struct(F.lit("stray_white_space").alias("reading"), bare.alias("text"))]

@@ -24,9 +24,7 @@ def segment_rows(
         return rows.withColumn("segment", F.lit(None).cast("int"))
     located = rows.withColumn("_point", _standardized(rows, features))
     with staged(located.groupBy("_point").agg(F.count("*").alias("weight"))) as points:
-        vectors = points.withColumn("features", array_to_vector("_point"))
-        model = KMeans(k=segments, weightCol="weight", maxIter=100, tol=5e-3, seed=seed).fit(vectors)
-        centres = _rank_centres(points, [c.tolist() for c in model.clusterCenters()], segments)
+        centres = _rank_centres(points, _fit_centres(points, segments, seed), segments)
     return located.withColumn("segment", _nearest(centres)["index"] + 1).drop("_point")
 
 
@@ -39,6 +37,15 @@ def _standardized(rows: DataFrame, features: Sequence[Column]) -> Column:
     return F.array(*scaled)
 
 
+def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[Centre]:
+    few = [row["_point"] for row in points.take(segments + 1)]
+    if len(few) <= segments:
+        return few
+    kmeans = KMeans(k=segments, weightCol="weight", maxIter=100, tol=5e-3, seed=seed)
+    model = kmeans.fit(points.withColumn("features", array_to_vector("_point")))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _rank_centres(points: DataFrame, centres: list[Centre], segments: int) -> list[Centre]:
     """The centres in order of their members' mean last coordinate.
 

@@ -24,7 +24,7 @@ def join_summary(
 
 
 def mark_matches(rows: DataFrame, keyed: DataFrame, on: str, flag: str) -> DataFrame:
-    """Add a never-null ``flag``: whether ``keyed``, which is unique in ``on``, has the row's key."""
+    """Add a never-null ``flag``: whether ``keyed``, unique in ``on``, has the row's key."""
     keys = keyed.select(on, F.lit(True).alias(flag))
     return join_summary(rows, keys, [on], "left").withColumn(flag, F.col(flag).isNotNull())
 
@@ -46,4 +46,4 @@ def rows_without_parent(children: DataFrame, parents: DataFrame, on: str) -> Dat
 
 def _hide_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Recompute the keys unchanged, so that Spark no longer knows how the rows are spread."""
-    return rows.withColumns({key: F.coalesce(key, key) for key in keys})
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})

@@ -1,6 +1,6 @@
 WITH blanks AS (
     SELECT 'customers' AS entity,
-           count(CASE WHEN trim(COLUMNS(* EXCLUDE (customer_id, created_date)), ' ') = '' THEN 1 END)
+           count(if(trim(COLUMNS(* EXCLUDE (customer_id, created_date)), ' ') = '', 1, NULL))
     FROM legacy_customers
     UNION ALL BY NAME
     SELECT 'orders' AS entity, count(*) FILTER (trim(order_status, ' ') = '') AS order_status

@@ -1,5 +1,6 @@
 WITH bare AS (
-    SELECT *, trim(raw_date, e' \t\r\n') AS text, string_split(text, '/') AS part FROM {{invalid_dates}}
+    SELECT *, trim(raw_date, e' \t\r\n') AS text, string_split(text, '/') AS part
+    FROM {{invalid_dates}}
 ), options AS (
     SELECT *, CASE
         WHEN {{parsed_date(text)}} IS NOT NULL THEN ['stray_white_space', text]

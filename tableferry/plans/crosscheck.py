@@ -14,10 +14,14 @@ _INCLUDE = re.compile(r"\{\{(\w+)(?:\((\w+)\))?\}\}")
 
 def crosscheck_sql(name: str) -> str | None:
     """The self-contained SQL for a query, or None if its result cannot be stated exactly."""
-    return _expand(name) if any(_PACKAGE.rglob(f"{name}.sql")) else None
+    return _read(name) if any(_PACKAGE.rglob(f"{name}.sql")) else None
 
 
-def _expand(name: str, table: str | None = None) -> str:
+def expand_sql(text: str) -> str:
+    """Replace each ``{{...}}`` in a text with the file that it names."""
+    return _INCLUDE.sub(lambda found: f"(\n{_read(*found.groups())})", text)
+
+
+def _read(name: str, table: str | None = None) -> str:
     (path,) = _PACKAGE.rglob(f"{name}.sql")
-    text = path.read_text(encoding="utf-8").replace("$input", table or "")
-    return _INCLUDE.sub(lambda found: f"(\n{_expand(*found.groups())})", text)
+    return expand_sql(path.read_text(encoding="utf-8").replace("$input", table or ""))

@@ -101,5 +101,8 @@ def fit_spend_model(habits: DataFrame) -> SpendModel:
     within = moments.level_variance if moments.within is None else moments.within
     between = moments.level_variance - within * moments.noise_share
     return SpendModel(
-        moments.level, max(within, _LEAST_VARIANCE), max(between, _LEAST_VARIANCE), moments.whole_share
+        overall_level=moments.level,
+        within_variance=max(within, _LEAST_VARIANCE),
+        between_variance=max(between, _LEAST_VARIANCE),
+        whole_dollar_share=moments.whole_share,
     )

@@ -32,9 +32,8 @@ def learn_missing_state(
         }
     )
     teaches = F.isnotnull("state") & (F.col("created_date") < train_before).eqNullSafe(True)
-    proposed = propose_category(
-        customers.where(teaches), customers.where(~teaches), "state", _STATE_CLUES, "predicted_state"
-    )
+    training, others = customers.where(teaches), customers.where(~teaches)
+    proposed = propose_category(training, others, "state", _STATE_CLUES, "predicted_state")
     return proposed.select("customer_id", F.col("state").alias("known_state"), "predicted_state")
 
 

@@ -63,7 +63,8 @@ def fit_match_score(decided: DataFrame) -> Column:
     if matches in (0, examples):
         return F.lit((matches + 1) / (examples + 2))
     training = decided.select(
-        array_to_vector("evidence").alias("features"), F.col("same_person").cast("int").alias("label")
+        array_to_vector("evidence").alias("features"),
+        F.col("same_person").cast("int").alias("label"),
     )
     # The penalty fades as examples accumulate, as a fixed prior on the weights would.
     model = LogisticRegression(regParam=1 / examples, tol=1e-4).fit(training)

@@ -4,7 +4,8 @@ WITH visible AS (
         UNION ALL SELECT *, false FROM {{migrate_orders}}
     ) SEMI JOIN reporting_customers USING (customer_id)
 ), stages AS (
-    SELECT 'before' AS stage, count(*) AS order_count, coalesce(sum(order_amount), 0) AS total_amount
+    SELECT 'before' AS stage, count(*) AS order_count,
+           coalesce(sum(order_amount), 0) AS total_amount
     FROM visible WHERE was_there
     UNION ALL
     SELECT 'after', count(*), coalesce(sum(order_amount), 0) FROM visible
@@ -12,5 +13,6 @@ WITH visible AS (
 SELECT 'order_summary' AS view_name, stage, order_count AS row_count, order_count, total_amount
 FROM stages
 UNION ALL
-SELECT 'customer_summary', stage, (SELECT count(*) FROM reporting_customers), order_count, total_amount
+SELECT 'customer_summary', stage, (SELECT count(*) FROM reporting_customers),
+       order_count, total_amount
 FROM stages

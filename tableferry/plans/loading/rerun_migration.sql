@@ -12,7 +12,8 @@ WITH source_ids AS (
            (SELECT count(*) FROM target_ids WHERE entity = name) AS target_count,
            (SELECT count(*) FROM target_ids WHERE entity = name AND added_in = run_no) AS inserted,
            (SELECT count(*) FROM source_ids NATURAL JOIN target_ids WHERE entity = name) AS present
-    FROM (VALUES (1, 'customers'), (1, 'orders'), (2, 'customers'), (2, 'orders')) runs(run_no, name)
+    FROM (VALUES (1, 'customers'), (1, 'orders'), (2, 'customers'), (2, 'orders'))
+        AS runs(run_no, name)
 )
 SELECT run_no, entity, source_count, target_count,
        inserted AS inserted_count, source_count - inserted AS not_inserted_count,

@@ -13,7 +13,6 @@ WITH screened AS (
     LEFT JOIN reporting_orders AS t USING (order_id)
 )
 SELECT entity, row_key, customer_id,
-       coalesce(
-           reason, if(count(*) OVER (PARTITION BY entity, row_key, reason) > 1, 'duplicate_key', 'load')
-       ) AS disposition
+       coalesce(reason, if(count(*) OVER rivals > 1, 'duplicate_key', 'load')) AS disposition
 FROM screened
+WINDOW rivals AS (PARTITION BY entity, row_key, reason)

@@ -10,7 +10,8 @@ counts AS (
                GROUP BY customer_id HAVING count(*) = 1
            ) AS passed
 )
-SELECT source_customers, target_customers, source_customers - target_customers AS rejected_customers,
+SELECT source_customers, target_customers,
+       source_customers - target_customers AS rejected_customers,
        source_orders, target_orders, source_orders - target_orders AS rejected_orders,
        (SELECT count(*) FROM legacy_orders ANTI JOIN accepted USING (customer_id)) AS orphan_orders,
        if(passed, 'PASS', 'FAIL') AS validation_status,

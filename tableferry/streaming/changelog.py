@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tableferry.sources.spec import Field, TableSpec
 from tableferry.sources.table import Table
+from tableferry.sources.workspace import staged
 
 EPOCH = "epoch"
 
@@ -46,6 +47,7 @@ class Changelog:
 
     def add(self, increments: DataFrame, epoch: int) -> None:
         """Record new sums: for each key in ``increments``, its current values plus those."""
-        parts = self.current(among=increments).unionByName(increments)
-        sums = (F.sum(n).alias(n) for n in self.spec.columns if n not in self.keys)
-        self.append(parts.groupBy(*self.keys).agg(*sums), epoch)
+        sums = [F.sum(n).alias(n) for n in self.spec.columns if n not in self.keys]
+        with staged(increments) as fixed:
+            parts = self.current(among=fixed).unionByName(fixed)
+            self.append(parts.groupBy(*self.keys).agg(*sums), epoch)

@@ -1,4 +1,4 @@
-"""Watch how late the refreshes deliver their rows, which tells how long reports stay provisional."""
+"""Watch how late refreshes deliver their rows, which tells how long reports stay provisional."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from tableferry.operators.metrics import labelled
 from tableferry.plans.retail import ENTITIES
 from tableferry.sources.spec import Field, TableSpec
 from tableferry.sources.table import Table
-from tableferry.sources.workspace import new_folder
+from tableferry.sources.workspace import new_folder, staged
 from tableferry.streaming import feed
 from tableferry.streaming.changelog import Changelog
 
@@ -41,9 +41,13 @@ def monitor_delays(landings: dict[str, Table], folder: str) -> DataStreamWriter:
         .groupBy("refreshed_at", *(field.name for field in _GROUP))
         .agg(F.count("*").alias("row_count"))
     )
-    delays = delivery_delays(counts.sparkSession, folder)
-    job = feed.for_each_trigger(counts, folder, "monitor_delays", delays.append)
-    return job.outputMode("update")
+
+    def apply(changes: DataFrame, epoch: int) -> None:
+        # Spark commits its state only as the rows are read, so a retry must read them as well.
+        with staged(changes) as rows:
+            delivery_delays(counts.sparkSession, folder).append(rows, epoch)
+
+    return feed.for_each_trigger(counts, folder, "monitor_delays", apply).outputMode("update")
 
 
 def stream_delivery_delays(

@@ -19,7 +19,7 @@ _LOSSES = {
     "lost_amounts": "order_amount",
     "lost_statuses": "order_status",
 }
-_COUNTERS = (Field(name, "bigint") for name in ("row_count", "null_keys", "orphan_orders", *_LOSSES))
+_COUNTERS = [Field(n, "bigint") for n in ("row_count", "null_keys", "orphan_orders", *_LOSSES)]
 _HOURLY_QUALITY = TableSpec("hourly_order_quality", (Field("hour_start", "timestamp"), *_COUNTERS))
 
 

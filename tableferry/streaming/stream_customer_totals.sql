@@ -6,7 +6,8 @@ WITH streamed AS (
 ), latest AS (
     FROM streamed
     UNION ALL
-    SELECT order_id, customer_id, order_amount FROM reporting_orders ANTI JOIN streamed USING (order_id)
+    SELECT order_id, customer_id, order_amount
+    FROM reporting_orders ANTI JOIN streamed USING (order_id)
 )
 SELECT customer_id, count(order_id) AS total_orders,
        coalesce(sum(order_amount), 0) AS total_order_amount

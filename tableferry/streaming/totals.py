@@ -61,7 +61,9 @@ def maintain_totals(landing: Table, snapshot_dir: str, folder: str) -> DataStrea
     def apply(rows: DataFrame, epoch: int) -> None:
         accepted = rows_with_parent(rows, customers, "customer_id")
         versions.append(latest_versions(accepted, ["order_id"], _VERSION), epoch)
-        totals.add(_adjustments(stored, versions.entries(), epoch), epoch)
+        # A replaced version may belong to a deleted customer, who has no total to take it from.
+        adjustments = _adjustments(stored, versions.entries(), epoch)
+        totals.add(adjustments.join(customers, "customer_id", "left_semi"), epoch)
 
     return feed.for_each_trigger(orders, folder, "maintain_totals", apply)
 
@@ -72,7 +74,7 @@ def stream_customer_totals(
     output_dir: str | None = None,
     refreshes_per_trigger: int = feed.REFRESHES_PER_TRIGGER,
 ) -> DataFrame:
-    """Stream the order refreshes and return every loaded customer's current order count and spend."""
+    """Stream the order refreshes and return each loaded customer's order count and spend."""
     folder = output_dir or new_folder(spark, "customer_totals")
     landing = feed.landing_table(spark, folder, ORDER_REFRESH)
     job = maintain_totals(landing, data_dir, folder)
