@@ -15,6 +15,9 @@ from tableferry.operators.loading import LOAD_LOG
 from tableferry.session import build_session
 from tableferry.sources.folders import unique_name
 from tableferry.sources.table import BATCH, Table
+from tableferry.sources.workspace import materialize
+
+_FAILURE_SIGNS = {"validation_status": "FAIL", "return_code": 1}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -26,6 +29,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     spark, started = spark or build_session(), unique_name()
     result = job(spark, **options)
+    if _FAILURE_SIGNS.keys() & set(result.columns):
+        result = materialize(result)
     if result_dir:
         result.write.parquet(result_dir)
     else:
@@ -72,9 +77,8 @@ def _parse_moment(text: str) -> datetime:
 
 
 def _reports_failure(outcome: DataFrame) -> bool:
-    signs = {"validation_status": "FAIL", "return_code": 1}
     return any(
         not outcome.where(F.col(column) == value).isEmpty()
-        for column, value in signs.items()
+        for column, value in _FAILURE_SIGNS.items()
         if column in outcome.columns
     )

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.joins import rows_with_parent, rows_without_parent
+from tableferry.operators.joins import lookup, rows_without_parent
 from tableferry.operators.metrics import per_column, side_by_side
 from tableferry.sources.spec import TableSpec
 
@@ -54,7 +54,7 @@ def repeated_key_versions(rows: DataFrame, key: str) -> DataFrame:
 
     Repeats are found on the key alone, so that whole rows are compared only where it repeats.
     """
-    suspects = rows_with_parent(rows, repeated_keys(rows, key), key)
+    suspects = lookup(rows, repeated_keys(rows, key), [key], "left_semi")
     versions = suspects.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     return versions.groupBy(key).agg(
         F.sum("_copies").alias("row_count"), F.count("*").alias("version_count")

@@ -7,7 +7,7 @@ This takes three steps. ``mark_faults`` notes what is wrong with a row by itself
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.operators.joins import join_summary, mark_matches
+from tableferry.operators.joins import lookup, mark_matches
 from tableferry.sources.spec import TableSpec
 
 NULL_KEY = "null_key"
@@ -98,7 +98,7 @@ def classify_rows(rows: DataFrame, key: str, contested: DataFrame) -> DataFrame:
              ELSE '{LOAD}' END
     """
     delivery = contested.drop("loaded", "contenders", "inserts").columns
-    return join_summary(rows, contested, delivery, "left").select(
+    return lookup(rows, contested, delivery, "left").select(
         *rows.columns,
         F.expr(disposition).alias("disposition"),
         F.expr(f"coalesce(loaded OR inserts, {disposition} = '{LOAD}')").alias("key_lands"),

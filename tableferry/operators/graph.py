@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.joins import join_summary
+from tableferry.operators.joins import lookup
 from tableferry.sources.workspace import materialize, scratch_folder
 
 
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             edges = _contract(edges, merges[-1])
         for hosts in reversed(merges):
             of_host = components.withColumnRenamed("node", "host")
-            components = join_summary(hosts, of_host, ["host"], "left").select(
+            components = lookup(hosts, of_host, ["host"], "left").select(
                 "node", F.coalesce("component", "host").alias("component")
             )
         return materialize(components)
@@ -40,7 +40,7 @@ def _choose_hosts(edges: DataFrame, seed: int) -> DataFrame:
     )
     lowest = F.min_by("host", F.xxhash64(F.lit(seed), "host"))
     steps = offers.groupBy("node").agg(lowest.alias("via"))
-    return join_summary(steps, steps.toDF("via", "host"), ["via"]).select("node", "host")
+    return lookup(steps, steps.toDF("via", "host"), ["via"]).select("node", "host")
 
 
 def _contract(edges: DataFrame, hosts: DataFrame) -> DataFrame:

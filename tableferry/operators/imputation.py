@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.joins import join_summary
+from tableferry.operators.joins import lookup
 
 
 def propose_category(
@@ -22,7 +22,7 @@ def propose_category(
     distinct_cases = cases.select("_case").distinct().select("_case", "_case.*")
     winners = (
         distinct_cases.unpivot("_case", list(clues), "clue", "value")
-        .transform(join_summary, votes, ["clue", "value"])
+        .transform(lookup, votes, ["clue", "value"])
         .groupBy("_case", label)
         .agg(F.sum("vote").alias("score"))
         .groupBy("_case")
@@ -30,7 +30,7 @@ def propose_category(
     )
     common = training.groupBy(label).count().orderBy(F.desc("count"), label).first()
     fallback = F.lit(common[label] if common else None)
-    proposed = join_summary(cases, winners, ["_case"], "left")
+    proposed = lookup(cases, winners, ["_case"], "left")
     return proposed.withColumn(proposal, F.coalesce(proposal, fallback)).drop("_case")
 
 
@@ -41,6 +41,6 @@ def _learn_votes(training: DataFrame, label: str, clues: Mapping[str, float]) ->
     weight = F.coalesce(*(F.when(F.col("clue") == name, w) for name, w in clues.items()))
     # Decimals add up alike in any order, which keeps close calls repeatable.
     vote = (weight * F.col("together") / (F.col("seen") + 1)).cast("decimal(8,6)")
-    return join_summary(counts, totals, ["clue", "value"]).select(
+    return lookup(counts, totals, ["clue", "value"]).select(
         "clue", "value", label, vote.alias("vote")
     )

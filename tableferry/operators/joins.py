@@ -11,22 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def lookup(rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with few rows per key, such as an aggregate, splitting hot keys.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing after
     it relies on its partitioning. A neighbouring aggregate on the same keys breaks either
     condition, so the partitioning is hidden on both ends, at the price of one more shuffle there.
     """
-    return _hide_partitioning(rows.join(_hide_partitioning(summary, on), list(on), how), on)
+    return _hide_partitioning(rows.join(_hide_partitioning(keyed, on), list(on), how), on)
 
 
 def mark_matches(rows: DataFrame, keyed: DataFrame, on: str, flag: str) -> DataFrame:
     """Add a never-null ``flag``: whether ``keyed``, unique in ``on``, has the row's key."""
     keys = keyed.select(on, F.lit(True).alias(flag))
-    return join_summary(rows, keys, [on], "left").withColumn(flag, F.col(flag).isNotNull())
+    return lookup(rows, keys, [on], "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def new_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
@@ -36,12 +34,12 @@ def new_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
 
 def rows_with_parent(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
     """The rows whose parent exists."""
-    return join_summary(children, parents.select(on), [on], "left_semi").select(children.columns)
+    return lookup(children, parents.select(on), [on], "left_semi").select(children.columns)
 
 
 def rows_without_parent(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
     """The rows whose parent is null or doesn't exist."""
-    return join_summary(children, parents.select(on), [on], "left_anti").select(children.columns)
+    return lookup(children, parents.select(on), [on], "left_anti").select(children.columns)
 
 
 def _hide_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tableferry.operators.bitsets import WORD_BITS, bit_of, word_of
 from tableferry.operators.sketches import frequent_values
 from tableferry.sources.workspace import materialize
 
@@ -83,20 +84,32 @@ def _in_large_group(rows: DataFrame, group: str) -> Column:
     return F.isnull(group) | F.col(group).isin(large)
 
 
-def absent_ranges(keys: DataFrame, key: str, present: str) -> DataFrame:
-    """Condense distinct keys into the longest runs of neighbours that are all not ``present``.
+def absent_ranges(expected: DataFrame, present: DataFrame, key: str) -> DataFrame:
+    """Condense the expected integer keys that are not present into the longest possible runs.
 
-    Gives ``first_<key>``, ``last_<key>`` and ``key_count``. The keys of a run are those that have
-    the same number of present keys before them.
+    Only a key that is both expected and present ends a run, so the keys of one run are those with
+    the same number of such keys before them. Gives ``first_<key>``, ``last_<key>``, ``key_count``.
     """
-    numbered = look_back(keys, [key], {"_run": F.col(present).cast("int")})
+    word, bit, nothing = word_of(key).alias("word"), bit_of(key), F.lit(0)
+    sides = expected.select(word, bit.alias("expected"), nothing.alias("present")).union(
+        present.select(word, nothing, bit)
+    )
+    words = sides.groupBy("word").agg(
+        F.expr("bit_or(expected) & bit_or(present) AS found"),
+        F.expr("bit_or(expected) & ~bit_or(present) AS absent"),
+    )
+    absent_key = F.col("word") * WORD_BITS + F.col("position")
+    run = F.expr("found_before + bit_count(found & ~shiftleft(-1L, position))")
     return (
-        numbered.where(~F.col(present))
-        .groupBy("_run")
+        look_back(words, ["word"], {"found_before": F.bit_count("found")})
+        .where("absent != 0")
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where("getbit(absent, position) = 1")
+        .groupBy(run.alias("run"))
         .agg(
-            F.min(key).alias(f"first_{key}"),
-            F.max(key).alias(f"last_{key}"),
+            F.min(absent_key).alias(f"first_{key}"),
+            F.max(absent_key).alias(f"last_{key}"),
             F.count("*").alias("key_count"),
         )
-        .drop("_run")
+        .drop("run")
     )

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.operators.joins import lookup
 from tableferry.operators.metrics import total
 
 
@@ -45,7 +46,8 @@ def account_for_rows(
 def trace_rows(source: DataFrame, target: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Add to each source row ``loaded`` (true or null) and a ``target_<name>`` for each column."""
     stored = (F.col(name).alias(f"target_{name}") for name in columns)
-    return source.join(target.select(key, F.lit(True).alias("loaded"), *stored), key, "left")
+    counterparts = target.select(key, F.lit(True).alias("loaded"), *stored)
+    return lookup(source, counterparts, [key], "left")
 
 
 def is_lost(column: str) -> Column:

@@ -63,9 +63,9 @@ def invalid_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 def phone_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every source phone with its layout and length, sorted by layout."""
     labelled = label_phones(scan_table(spark, data_dir, LEGACY_CUSTOMERS))
-    # Six labels alone would give the sort six tasks at most; the row's position spreads it out.
+    # Rows that tie are sorted by one task, so the row's position parts even copies of one id.
     spread = labelled.withColumn("position", F.monotonically_increasing_id())
-    return spread.orderBy("phone_format", "position").drop("position")
+    return spread.orderBy("phone_format", "customer_id", "position").drop("position")
 
 
 def invalid_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

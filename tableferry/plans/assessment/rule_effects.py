@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions import blank_to_null, clean_state, map_status, nearest_status, repair_date
-from tableferry.operators.joins import join_summary
+from tableferry.operators.joins import lookup
 from tableferry.operators.profiling import rule_impact, value_distribution
 from tableferry.plans.assessment.findings import invalid_dates
 from tableferry.plans.mapping import column_mapping
@@ -27,7 +27,7 @@ def state_truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         {"state_code": clean_state(F.col("state_text")), "truncated": F.length("state_text") > 2}
     )
     sharing = texts.groupBy("state_code").agg(F.count("*").alias("texts_sharing_code"))
-    return join_summary(texts, sharing, ["state_code"]).select(
+    return lookup(texts, sharing, ["state_code"]).select(
         "state_text", "state_code", "row_count", "truncated", "texts_sharing_code"
     )
 

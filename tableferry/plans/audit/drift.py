@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.operators.constraints import sole_rows
+from tableferry.operators.constraints import repeated_keys
+from tableferry.operators.joins import lookup
 from tableferry.operators.reconciliation import differing_values
 from tableferry.plans.mapping import cleanse
 from tableferry.plans.retail import CUSTOMERS, ORDERS, Entity
@@ -25,5 +26,5 @@ def order_value_drift(
 
 def value_drift(source: DataFrame, target: DataFrame, entity: Entity) -> DataFrame:
     """The stale or damaged values of an entity. A repeated source id has no expected value."""
-    expected = cleanse(sole_rows(source, entity.key), entity)
-    return differing_values(expected, target, entity.key, entity.details)
+    differences = differing_values(cleanse(source, entity), target, entity.key, entity.details)
+    return lookup(differences, repeated_keys(source, entity.key), [entity.key], "left_anti")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions import UNKNOWN_NAME, clean_email, format_phone, full_name
 from tableferry.operators.graph import connected_components
-from tableferry.operators.joins import join_summary
+from tableferry.operators.joins import lookup
 from tableferry.operators.similarity import pairs_within_one_edit
 from tableferry.plans.retail import LEGACY_CUSTOMERS, REPORTING_CUSTOMERS
 from tableferry.sources.table import scan_table
@@ -35,7 +35,7 @@ def customer_identity_clusters(
     clusters = components.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    linked = join_summary(components, clusters, ["component"])
+    linked = lookup(components, clusters, ["component"])
     return (
         customers.select("customer_id")
         .distinct()
@@ -58,4 +58,4 @@ def contact_links(customers: DataFrame, placeholder_above: int) -> DataFrame:
         .agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders").between(2, placeholder_above))
     )
-    return join_summary(held, shared, ["contact"]).select("customer_id", "first_holder")
+    return lookup(held, shared, ["contact"]).select("customer_id", "first_holder")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions import fold
-from tableferry.operators.joins import join_summary
+from tableferry.operators.joins import lookup
 from tableferry.operators.metrics import money_total, total
 from tableferry.plans.reporting.summaries import order_totals
 from tableferry.plans.retail import REPORTING_CUSTOMERS, REPORTING_ORDERS
@@ -25,7 +25,7 @@ def assign_people(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("person_id"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    return join_summary(keyed, shared, ["identity"], "left").select(
+    return lookup(keyed, shared, ["identity"], "left").select(
         *customers.columns, F.coalesce("person_id", "customer_id").alias("person_id")
     )
 
@@ -79,7 +79,7 @@ def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("entries") > 1)
     )
     return (
-        join_summary(orders, originals, purchase)
+        lookup(orders, originals, purchase)
         .where(F.col("order_id") != F.col("original_order_id"))
         .select(
             "order_id",

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.operators.joins import join_summary
+from tableferry.operators.joins import lookup
 from tableferry.plans.retail import REPORTING_ORDERS
 from tableferry.sources.table import scan_table
 from tableferry.sources.workspace import materialize
@@ -61,7 +61,7 @@ def suspect_amounts(orders: DataFrame, max_deviations: float, slip_rate: float)
     support = F.col("orders") - 1 + prior_orders
     usual = (F.col("level") * F.col("orders") - size + prior_orders * model.overall_level) / support
     spread = F.sqrt(model.within_variance * (1 + 1 / support))
-    scored = join_summary(priced, habits, ["customer_id"]).withColumns(
+    scored = lookup(priced, habits, ["customer_id"]).withColumns(
         {"usual": usual, "deviations": (size - usual) / spread, "slip": math.log(100) / spread}
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions import blank_to_null, clean_state
-from tableferry.operators.joins import join_summary, rows_with_parent
+from tableferry.operators.joins import lookup, rows_with_parent
 from tableferry.operators.merging import latest_versions
 from tableferry.plans.retail import DUPLICATE_REVIEWS, LEGACY_CUSTOMERS
 from tableferry.sources.table import scan_table
@@ -49,7 +49,7 @@ def compare_pairs(pairs: DataFrame, customers: DataFrame) -> DataFrame:
         record = details.select(
             F.col("customer_id").alias(f"customer_id_{side}"), F.struct(*_DETAILS).alias(side)
         )
-        compared = join_summary(compared, record, [f"customer_id_{side}"])
+        compared = lookup(compared, record, [f"customer_id_{side}"])
     return compared.select(*pairs.columns, _evidence(F.col("a"), F.col("b")).alias("evidence"))
 
 
@@ -68,8 +68,10 @@ def fit_match_score(decided: DataFrame) -> Column:
     )
     # The penalty fades as examples accumulate, as a fixed prior on the weights would.
     model = LogisticRegression(regParam=1 / examples, tol=1e-4).fit(training)
-    terms = (F.col("evidence")[i] * float(weight) for i, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # Rounding removes the noise that the order of summation leaves in the last digits.
+    intercept, *weights = (round(float(w), 6) for w in (model.intercept, *model.coefficients))
+    terms = (F.col("evidence")[i] * weight for i, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
 
 
 def _normalize(customers: DataFrame) -> DataFrame:

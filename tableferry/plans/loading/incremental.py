@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tableferry.functions import proper_case
 from tableferry.operators.constraints import dangling_rows
 from tableferry.operators.disposition import LOAD, classify_rows, contested_keys, mark_faults
-from tableferry.operators.joins import join_summary, new_rows
+from tableferry.operators.joins import lookup, new_rows
 from tableferry.operators.loading import LOAD_LOG, Route, load_strictly
 from tableferry.operators.merging import upsert
 from tableferry.operators.refreshes import load_refreshes, refresh_log
@@ -111,7 +111,7 @@ def release_orphan_orders(
         .groupBy("customer_id")
         .agg(F.min("refresh_date").alias("released_on"))
     )
-    retried = mark_faults(join_summary(waiting, arrivals, ["customer_id"], "left"), ORDERS.target)
+    retried = mark_faults(lookup(waiting, arrivals, ["customer_id"], "left"), ORDERS.target)
     with staged(retried.withColumn("has_parent", F.isnotnull("released_on"))) as rows:
         judged = classify_rows(rows, "order_id", contested_keys(rows, "order_id"))
         judged = judged.select(*orders.columns, "released_on", "disposition")

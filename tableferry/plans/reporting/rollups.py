@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.operators.bitsets import bit_of, word_of
 from tableferry.operators.metrics import money_or_zero, money_total, subtotals, total
 from tableferry.operators.ordering import look_back, top_per_group
 from tableferry.plans.reporting.summaries import customer_summary
@@ -22,11 +23,11 @@ def monthly_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(
             F.trunc("order_date", "month").alias("order_month"),
             "order_status",
-            F.shiftright("customer_id", 6).alias("word"),
+            word_of("customer_id").alias("word"),
         )
         .agg(
             F.count("*").alias("orders"),
-            F.expr("bit_or(shiftleft(1L, int(customer_id & 63)))").alias("buyers"),
+            F.bit_or(bit_of("customer_id")).alias("buyers"),
             money_total("order_amount").alias("amount"),
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.joins import new_rows, rows_with_parent, rows_without_parent
 from tableferry.operators.ordering import absent_ranges
-from tableferry.operators.reconciliation import account_for_rows, trace_rows, unexpected_rows
+from tableferry.operators.reconciliation import account_for_rows, unexpected_rows
 from tableferry.plans.retail import CUSTOMERS, ORDERS, Entity, per_entity
 from tableferry.plans.validation.sides import source_and_target
 from tableferry.sources.table import scan_table
@@ -77,7 +77,5 @@ def missing_order_ranges(
     """
     source, target = source_and_target(spark, data_dir, target_dir, ORDERS)
     customers = scan_table(spark, target_dir or data_dir, CUSTOMERS.target)
-    expected = rows_with_parent(source, customers, "customer_id").select("order_id").distinct()
-    traced = trace_rows(expected, target, "order_id", []).fillna({"loaded": False})
-    ranges = absent_ranges(traced, "order_id", "loaded")
+    ranges = absent_ranges(rows_with_parent(source, customers, "customer_id"), target, "order_id")
     return ranges.withColumnRenamed("key_count", "order_count")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tableferry.operators.joins import join_summary, rows_with_parent, rows_without_parent
+from tableferry.operators.joins import lookup, rows_with_parent, rows_without_parent
 from tableferry.plans.retail import CUSTOMER_REFRESH, ORDER_REFRESH, REPORTING_CUSTOMERS
 from tableferry.sources.spec import Field, TableSpec
 from tableferry.sources.table import Table, scan_table
@@ -92,7 +92,7 @@ def _revised(sightings: DataFrame, epoch: int, patience: timedelta) -> DataFrame
         .otherwise("orphan")
     )
     return (
-        join_summary(orders, customers.drop("order_id"), ["customer_id"], "left")
+        lookup(orders, customers.drop("order_id"), ["customer_id"], "left")
         .where(~F.col("order_known") | ~F.col("customer_known"))
         .withColumn("outcome", outcome)
     )

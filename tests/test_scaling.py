@@ -69,11 +69,14 @@ def test_look_back_carries_totals_across_slices(spark, like_a_cluster):
 
 def test_absent_ranges_span_slices(spark, like_a_cluster):
     rng = random.Random(6)
-    keys = sorted({rng.randrange(-(2**63), 2**63) for _ in range(3000)})
-    marked = [(key, rng.random() < (0.5 if key < 0 else 0.001)) for key in keys]
-    runs = (list(run) for present, run in itertools.groupby(marked, lambda m: m[1]) if not present)
-    found = absent_ranges(frame(spark, marked, "id long, present boolean"), "id", "present")
-    assert sorted(rows(found)) == [(run[0][0], run[-1][0], len(run)) for run in runs]
+    scattered = {rng.randrange(-(2**63), 2**63) for _ in range(3000)}
+    keys = sorted({*scattered, *range(-500, 500, 2), -(2**63), 2**63 - 1})
+    present = {key for key in keys if rng.random() < (0.5 if key < 0 else 0.001)}
+    runs = (list(run) for found, run in itertools.groupby(keys, present.__contains__) if not found)
+    expected = frame(spark, [(key,) for key in keys + keys[:99]], "id long")
+    target = frame(spark, [(key,) for key in [*present, *range(-499, 500, 2)]], "id long")
+    found = absent_ranges(expected, target, "id")
+    assert sorted(rows(found)) == [(run[0], run[-1], len(run)) for run in runs]
 
 
 @pytest.mark.parametrize("name", ["rerun_migration", "customer_order_history", "duplicate_orders"])
