@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -180,23 +181,51 @@ def load_in_installments(
     yield load_new_rows(source, route, load_date)
 
 
-def load_strictly(source: DataFrame, route: Route, load_date: datetime | None = None) -> LoadResult:
+def load_strictly(
+    source: DataFrame,
+    route: Route,
+    load_date: datetime | None = None,
+    loaded_keys: DataFrame | None = None,
+) -> LoadResult:
     """Add all new rows that have their parent, or none: here a repeated key fails the load too.
 
     Meant for schedulers, it reports every failure through its return code instead of raising.
+    A caller that knows which source keys the target holds can pass them as ``loaded_keys``.
     """
     load = _begin(route, load_date)
     try:
-        return _announce(_load_strictly(source, route, load))
+        loaded = route.target.read() if loaded_keys is None else loaded_keys
+        return _announce(_load_strictly(source, route, loaded, load))
     except (PySparkException, Py4JJavaError, OSError) as error:
         logger.exception("the load into %s broke down", route.target.path)
         return replace(load, error_message=str(error))
 
 
-def _load_strictly(source: DataFrame, route: Route, load: LoadResult) -> LoadResult:
+def load_each_strictly(
+    source: DataFrame, route: Route, sequence: str, load_date: datetime | None = None
+) -> dict[Any, LoadResult]:
+    """Run a strict load for each value of the ``sequence`` column, lowest first.
+
+    They run in turn, since what is new depends on which ones failed. The target is searched for
+    all their keys at once, and not once per load.
+    """
+    key, results = route.target.spec.key, {}
+    delivered = source.select(key).distinct()
+    with staged(route.target.read().select(key).join(delivered, key, "left_semi")) as loaded:
+        for (value,) in sorted(source.select(sequence).distinct().collect()):
+            result = load_strictly(source.where(F.col(sequence) == value), route, load_date, loaded)
+            if result.batch_name in route.target.batches():
+                loaded = loaded.union(route.target.read(result.batch_name).select(key))
+            results[value] = result
+    return results
+
+
+def _load_strictly(
+    source: DataFrame, route: Route, loaded: DataFrame, load: LoadResult
+) -> LoadResult:
     target, parents = route.target, route.parent_rows()
     key, source_counts = target.spec.key, Observation()
-    marked = mark_matches(mark_faults(source, target.spec, parents), target.read(), key, "loaded")
+    marked = mark_matches(mark_faults(source, target.spec, parents), loaded, key, "loaded")
     new = F.expr(f"`{key}` IS NOT NULL AND has_parent AND NOT loaded")
     rows = route.cleanse(_counting(marked, source_counts, new=new, loaded="loaded").where(new))
     error = guarded_load(stamp_load_date(rows, load.load_date), target, load.batch_name, parents)

@@ -83,12 +83,12 @@ def build_key_filter(rows: DataFrame, key: str) -> DataFrame:
 def keys_outside_filter(rows: DataFrame, key: str, key_filter: DataFrame) -> DataFrame:
     """The distinct keys that the summarised table certainly lacks; a few more may go unnoticed."""
     header = key_filter.select("block_count").first()
-    keys = rows.select(key).dropna().distinct()
+    keys = rows.select(key).dropna()
     if header is None:
-        return keys
+        return keys.distinct()
     found = (F.col(word).bitwiseAND(bits).eqNullSafe(bits) for word, bits in _bits(key).items())
     probed = keys.join(key_filter, _block(key, header.block_count) == F.col("block"), "left")
-    return probed.where(~reduce(operator.and_, found)).select(key)
+    return probed.where(~reduce(operator.and_, found)).select(key).distinct()
 
 
 def _block(key: str, block_count: int) -> Column:

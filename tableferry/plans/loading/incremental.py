@@ -9,7 +9,7 @@ from tableferry.functions import proper_case
 from tableferry.operators.constraints import dangling_rows
 from tableferry.operators.disposition import LOAD, classify_rows, contested_keys, mark_faults
 from tableferry.operators.joins import lookup, new_rows
-from tableferry.operators.loading import LOAD_LOG, Route, load_strictly
+from tableferry.operators.loading import LOAD_LOG, Route, load_each_strictly
 from tableferry.operators.merging import upsert
 from tableferry.operators.refreshes import load_refreshes, refresh_log
 from tableferry.plans.mapping import cleanse
@@ -56,7 +56,7 @@ def migrate_customers_strict(
     """
     warehouse = Warehouse.open(spark, data_dir, target_dir, [CUSTOMERS])
     route = warehouse.route(CUSTOMERS, first_name=proper_case, last_name=proper_case)
-    return _load_each_strictly(scan_table(spark, data_dir, CUSTOMERS.refresh), route, load_date)
+    return _strict_log(scan_table(spark, data_dir, CUSTOMERS.refresh), route, load_date)
 
 
 def migrate_orders_strict(
@@ -70,7 +70,7 @@ def migrate_orders_strict(
     Orphans are skipped; an id that repeats among the other new rows fails its refresh.
     """
     route = Warehouse.open(spark, data_dir, target_dir).route(ORDERS)
-    return _load_each_strictly(scan_table(spark, data_dir, ORDERS.refresh), route, load_date)
+    return _strict_log(scan_table(spark, data_dir, ORDERS.refresh), route, load_date)
 
 
 def upsert_customers(
@@ -124,12 +124,9 @@ def release_orphan_orders(
         return write_reports(spark, reports, folder)["released"]
 
 
-def _load_each_strictly(rows: DataFrame, route: Route, load_date: datetime | None) -> DataFrame:
-    """One load per refresh date. They run in turn: what is new depends on which ones failed."""
-    records = []
-    for (day,) in sorted(rows.select("refresh_date").distinct().collect()):
-        result = load_strictly(rows.where(F.col("refresh_date") == day), route, load_date)
-        records.append({"refresh_date": day, **result.as_record()})
+def _strict_log(rows: DataFrame, route: Route, load_date: datetime | None) -> DataFrame:
+    loads = load_each_strictly(rows, route, "refresh_date", load_date)
+    records = [{"refresh_date": day, **load.as_record()} for day, load in loads.items()]
     results = LOAD_LOG.extended(Field("refresh_date", "date")).frame(rows.sparkSession, records)
     return results.select(
         "refresh_date",
