@@ -1,7 +1,7 @@
 """Insert-only loads: cleanse the new rows, check them, and add all of them or none."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from typing import Any
@@ -156,7 +156,7 @@ def load_new_rows(source: DataFrame, route: Route, load_date: datetime | None =
         migrated_count=source_count - counts["rows"] + (0 if error else counts["landing"]),
         error_message=error,
     )
-    Table(spark, target.folder, LOAD_LOG).append(LOAD_LOG.frame(spark, [result.as_record()]))
+    _record(target, [result])
     return _announce(result)
 
 
@@ -207,7 +207,7 @@ def load_each_strictly(
     """Run a strict load for each value of the ``sequence`` column, lowest first.
 
     They run in turn, since what is new depends on which ones failed. The target is searched for
-    all their keys at once, and not once per load.
+    all their keys at once, and not once per load. The outcomes are appended to the load log.
     """
     key, results = route.target.spec.key, {}
     delivered = source.select(key).distinct()
@@ -217,6 +217,7 @@ def load_each_strictly(
             if result.batch_name in route.target.batches():
                 loaded = loaded.union(route.target.read(result.batch_name).select(key))
             results[value] = result
+    _record(route.target, results.values())
     return results
 
 
@@ -258,6 +259,11 @@ def _counting(rows: DataFrame, counts: Observation, **conditions: Column | str)
     return rows.observe(counts, F.count("*").alias("rows"), *conditional)
 
 
+def _record(target: Table, results: Iterable[LoadResult]) -> None:
+    entries = LOAD_LOG.frame(target.spark, [result.as_record() for result in results])
+    Table(target.spark, target.folder, LOAD_LOG).append(entries)
+
+
 def _announce(result: LoadResult) -> LoadResult:
     logger.log(logging.WARNING if result.return_code else logging.INFO, "%s", result)
     return result

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tableferry.operators.constraints import enforce_constraints, exceeds_widths
 from tableferry.operators.disposition import LOAD, NULL_KEY, ORPHAN, TOO_LONG, mark_faults
 from tableferry.operators.loading import Route, stamp_load_date
+from tableferry.operators.ordering import look_back
+from tableferry.operators.reconciliation import list_differences
 from tableferry.session import run_together
 from tableferry.sources.spec import Field
 from tableferry.sources.workspace import staged
@@ -24,6 +26,26 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return newest.select(*keys, "_newest.*")
 
 
+def changes_between_versions(
+    versions: DataFrame, key: str, version: str, values: Sequence[str]
+) -> DataFrame:
+    """One row per value that a key's version changed: ``old_value`` and ``new_value``, as text.
+
+    Versions follow one another in the order in which they would win a merge.
+    """
+    ranked = [version, *values]
+    # In that order a version's predecessor is the greatest of all earlier ones.
+    history = look_back(
+        versions.select(key, F.struct(*ranked).alias("new")),
+        order=["new"],
+        maxima={"old": F.col("new")},
+        group=key,
+    )
+    successors = history.where(F.isnotnull("old")).withColumn(version, F.col("new")[version])
+    pairs = {name: (F.col("old")[name], F.col("new")[name]) for name in values}
+    return list_differences(successors, [key, version], pairs, ("old_value", "new_value"))
+
+
 def merge_rows(target: DataFrame, updates: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """Insert or replace one row per key; ``merge_action`` says which, or ``kept``.
 

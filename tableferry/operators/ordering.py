@@ -38,7 +38,7 @@ def sample_per_group(rows: DataFrame, group: str, key: str, size: int, seed: int
 def look_back(
     rows: DataFrame,
     order: Sequence[Column | str],
-    sums: Mapping[str, Column],
+    sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     group: str | None = None,
 ) -> DataFrame:
@@ -48,9 +48,9 @@ def look_back(
     no ``group``, are cut into consecutive slices. Each slice is scanned on its own and is told
     what came before it by a table with one row per slice.
     """
-    keys = [group] if group else []
-    folds = {name: F.sum for name in sums} | {name: F.max for name in maxima or {}}
-    rows = rows.withColumns({**sums, **(maxima or {})})
+    keys, sums, maxima = [group] if group else [], sums or {}, maxima or {}
+    folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    rows = rows.withColumns({**sums, **maxima})
 
     def scan(frame: DataFrame, window: WindowSpec) -> DataFrame:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -72,7 +72,7 @@ def look_back(
     pieces = pieces.withColumn("_piece", F.struct(*keys, "_slice"))
     scanned = scan(pieces, Window.partitionBy("_piece").orderBy(*order))
     combined = {n: F.zeroifnull(n) + F.zeroifnull(f"_carried.{n}") for n in sums}
-    combined |= {name: F.greatest(name, f"_carried.{name}") for name in maxima or {}}
+    combined |= {name: F.greatest(name, f"_carried.{name}") for name in maxima}
     return scanned.join(carried, "_piece", "left").withColumns(combined).select(rows.columns)
 
 

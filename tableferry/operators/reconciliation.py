@@ -4,7 +4,7 @@ Nothing here uses a cleansing rule or the load's own classification: a check tha
 what it checks would share its mistakes too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,20 +73,30 @@ def differing_values(
     expected: DataFrame, target: DataFrame, key: str, columns: Sequence[str]
 ) -> DataFrame:
     """One row per shared key and column whose values differ, both as text. Null equals null."""
-    pairs = trace_rows(expected, target, key, columns).where("loaded")
+    paired = trace_rows(expected, target, key, columns).where("loaded")
+    values = {name: (F.col(name), F.col(f"target_{name}")) for name in columns}
+    return list_differences(paired, [key], values, ("expected_value", "target_value"))
+
+
+def list_differences(
+    rows: DataFrame,
+    keep: Sequence[str],
+    pairs: Mapping[str, tuple[Column, Column]],
+    sides: tuple[str, str],
+) -> DataFrame:
+    """One row per named pair of values that differ: ``keep``, ``column_name``, both as text."""
     differences = [
         F.when(
-            ~F.col(name).eqNullSafe(F.col(f"target_{name}")),
+            ~pair[0].eqNullSafe(pair[1]),
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.col(name).cast("string").alias("expected_value"),
-                F.col(f"target_{name}").cast("string").alias("target_value"),
+                *(value.cast("string").alias(side) for value, side in zip(pair, sides)),
             ),
         )
-        for name in columns
+        for name, pair in pairs.items()
     ]
-    listed = pairs.select(key, F.explode(F.array(*differences)).alias("difference"))
-    return listed.where(F.isnotnull("difference")).select(key, "difference.*")
+    listed = rows.select(*keep, F.explode(F.array(*differences)).alias("difference"))
+    return listed.where(F.isnotnull("difference")).select(*keep, "difference.*")
 
 
 def checksum(columns: Sequence[str]) -> Column:

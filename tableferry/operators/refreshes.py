@@ -37,8 +37,9 @@ def refresh_batch_name(refresh_date: date) -> str:
 
 
 def refresh_batch() -> Column:
-    """``refresh_batch_name`` of each row's ``refresh_date``."""
-    return F.concat(F.lit(_PREFIX), F.col("refresh_date").cast("string"))
+    """``refresh_batch_name`` of each row's ``refresh_date``. A row without one fails the job."""
+    name = F.concat(F.lit(_PREFIX), F.col("refresh_date").cast("string"))
+    return F.coalesce(name, F.raise_error("a delivered row has no refresh_date"))
 
 
 def refreshed_rows(target: Table) -> DataFrame:
@@ -64,8 +65,10 @@ def load_refreshes(
     with ExitStack() as stack:
         backlogs: dict[Table, _Backlog] = {}
         for rows, route in deliveries:
-            pending = backlogs.get(route.parents)
-            parents = pending.rows_afterwards if pending else route.parents and route.parents.scan()
+            if route.parents in backlogs:
+                parents = backlogs[route.parents].rows_afterwards
+            else:
+                parents = route.parents.scan() if route.parents else None
             backlogs[route.target] = stack.enter_context(_prepare(rows, route, parents, load_date))
         for batch in sorted({name for b in backlogs.values() for name in b.log.batches()}):
             for backlog in backlogs.values():

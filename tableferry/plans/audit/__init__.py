@@ -1,6 +1,6 @@
 """Sign-off: deeper comparisons of loaded values, and the final statistics of a migration."""
 
-from tableferry.plans.audit.drift import customer_value_drift, order_value_drift
+from tableferry.plans.audit.drift import customer_value_drift, order_value_drift, refresh_change_log
 from tableferry.plans.audit.money import amount_control_totals, approx_amount_quantiles
 from tableferry.plans.audit.remote import approx_missing_orders, order_block_checksums
 from tableferry.plans.audit.sign_off import (
@@ -20,5 +20,6 @@ __all__ = [
     "order_block_checksums",
     "order_value_drift",
     "orders_before_signup",
+    "refresh_change_log",
     "sample_orders_for_review",
 ]

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators.constraints import repeated_keys
 from tableferry.operators.joins import lookup
+from tableferry.operators.merging import changes_between_versions
 from tableferry.operators.reconciliation import differing_values
 from tableferry.plans.mapping import cleanse
-from tableferry.plans.retail import CUSTOMERS, ORDERS, Entity
+from tableferry.plans.retail import CUSTOMERS, ORDERS, Entity, per_entity
 from tableferry.plans.validation.sides import source_and_target
+from tableferry.sources.table import scan_table
+from tableferry.sources.workspace import materialize
 
 
 def customer_value_drift(
@@ -24,6 +27,26 @@ def order_value_drift(
     return value_drift(*source_and_target(spark, data_dir, target_dir, ORDERS), ORDERS)
 
 
+def refresh_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every value that the refreshes changed in the legacy system, with its old value.
+
+    Each cleansed version is compared with the one extracted before it, and the first with the
+    loaded row. This is the history that insert-only loads ignore and that merges overwrite.
+    """
+
+    def changes(entity: Entity) -> DataFrame:
+        delivered = scan_table(spark, data_dir, entity.refresh).dropna(subset=entity.key)
+        loaded = scan_table(spark, data_dir, entity.target).join(
+            delivered.select(entity.key).distinct(), entity.key, "left_semi"
+        )
+        versions = cleanse(delivered, entity).unionByName(loaded, allowMissingColumns=True)
+        return changes_between_versions(
+            materialize(versions), entity.key, "extracted_at", entity.details
+        ).withColumnRenamed(entity.key, "row_key")
+
+    return per_entity(changes)
+
+
 def value_drift(source: DataFrame, target: DataFrame, entity: Entity) -> DataFrame:
     """The stale or damaged values of an entity. A repeated source id has no expected value."""
     differences = differing_values(cleanse(source, entity), target, entity.key, entity.details)

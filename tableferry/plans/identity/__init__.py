@@ -1,11 +1,16 @@
 """People and orders that were entered more than once. Loads keep them; these jobs find them."""
 
-from tableferry.plans.identity.matching import customer_identity_clusters, similar_customer_pairs
+from tableferry.plans.identity.matching import (
+    customer_identity_clusters,
+    placeholder_contacts,
+    similar_customer_pairs,
+)
 from tableferry.plans.identity.people import duplicate_orders, merge_duplicate_customers
 
 __all__ = [
     "customer_identity_clusters",
     "duplicate_orders",
     "merge_duplicate_customers",
+    "placeholder_contacts",
     "similar_customer_pairs",
 ]

@@ -10,6 +10,9 @@ from tableferry.operators.similarity import pairs_within_one_edit
 from tableferry.plans.retail import LEGACY_CUSTOMERS, REPORTING_CUSTOMERS
 from tableferry.sources.table import scan_table
 
+# A contact that more ids than this hold is a filler typed in at the till.
+PLACEHOLDER_ABOVE = 50
+
 
 def similar_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all pairs of loaded customers in one city whose names are at most one typo apart."""
@@ -23,12 +26,12 @@ def similar_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_identity_clusters(
-    spark: SparkSession, data_dir: str, placeholder_above: int = 50
+    spark: SparkSession, data_dir: str, placeholder_above: int = PLACEHOLDER_ABOVE
 ) -> DataFrame:
     """Group the source customer ids that shared emails or phones tie, through chains of any length.
 
-    A contact that more than ``placeholder_above`` ids hold is a filler typed in at the till, and
-    says nothing about who someone is. A cluster is named after its lowest id.
+    A placeholder contact says nothing about who someone is, so it ties nobody. A cluster is named
+    after its lowest id.
     """
     customers = scan_table(spark, data_dir, LEGACY_CUSTOMERS)
     components = connected_components(contact_links(customers, placeholder_above))
@@ -48,14 +51,31 @@ def customer_identity_clusters(
     )
 
 
+def placeholder_contacts(
+    spark: SparkSession, data_dir: str, placeholder_above: int = PLACEHOLDER_ABOVE
+) -> DataFrame:
+    """List the emails and phones that pass cleansing but that too many ids hold to be real.
+
+    They load like any other contact, so mailings and matching need them as a block list.
+    """
+    holders = _holders(_contacts(scan_table(spark, data_dir, LEGACY_CUSTOMERS)))
+    return holders.where(F.col("customer_count") > placeholder_above)
+
+
 def contact_links(customers: DataFrame, placeholder_above: int) -> DataFrame:
     """Link each id to the lowest id with the same contact, which connects them without pairing."""
+    held = _contacts(customers)
+    shared = _holders(held).where(F.col("customer_count").between(2, placeholder_above))
+    return lookup(held, shared, ["contact"]).select("customer_id", "first_customer_id")
+
+
+def _contacts(customers: DataFrame) -> DataFrame:
     contacts = F.array(clean_email(F.col("email")), format_phone(F.col("phone")))
     held = customers.select("customer_id", F.explode(contacts).alias("contact"))
-    held = held.where(F.isnotnull("customer_id") & F.isnotnull("contact")).distinct()
-    shared = (
-        held.groupBy("contact")
-        .agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
-        .where(F.col("holders").between(2, placeholder_above))
+    return held.where(F.isnotnull("customer_id") & F.isnotnull("contact")).distinct()
+
+
+def _holders(contacts: DataFrame) -> DataFrame:
+    return contacts.groupBy("contact").agg(
+        F.count("*").alias("customer_count"), F.min("customer_id").alias("first_customer_id")
     )
-    return lookup(held, shared, ["contact"]).select("customer_id", "first_holder")

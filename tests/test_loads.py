@@ -14,7 +14,7 @@ from tableferry.operators.loading import (
     load_new_rows,
     load_strictly,
 )
-from tableferry.plans.loading import resume_migration, upsert_orders
+from tableferry.plans.loading import release_orphan_orders, resume_migration, upsert_orders
 from tableferry.plans.retail import CUSTOMERS, ORDERS
 from tableferry.plans.warehouse import Warehouse
 from tableferry.sources.spec import Field, TableSpec
@@ -140,6 +140,17 @@ def test_merge_is_atomic_and_repeatable(spark, warehouse, tmp_path, crash):
     assert set(rows(set_aside)) == {("3", "orphan")}
 
 
+def test_orphans_that_cannot_be_released_are_written_with_their_reason(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        legacy_orders=[raw_order(*ids) for ids in [(1, 7), (2, 7), (2, 7), (3, 8), (4, None)]],
+        customer_refresh=[(*raw_customer(7), utc(2025, 7, 1), date(2025, 7, 2))],
+    )
+    assert [row[0] for row in rows(release_orphan_orders(spark, data, str(tmp_path)))] == [1]
+    held = spark.read.parquet(str(next(tmp_path.glob("orphan_release/*/held"))))
+    assert bag(held["order_id", "disposition"]) == {(2, "duplicate_key"): 2, (3, "orphan"): 1}
+
+
 def test_all_kinds_of_violation_are_found_on_any_table(spark):
     fields = (Field("sku"), Field("maker", "int"), Field("label", width=3, required=True))
     spec = TableSpec("products", fields, key="sku", parent_key="maker")

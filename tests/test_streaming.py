@@ -1,5 +1,6 @@
 """Streams give the same result however they are split, stopped and restarted."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 
@@ -30,24 +31,35 @@ def send(landing, day, *records):
     feed.deliver(landing, refresh, date(2025, 7, day))
 
 
-@pytest.mark.parametrize("name", streaming.__all__)
-def test_trigger_that_is_run_again_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
-    """The stream stops after the second trigger wrote its output, before Spark records that."""
-    job, build = getattr(streaming, name), feed.for_each_trigger
+@pytest.fixture(scope="module")
+def restarted(spark, awkward_dir, tmp_path_factory):
+    """Each stream's result when it is stopped after its second trigger wrote its output, before
+    Spark records that, and is then started again at another pace."""
+    build, stopped = feed.for_each_trigger, set()
 
-    def build_stopping(stream, folder, label, apply):
+    def build_stopping_once(stream, folder, label, apply):
         def apply_then_stop(batch, epoch):
             apply(batch, epoch)
-            if epoch == 1:
+            if epoch == 1 and folder not in stopped:
+                stopped.add(folder)
                 raise OSError("the job was stopped")
 
         return build(stream, folder, label, apply_then_stop)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(feed, "for_each_trigger", build_stopping)
-        job(spark, awkward_dir, str(tmp_path), refreshes_per_trigger=1)
-    result = job(spark, awkward_dir, str(tmp_path), refreshes_per_trigger=10)
-    assert_matches_sql(result, name, awkward_dir)
+    def run(name, folder):
+        job = getattr(streaming, name)
+        with pytest.raises(StreamingQueryException, match="the job was stopped"):
+            job(spark, awkward_dir, folder, refreshes_per_trigger=1)
+        return job(spark, awkward_dir, folder, refreshes_per_trigger=3).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
+        patch.setattr(feed, "for_each_trigger", build_stopping_once)
+        return {n: pool.submit(run, n, str(tmp_path_factory.mktemp(n))) for n in streaming.__all__}
+
+
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_trigger_that_is_run_again_changes_nothing(restarted, awkward_dir, name):
+    assert_matches_sql(restarted[name].result(), name, awkward_dir)
 
 
 def test_running_totals_are_current_after_each_refresh(spark, tmp_path):
