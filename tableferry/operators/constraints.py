@@ -38,8 +38,7 @@ def measure_lengths(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that several rows hold, with their ``row_count``."""
-    counted = rows.groupBy(key).agg(F.count("*").alias("row_count"))
-    return counted.where(F.col("row_count") > 1)
+    return rows.groupBy(key).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
 
 
 def sole_rows(rows: DataFrame, key: str) -> DataFrame:
@@ -82,17 +81,20 @@ def find_violations(
     Keys are counted once each, other values once per row. The foreign key is checked only if
     ``parents`` is given.
     """
-    faults = {f"{name} is null": F.isnull(name) for name in spec.required}
-    for name, width in spec.widths.items():
-        faults[f"{name} exceeds {width} characters"] = stored_length(name) > width
-    counts = [rows.agg(*(F.count_if(fault).alias(name) for name, fault in faults.items()))]
+    faults = [f"count_if(`{name}` IS NULL) AS `{name} is null`" for name in spec.required] + [
+        f"count_if(length(rtrim(`{name}`)) > {width}) AS `{name} exceeds {width} characters`"
+        for name, width in spec.widths.items()
+    ]
+    counts = [rows.selectExpr(*faults)] if faults else []
     if spec.key:
         repeated = repeated_keys(rows, spec.key)
-        counts.append(repeated.agg(F.count("*").alias(f"primary key {spec.key} is repeated")))
+        counts.append(repeated.selectExpr(f"count(*) AS `primary key {spec.key} is repeated`"))
     if spec.parent_key and parents is not None:
         named = rows.select(spec.parent_key).dropna().distinct()
         unknown = named.join(parents, spec.parent_key, "left_anti")
-        counts.append(unknown.agg(F.count("*").alias(f"foreign key {spec.parent_key} is unknown")))
+        counts.append(unknown.selectExpr(f"count(*) AS `foreign key {spec.parent_key} is unknown`"))
+    if not counts:
+        return {}
     found = side_by_side(*counts).first().asDict()
     return {constraint: count for constraint, count in found.items() if count}
 

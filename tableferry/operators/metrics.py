@@ -31,7 +31,7 @@ def labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
 def side_by_side(*figures: DataFrame) -> DataFrame:
     """Combine one-row results with different columns into one row, without a join."""
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), figures)
-    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+    return stacked.selectExpr(*(f"max(`{name}`) AS `{name}`" for name in stacked.columns))
 
 
 def per_column(

@@ -12,17 +12,22 @@ from tableferry.sources.workspace import materialize
 # Groups below this share of the rows are never split, however many tasks there are.
 _SMALLEST_SPLIT_SHARE = 1e-4
 
+_RANKING_SALTS = 64
+
 
 def top_per_group(
-    rows: DataFrame, group: str, order: Sequence[Column | str], size: int, rank: str
+    rows: DataFrame, group: str, key: str, order: Column, size: int, rank: str
 ) -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1 in ``rank``. Null is a group.
 
-    Spark applies the limit in every task before the shuffle as long as ``size`` is within
-    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), so large groups are never gathered.
+    Ties go by the unique ``key``. Each group is first ranked in salted parts, and only the parts'
+    winners meet in one task. For sizes up to 1,000 Spark also cuts before each shuffle.
     """
-    position = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= size)
+    salt = F.pmod(F.xxhash64(key), F.lit(_RANKING_SALTS))
+    for heat in ([group, salt], [group]):
+        position = F.row_number().over(Window.partitionBy(*heat).orderBy(order, key))
+        rows = rows.withColumn(rank, position).where(F.col(rank) <= size)
+    return rows
 
 
 def sample_per_group(rows: DataFrame, group: str, key: str, size: int, seed: int) -> DataFrame:
@@ -30,7 +35,7 @@ def sample_per_group(rows: DataFrame, group: str, key: str, size: int, seed: int
 
     The draw is by a seeded hash of the unique ``key``, so it doesn't depend on partitioning.
     """
-    drawn = top_per_group(rows, group, [F.xxhash64(F.lit(seed), key), key], size, "_draw")
+    drawn = top_per_group(rows, group, key, F.xxhash64(F.lit(seed), key), size, "_draw")
     sizes = rows.groupBy(F.col(group).alias("_stratum")).agg(F.count("*").alias("stratum_size"))
     return drawn.join(sizes, F.col(group).eqNullSafe(F.col("_stratum"))).drop("_draw", "_stratum")
 

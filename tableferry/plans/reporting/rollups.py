@@ -68,8 +68,8 @@ def location_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers_by_state(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Rank the buyers of each state by their spend and keep the top ones; ties go by id."""
     buyers = customer_summary(spark, data_dir).where(F.col("total_orders") > 0)
-    by_spend = [F.desc("total_order_amount"), "customer_id"]
-    return top_per_group(buyers, "state", by_spend, size, "state_rank").select(
+    by_spend = F.desc("total_order_amount")
+    return top_per_group(buyers, "state", "customer_id", by_spend, size, "state_rank").select(
         "state", "state_rank", "customer_id", "customer_name", "total_orders", "total_order_amount"
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -69,10 +70,6 @@ class TableSpec:
 
     def frame(self, spark: SparkSession, records: Sequence[Mapping[str, Any]] = ()) -> DataFrame:
         """A few records, such as load counts, as rows of this table. Needs no Python worker."""
-        if not records:
-            return self.conform(spark.range(0, numPartitions=1).select())
-        structs = [
-            F.struct(*(F.lit(record[f.name]).cast(f.type).alias(f.name) for f in self.fields))
-            for record in records
-        ]
-        return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+        text = json.dumps(list(records), default=str)
+        parsed = F.from_json(F.lit(text), f"array<struct<{self.schema}>>", {"mode": "FAILFAST"})
+        return spark.range(1, numPartitions=1).select(F.inline(parsed))

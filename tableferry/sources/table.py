@@ -24,6 +24,7 @@ from tableferry.sources.spec import Field, TableSpec
 BATCH = "batch"
 _GENERATION = "generation"
 _BASE_BATCH = "base"
+_CATALOG = "catalog:"
 
 
 @dataclass(frozen=True)
@@ -96,10 +97,10 @@ class Table:
             draft.write(rows, batch)
             draft.publish(batch)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch: str = _BASE_BATCH) -> None:
         """Make ``rows`` the whole table. They may be derived from its present rows."""
         with self.draft() as draft:
-            draft.write(rows)
+            draft.write(rows, batch)
             draft.publish_as_table()
 
     def _generation(self) -> int:
@@ -157,8 +158,12 @@ def scan_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read a table under its declared schema, inferring nothing.
 
     This is the table that the jobs keep in ``folder`` if there is one, and otherwise the plain
-    Parquet file or folder ``<name>.parquet``.
+    Parquet file or folder ``<name>.parquet``. In place of a folder, ``catalog:<namespace>`` reads
+    from Spark's catalog, and so from any database or table format that is attached to it.
     """
+    if folder.startswith(_CATALOG):
+        listed = spark.table(f"{folder.removeprefix(_CATALOG)}.{spec.name}")
+        return spec.conform(listed.select(spec.columns))
     table = Table(spark, folder, spec)
     if table.exists():
         return table.read()

@@ -40,7 +40,7 @@ def await_customers(
     the order, and otherwise ``orphan``. A late row on either side revises it.
     """
     spark = orders.spark
-    sightings = Changelog(spark, folder, _SIGHTINGS, _PAIR)
+    sightings = Changelog(spark, folder, _SIGHTINGS, _PAIR, rank="-unix_micros(seen_at)")
     both = (
         feed.read_stream(orders)
         .where(F.isnotnull("order_id"))

@@ -14,15 +14,23 @@ EPOCH = "epoch"
 # The epoch of the rows that a table starts from; Spark numbers triggers from 0.
 INITIAL_EPOCH = -1
 
+# After this many triggers the history is folded, which keeps reads from slowing down for ever.
+COMPACT_AFTER = 16
+
 
 @dataclass(frozen=True)
 class Changelog:
-    """Rows tagged with the trigger that wrote them. Per key, the latest one is current."""
+    """Rows tagged with the trigger that wrote them.
+
+    Per key, the row with the greatest ``rank``, an SQL expression, is current: by default the
+    latest.
+    """
 
     spark: SparkSession
     folder: str
     spec: TableSpec
     keys: tuple[str, ...]
+    rank: str = EPOCH
 
     @property
     def table(self) -> Table:
@@ -31,19 +39,23 @@ class Changelog:
 
     def append(self, changes: DataFrame, epoch: int) -> None:
         """Record a trigger's changes. A trigger that is run again adds nothing."""
-        self.table.append(changes.withColumn(EPOCH, F.lit(epoch)), f"{EPOCH}_{epoch}")
+        table, batch = self.table, f"{EPOCH}_{epoch}"
+        entries, batches = changes.withColumn(EPOCH, F.lit(epoch)), table.batches()
+        if batch in batches or len(batches) < COMPACT_AFTER:
+            table.append(entries, batch)
+        else:
+            table.replace(self._fold(table.read()).unionByName(table.spec.conform(entries)), batch)
 
     def entries(self) -> DataFrame:
-        """Every version of every row, with its ``epoch``."""
+        """The last trigger's rows and those before it that may be current, with their ``epoch``."""
         return self.table.read()
 
     def current(self, among: DataFrame | None = None) -> DataFrame:
-        """The latest row of each key, or only of the keys in ``among``."""
+        """The current row of each key, or only of the keys in ``among``."""
         entries = self.entries()
         if among is not None:
             entries = entries.join(among, list(self.keys), "left_semi")
-        values = (F.max_by(n, EPOCH).alias(n) for n in self.spec.columns if n not in self.keys)
-        return entries.groupBy(*self.keys).agg(*values).select(self.spec.columns)
+        return self._fold(entries).select(self.spec.columns)
 
     def add(self, increments: DataFrame, epoch: int) -> None:
         """Record new sums: for each key in ``increments``, its current values plus those."""
@@ -51,3 +63,8 @@ class Changelog:
         with staged(increments) as fixed:
             parts = self.current(among=fixed).unionByName(fixed)
             self.append(parts.groupBy(*self.keys).agg(*sums), epoch)
+
+    def _fold(self, entries: DataFrame) -> DataFrame:
+        values = (n for n in entries.columns if n not in self.keys)
+        winners = (F.expr(f"max_by(`{name}`, {self.rank}) AS `{name}`") for name in values)
+        return entries.groupBy(*self.keys).agg(*winners)

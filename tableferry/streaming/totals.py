@@ -46,9 +46,10 @@ def maintain_totals(landing: Table, snapshot_dir: str, folder: str) -> DataStrea
     the customers that this changes. The snapshot must stay as it is while the job lives.
     """
     spark = landing.spark
-    versions = Changelog(spark, folder, _VERSIONS, ("order_id",))
+    versions = Changelog(spark, folder, _VERSIONS, ("order_id",), f"({', '.join(_VERSION)})")
     totals = customer_totals(spark, folder)
-    totals.append(customer_summary(spark, snapshot_dir), INITIAL_EPOCH)
+    if not totals.table.exists():
+        totals.append(customer_summary(spark, snapshot_dir), INITIAL_EPOCH)
     customers = scan_table(spark, snapshot_dir, REPORTING_CUSTOMERS)
     stored = scan_table(spark, snapshot_dir, REPORTING_ORDERS)
     orders = (

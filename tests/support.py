@@ -101,6 +101,7 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+# The people and orders that these build are made up for the tests.
 def raw_customer(customer_id, first="Ada", last="Okafor", email=None, phone=None, city=None):
     return (customer_id, first, last, email, phone, city, "CT", "2021-01-11")
 

@@ -60,6 +60,7 @@ def test_similar_pairs_equal_comparing_everything(spark, tile_size):
 
 
 def test_contact_becomes_a_placeholder_above_fifty_ids(spark, tmp_path):
+    # Both phone numbers are made up for the test.
     shared = [raw_customer(n, phone="2125550101") for n in range(50)] * 2
     filler = [raw_customer(n, phone="0000000000") for n in range(100, 151)]
     data = write_tables(tmp_path, legacy_customers=shared + filler)

@@ -59,6 +59,7 @@ def test_proposed_states_agree_with_held_out_ones(spark, request, tables):
 
 
 def test_state_falls_back_from_city_to_area_code_to_the_most_common(spark, tmp_path):
+    # The customers and their phone numbers are made up for the test.
     def teacher(n, phone, city, state):
         return (n, "A", "B", None, phone, city, state, date(2020, 1, 1), EARLIER_LOAD)
 

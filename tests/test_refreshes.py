@@ -1,15 +1,25 @@
 """Refresh loads against a step-by-step model in plain Python, and after a stop."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tableferry.operators.disposition import SKIP_REASONS
 from tableferry.operators.refreshes import refresh_log
 from tableferry.plans import loading
 from tableferry.plans.retail import CUSTOMERS, ENTITIES, ORDERS
 from tableferry.plans.warehouse import Warehouse
-from tests.support import read_records, rows
+from tests.support import (
+    loaded_customer,
+    raw_customer,
+    raw_order,
+    read_records,
+    rows,
+    utc,
+    write_tables,
+)
 
 
 def loaded_ids(folder):
@@ -64,17 +74,42 @@ def expected_strict_loads(folder, entity):
     return log
 
 
-@pytest.mark.parametrize(
+both_strict_jobs = pytest.mark.parametrize(
     ("entity", "job"),
     [(CUSTOMERS, loading.migrate_customers_strict), (ORDERS, loading.migrate_orders_strict)],
     ids=["customers", "orders"],
 )
+
+
+@both_strict_jobs
 def test_strict_loads_follow_the_model(spark, medium_dir, entity, job):
     result = sorted(rows(job(spark, medium_dir)))
     assert [row[:-1] for row in result] == expected_strict_loads(medium_dir, entity)
     assert {(row[1], row[-1] is None) for row in result} == {(0, True), (1, False)}
 
 
+@both_strict_jobs
+def test_only_new_rows_can_fail_a_strict_load(spark, tmp_path, entity, job):
+    ids_by_day = {2: [5, 5, 6], 3: [5, None, None], 4: [5, 5, 6], 5: [None]}
+    raw = raw_customer if entity is CUSTOMERS else lambda order_id: raw_order(order_id, 1, "n/a")
+    refresh = [
+        (*raw(key), utc(2025, 7, 1), date(2025, 7, day))
+        for day, keys in ids_by_day.items()
+        for key in keys
+    ]
+    tables = {"reporting_customers": [loaded_customer(1)], entity.refresh.name: refresh}
+    folder = write_tables(tmp_path, **tables)
+    result = sorted(rows(job(spark, folder)))
+    assert [row[1] for row in result] == [1, 0, 0, 0]
+    assert [row[:-1] for row in result] == expected_strict_loads(folder, entity)
+
+
+def test_row_without_a_refresh_date_fails_the_job(spark, tmp_path):
+    folder = write_tables(tmp_path, customer_refresh=[(*raw_customer(1), utc(2025, 7, 1), None)])
+    with pytest.raises(PySparkException, match="no refresh_date"):
+        loading.migrate_refreshes(spark, folder)
+
+
 def test_stopped_job_continues_and_logs_each_load_once(spark, awkward_dir, tmp_path, crash):
     warehouse = Warehouse(spark, str(tmp_path))
     orders = warehouse.table(ORDERS.target)

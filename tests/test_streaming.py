@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tableferry import streaming
 from tableferry.plans.retail import CUSTOMER_REFRESH, ORDER_REFRESH
-from tableferry.streaming import feed
+from tableferry.streaming import changelog, feed
 from tableferry.streaming.arrivals import await_customers, order_outcomes
 from tableferry.streaming.totals import customer_totals, maintain_totals
 from tests.support import (
@@ -31,8 +31,8 @@ def send(landing, day, *records):
     feed.deliver(landing, refresh, date(2025, 7, day))
 
 
-@pytest.fixture(scope="module")
-def restarted(spark, awkward_dir, tmp_path_factory):
+@pytest.fixture(scope="module", params=[changelog.COMPACT_AFTER, 1], ids=["plain", "compacting"])
+def restarted(spark, awkward_dir, tmp_path_factory, request):
     """Each stream's result when it is stopped after its second trigger wrote its output, before
     Spark records that, and is then started again at another pace."""
     build, stopped = feed.for_each_trigger, set()
@@ -54,6 +54,7 @@ def restarted(spark, awkward_dir, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
         patch.setattr(feed, "for_each_trigger", build_stopping_once)
+        patch.setattr(changelog, "COMPACT_AFTER", request.param)
         return {n: pool.submit(run, n, str(tmp_path_factory.mktemp(n))) for n in streaming.__all__}
 
 

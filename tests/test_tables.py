@@ -80,6 +80,13 @@ def test_scanning_an_absent_table_is_an_error(spark, tmp_path):
         scan_table(spark, str(tmp_path), NOTES)
 
 
+def test_catalog_table_is_read_under_the_declared_schema(spark):
+    frame(spark, [("a", 1)], "NOTE string, ID int").write.saveAsTable("default.stored_notes")
+    stored = scan_table(spark, "catalog:default", NOTES.extended(name="stored_notes"))
+    assert stored.dtypes == [("id", "bigint"), ("note", "string")]
+    assert rows(stored) == [(1, "a")]
+
+
 def test_staged_rows_live_in_the_shared_folder_until_the_block_ends(spark):
     with staged(spark.range(3)) as numbers:
         path = Path(numbers.inputFiles()[0].removeprefix("file://"))
