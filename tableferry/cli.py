@@ -24,10 +24,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one job. Returns 1 if a load failed or a verdict is FAIL, and otherwise 0."""
     options = vars(build_parser().parse_args(arguments))
     job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
+    settings = dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tableferry").setLevel(logging.INFO)
 
-    spark, started = spark or build_session(), unique_name()
+    spark, started = spark or build_session(settings=settings), unique_name()
     result = job(spark, **options)
     if _FAILURE_SIGNS.keys() & set(result.columns):
         result = materialize(result)
@@ -52,6 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--result-dir", help="a new folder for the result; else it is shown")
+        command.add_argument(
+            "--conf", action="append", default=[], type=_setting, help="a Spark setting, KEY=VALUE"
+        )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser
@@ -59,7 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-    parsers: dict[type, Callable] = {date: date.fromisoformat, datetime: _parse_moment}
+    parsers: dict[type, Callable] = {date: date.fromisoformat, datetime: _moment}
     # A run from the command line is stamped with its own time, not with a rehearsal's.
     is_stamp = parameter.name == "load_date"
     command.add_argument(
@@ -71,7 +75,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def _parse_moment(text: str) -> datetime:
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 

@@ -265,5 +265,6 @@ def _record(target: Table, results: Iterable[LoadResult]) -> None:
 
 
 def _announce(result: LoadResult) -> LoadResult:
-    logger.log(logging.WARNING if result.return_code else logging.INFO, "%s", result)
+    figures = " ".join(f"{name}={value}" for name, value in result.as_record().items())
+    logger.log(logging.WARNING if result.return_code else logging.INFO, "%s", figures)
     return result

@@ -40,7 +40,8 @@ def migrate_refreshes(
         [(scan_table(spark, data_dir, e.refresh), warehouse.route(e)) for e in ENTITIES], load_date
     )
     log = per_entity(lambda entity: refresh_log(warehouse.table(entity.target)).read())
-    return log.select("refresh_date", *log.drop("refresh_date").columns)
+    load = ["refresh_date", "entity"]
+    return log.select(*load, *log.drop(*load).columns).orderBy(*load)
 
 
 def migrate_customers_strict(

@@ -73,9 +73,12 @@ def stream_customer_totals(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    refreshes_per_trigger: int = feed.REFRESHES_PER_TRIGGER,
+    refreshes_per_trigger: int = 1,
 ) -> DataFrame:
-    """Stream the order refreshes and return each loaded customer's order count and spend."""
+    """Stream the order refreshes and return each loaded customer's order count and spend.
+
+    The written totals are brought up to date after every single refresh, unless told otherwise.
+    """
     folder = output_dir or new_folder(spark, "customer_totals")
     landing = feed.landing_table(spark, folder, ORDER_REFRESH)
     job = maintain_totals(landing, data_dir, folder)

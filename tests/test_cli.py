@@ -14,6 +14,7 @@ def parse(*arguments):
 
 def test_options_take_the_types_of_the_job_parameters():
     assert parse("approx_amount_quantiles", "in", "--ranks", "10", "90").ranks == [10, 90]
+    assert parse("null_profile", "in", "--conf", "a.b=c=d").conf == [("a.b", "c=d")]
     stamped = parse("upsert_orders", "in", "--load-date", "2026-01-02T03:00")
     assert stamped.load_date == utc(2026, 1, 2, 3)
     assert parse("upsert_orders", "in").load_date is None

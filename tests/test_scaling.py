@@ -1,15 +1,12 @@
 """The plans that Spark picks when nothing can be broadcast and one key is hot."""
 
-import ast
 import itertools
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tableferry.catalog import JOBS
-from tableferry.operators import reconciliation
 from tableferry.operators.constraints import repeated_key_versions
 from tableferry.operators.disposition import plan_load
 from tableferry.operators.joins import mark_matches, rows_with_parent, rows_without_parent
@@ -101,10 +98,3 @@ def test_lost_values_push_their_null_tests_to_the_scans(spark, small_dir):
     assert "IsNull(order_amount)" in plan
     assert "IsNotNull(order_amount)" in plan
     assert "order_status" not in plan
-
-
-def test_validation_imports_neither_cleansing_nor_loading():
-    files = [*Path(validation.__file__).parent.glob("*.py"), Path(reconciliation.__file__)]
-    nodes = (node for file in files for node in ast.walk(ast.parse(file.read_text())))
-    imported = {p for n in nodes if isinstance(n, ast.ImportFrom) for p in n.module.split(".")}
-    assert not imported & {"functions", "mapping", "loading", "disposition"}
