@@ -43,18 +43,15 @@ def parse_lines(lines: DataFrame, column: str, spec: TableSpec) -> DataFrame:
     records through, so each line is held against the strict grammar instead.
     """
     line = F.col(column)
-    grammar = rf"\A{_FIELD}(?:,{_FIELD}){{{len(spec.fields) - 1}}}\z"
-    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    texts = {f.name: _unquote(F.col("_tokens")[i]) for i, f in enumerate(spec.fields)}
-
-    readable = F.col("_tokens").isNotNull()
+    texts = {f.name: _unquote(F.get("_tokens", i)) for i, f in enumerate(spec.fields)}
+    readable = F.size("_tokens") == len(spec.fields)
     for field in spec.fields:
         readable &= _suits(F.col(field.name), field)
     outcome = F.when(line == ",".join(spec.columns), "header").when(readable, "parsed")
     parsed = F.col("outcome") == "parsed"
     values = {f.name: F.when(parsed, F.col(f.name).try_cast(f.type)) for f in spec.fields}
     return (
-        lines.withColumn("_tokens", F.when(line.rlike(grammar), tokens))
+        lines.withColumn("_tokens", _tokens(line))
         .withColumns(texts)
         .withColumn("outcome", outcome.otherwise("malformed"))
         .withColumns(values)
@@ -62,6 +59,13 @@ def parse_lines(lines: DataFrame, column: str, spec: TableSpec) -> DataFrame:
     )
 
 
+def _tokens(line: Column) -> Column:
+    """A line's fields, still quoted; null if its quotes are out of place."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted)
+
+
 def _unquote(token: Column) -> Column:
     inner = F.substr(token, F.lit(2), F.length(token) - 2)
     unescaped = F.replace(inner, F.lit('""'), F.lit('"'))

@@ -11,6 +11,7 @@ one writer per table at a time.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -154,13 +155,14 @@ def create_table(spark: SparkSession, folder: str, spec: TableSpec, replace: boo
     return table
 
 
-def scan_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+def scan_table(spark: SparkSession, folder: str | os.PathLike, spec: TableSpec) -> DataFrame:
     """Read a table under its declared schema, inferring nothing.
 
     This is the table that the jobs keep in ``folder`` if there is one, and otherwise the plain
     Parquet file or folder ``<name>.parquet``. In place of a folder, ``catalog:<namespace>`` reads
     from Spark's catalog, and so from any database or table format that is attached to it.
     """
+    folder = os.fspath(folder)
     if folder.startswith(_CATALOG):
         listed = spark.table(f"{folder.removeprefix(_CATALOG)}.{spec.name}")
         return spec.conform(listed.select(spec.columns))
