@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Copies of one key compress well, so a hot partition is larger than its bytes suggest.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -12,6 +12,9 @@ from tableferry.sources.folders import temporary_folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Copies of a key compress so well that millions would fit one row group, and so one reader.
+_ROWS_PER_GROUP = 500_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -46,7 +49,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "intermediate")
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
