@@ -24,8 +24,8 @@ def top_per_group(
     winners meet in one task. For sizes up to 1,000 Spark also cuts before each shuffle.
     """
     salt = F.pmod(F.xxhash64(key), F.lit(_RANKING_SALTS))
-    for heat in ([group, salt], [group]):
-        position = F.row_number().over(Window.partitionBy(*heat).orderBy(order, key))
+    for partition in ([group, salt], [group]):
+        position = F.row_number().over(Window.partitionBy(*partition).orderBy(order, key))
         rows = rows.withColumn(rank, position).where(F.col(rank) <= size)
     return rows
 

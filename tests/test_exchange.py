@@ -26,7 +26,9 @@ def test_any_text_survives_the_files(spark, tmp_path):
     records += [(None,) * 5, (-1, -1, "x" * 100_000, "", ""), records[0]]
     original = frame(spark, records, LEGACY_ORDERS.schema)
     write_delimited(original, str(tmp_path / "files"))
-    assert bag(read_delimited(spark, str(tmp_path / "files"), LEGACY_ORDERS)) == bag(original)
+    received = read_delimited(spark, str(tmp_path / "files"), LEGACY_ORDERS)
+    assert bag(received) == bag(original)
+    assert bag(received.select("order_amount")) == bag(original.select("order_amount"))
 
 
 def test_extract_fails_if_values_change_places(spark, small_dir, monkeypatch):
