@@ -17,9 +17,9 @@ def stored_length(text: Column | str) -> Column:
     return F.length(F.rtrim(text))
 
 
-def exceeds_widths(values: Mapping[str, Column], widths: Mapping[str, int]) -> Column:
-    """Whether any of the values is longer than its width. Never null."""
-    too_long = (stored_length(values[name]) > width for name, width in widths.items())
+def exceeds_widths(mapping: Mapping[str, Column], widths: Mapping[str, int]) -> Column:
+    """Whether any column is longer than its width once the mapping is applied. Never null."""
+    too_long = (stored_length(mapping.get(name, name)) > width for name, width in widths.items())
     return F.coalesce(reduce(operator.or_, too_long, F.lit(False)), F.lit(False))
 
 

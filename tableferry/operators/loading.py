@@ -58,6 +58,12 @@ class Route:
     rejects: Table
     parents: Table | None = None
 
+    def __post_init__(self) -> None:
+        # Rows are matched before they are cleansed, so a rewritten key would be loaded twice.
+        spec = self.target.spec
+        if keys := {spec.key, spec.parent_key} & set(self.mapping):
+            raise ValueError(f"keys must be cleansed in the source, not by the mapping: {keys}")
+
     def cleanse(self, rows: DataFrame) -> DataFrame:
         """Apply the mapping; other columns pass through."""
         return rows.withColumns(dict(self.mapping))
