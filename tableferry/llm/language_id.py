@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.llm.batches import row_blocks, run_starts, text_blocks
@@ -98,7 +98,7 @@ def fit_language_model(
     """
     examples = docs.select(F.col("lang").alias("label"), "text")
     examples = examples.where(F.col("text").rlike(r"\p{L}"))
-    with staged(sample_per_label(examples, texts_per_language)) as sample:
+    with staged(sample_per_label(examples, "text", texts_per_language)) as sample:
         languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
         if not languages:
             nothing = Spectrum(np.zeros(1, np.uint64), max_gram_length)
@@ -130,6 +130,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, predict("text"))
 
 
+def is_identified(min_score: float = 0.4) -> Column:
+    """Whether ``identify_language`` found a language, and one that stands out from the others."""
+    return (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+
+
 def _draw_landmarks(sample: DataFrame, per_language: int) -> list[str]:
     """Passages from random places in random texts of each language."""
     draw = F.xxhash64(F.lit("landmark"), "text")

@@ -12,6 +12,7 @@ from tableferry.llm import (
     quality,
     simhash,
     token_store,
+    toxicity,
     url_filter,
 )
 from tableferry.llm.corpus import read_documents
@@ -77,6 +78,14 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model learnt from two thirds of the labels."""
+    docs, held_out = read_documents(spark, data_dir), fold("doc_id", 3) == 1
+    labels = scan_table(spark, data_dir, corpus.LABELS).where(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix as large as the corpus takes."""
     size = corpus.word_count().alias("size")

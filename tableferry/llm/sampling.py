@@ -11,13 +11,14 @@ def fold(key: Column | str, folds: int) -> Column:
     return F.crc32(F.concat_ws("", key).cast("binary")) % folds
 
 
-def sample_per_label(examples: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` random distinct texts of each label, from rows of ``label`` and ``text``.
+def sample_per_label(examples: DataFrame, column: str, size: int) -> DataFrame:
+    """For each ``label``, at most ``size`` random distinct values of a column; nulls are left out.
 
-    The draw is a hash of the text, so it depends on no partitioning and copies count once. Rows
-    are thinned where they lie, and only about ``size`` texts per label are shuffled.
+    The draw is a hash of the value, so it depends on no partitioning and copies count once. Rows
+    are thinned where they lie, and only about ``size`` per label are shuffled.
     """
-    drawn = examples.dropna().withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
+    examples = examples.select("label", column).dropna()
+    drawn = examples.withColumn("draw", F.pmod(F.xxhash64(column), F.lit(_DRAWS)))
     counts = drawn.groupBy("label").agg(F.approx_count_distinct("draw")).collect()
     if not counts:
         return examples.limit(0)
@@ -27,4 +28,4 @@ def sample_per_label(examples: DataFrame, size: int) -> DataFrame:
     )
     thinned = drawn.where(F.col("draw") < cutoffs[F.col("label")]).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    return thinned.withColumn("place", place).where(F.col("place") <= size).select("label", "text")
+    return thinned.withColumn("place", place).where(F.col("place") <= size).select("label", column)
