@@ -41,7 +41,7 @@ def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[Centre]:
     few = [row["_point"] for row in points.take(segments + 1)]
     if len(few) <= segments:
         return few
-    kmeans = KMeans(k=segments, weightCol="weight", maxIter=100, tol=0.01, seed=seed)
+    kmeans = KMeans(k=segments, weightCol="weight", maxIter=300, seed=seed)
     model = kmeans.fit(points.withColumn("features", array_to_vector("_point")))
     return [centre.tolist() for centre in model.clusterCenters()]
 

@@ -3,8 +3,7 @@
 A row may be any number of days late and must still count, so no watermark could ever release
 state that is kept per order, customer or hour. Such state lives in tables and not in executors, and
 is written under batch names that a retry repeats. That makes the jobs exactly-once, and leaves
-adaptive execution, with its splitting of hot keys, switched on. Only the delay monitor, whose state
-is per refresh and so can expire, uses Spark's state store.
+adaptive execution, with its splitting of hot keys, switched on.
 
 Each job has two entry points. One returns a ``DataStreamWriter``, to be started with any trigger.
 The other, exported here, replays a table of past refreshes through it and returns the outcome.

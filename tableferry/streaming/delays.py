@@ -8,7 +8,7 @@ from tableferry.operators.metrics import labelled
 from tableferry.plans.retail import ENTITIES
 from tableferry.sources.spec import Field, TableSpec
 from tableferry.sources.table import Table
-from tableferry.sources.workspace import new_folder, staged
+from tableferry.sources.workspace import new_folder
 from tableferry.streaming import feed
 from tableferry.streaming.changelog import Changelog
 
@@ -25,29 +25,21 @@ def delivery_delays(spark: SparkSession, folder: str) -> Changelog:
 def monitor_delays(landings: dict[str, Table], folder: str) -> DataStreamWriter:
     """Count each named feed's rows by refresh and by the UTC days since they were extracted.
 
-    Refreshes land in order, so a watermark on their date frees old state without losing a row.
+    Every row counts, however late or out of order its refresh lands.
     """
     feeds = {
         name: feed.read_stream(landing).select("extracted_at", "refresh_date")
         for name, landing in landings.items()
     }
-    refresh_day = F.unix_date("refresh_date").cast("bigint")
     extraction_day = F.floor(F.unix_seconds("extracted_at") / _SECONDS_PER_DAY)
-    counts = (
-        labelled("entity", feeds)
-        .withColumn("days_in_transit", refresh_day - extraction_day)
-        .withColumn("refreshed_at", F.timestamp_seconds(refresh_day * _SECONDS_PER_DAY))
-        .withWatermark("refreshed_at", "7 days")
-        .groupBy("refreshed_at", *(field.name for field in _GROUP))
-        .agg(F.count("*").alias("row_count"))
-    )
+    days_in_transit = (F.unix_date("refresh_date") - extraction_day).cast("int")
+    delayed = labelled("entity", feeds).withColumn("days_in_transit", days_in_transit)
+    delays = delivery_delays(delayed.sparkSession, folder)
 
-    def apply(changes: DataFrame, epoch: int) -> None:
-        # Spark commits its state only as the rows are read, so a retry must read them as well.
-        with staged(changes) as rows:
-            delivery_delays(counts.sparkSession, folder).append(rows, epoch)
+    def apply(rows: DataFrame, epoch: int) -> None:
+        delays.add(rows.groupBy(*delays.keys).agg(F.count("*").alias("row_count")), epoch)
 
-    return feed.for_each_trigger(counts, folder, "monitor_delays", apply).outputMode("update")
+    return feed.for_each_trigger(delayed, folder, "count_delays", apply)
 
 
 def stream_delivery_delays(
