@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, so that it means the same in any session and working directory."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders right below a path, sorted as text."""
     filesystem, location = _locate(spark, path)

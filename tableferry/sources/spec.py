@@ -39,6 +39,11 @@ class TableSpec:
         """The column names, in order."""
         return [field.name for field in self.fields]
 
+    @property
+    def values(self) -> list[str]:
+        """The columns that a merge compares: all but the key and ``load_date``."""
+        return [name for name in self.columns if name not in (self.key, "load_date")]
+
     @property
     def schema(self) -> str:
         """The columns and their types, as Spark's readers take them."""

@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.sources import folders
+from tableferry.sources.catalog import CatalogTable, namespace_of
 from tableferry.sources.spec import Field, TableSpec
 
 BATCH = "batch"
 _GENERATION = "generation"
 _BASE_BATCH = "base"
-_CATALOG = "catalog:"
 
 
 @dataclass(frozen=True)
@@ -36,15 +36,24 @@ class Table:
     folder: str
     spec: TableSpec
 
+    def __post_init__(self) -> None:
+        if namespace_of(self.folder):
+            raise ValueError(f"this job keeps {self.spec.name} in a folder, not in {self.folder}")
+
     @property
     def path(self) -> str:
         """The folder that holds all generations."""
         return f"{self.folder}/{self.spec.name}"
 
+    @property
+    def generation(self) -> int:
+        """The number of the generation that appends go to; every replacement raises it."""
+        return max(self._generation(), 1)
+
     @property
     def current_path(self) -> str:
         """The folder of the newest generation, which any Parquet reader can open."""
-        return f"{self.path}/{_GENERATION}={max(self._generation(), 1)}"
+        return f"{self.path}/{_GENERATION}={self.generation}"
 
     @property
     def next_path(self) -> str:
@@ -55,6 +64,15 @@ class Table:
         """Whether anything has been published, be it no rows."""
         return self._generation() > 0
 
+    def superseded_paths(self, keep: int = 1) -> list[str]:
+        """The folders of all but the newest ``keep`` generations, for a retention job to remove."""
+        numbers = sorted(map(int, folders.partition_values(self.spark, self.path, _GENERATION)))
+        return [f"{self.path}/{_GENERATION}={number}" for number in numbers[: -max(keep, 1)]]
+
+    def beside(self, spec: TableSpec) -> Table:
+        """Another table in the same folder."""
+        return Table(self.spark, self.folder, spec)
+
     def batches(self) -> list[str]:
         """The names of the published batches."""
         return folders.partition_values(self.spark, self.current_path, BATCH)
@@ -71,6 +89,10 @@ class Table:
         rows = self.scan()
         return (rows if batch is None else rows.where(F.col(BATCH) == batch)).drop(BATCH)
 
+    def read_written_by(self, job: str) -> DataFrame:
+        """A snapshot of the batches whose names start with that of a kind of job."""
+        return self.scan().where(F.col(BATCH).startswith(f"{job}-")).drop(BATCH)
+
     def read_appended(self) -> DataFrame:
         """A snapshot of the rows that were appended since the table was last replaced."""
         return self.scan().where(F.col(BATCH) != _BASE_BATCH).drop(BATCH)
@@ -147,26 +169,52 @@ class Draft:
         folders.publish_folder(self.table.spark, self.path, self.table.next_path)
 
 
-def create_table(spark: SparkSession, folder: str, spec: TableSpec, replace: bool = False) -> Table:
+def open_table(spark: SparkSession, location: str, spec: TableSpec) -> Table | CatalogTable:
+    """A table in a folder, or for ``catalog:<namespace>`` in Spark's catalog."""
+    namespace = namespace_of(location)
+    return CatalogTable(spark, namespace, spec) if namespace else Table(spark, location, spec)
+
+
+def create_table(
+    spark: SparkSession, location: str, spec: TableSpec, replace: bool = False
+) -> Table | CatalogTable:
     """Create an empty typed table. One that exists is kept, unless ``replace`` is set."""
-    table = Table(spark, folder, spec)
+    table = open_table(spark, location, spec)
     if replace or not table.exists():
         table.replace(spec.frame(spark))
     return table
 
 
-def scan_table(spark: SparkSession, folder: str | os.PathLike, spec: TableSpec) -> DataFrame:
+def table_exists(spark: SparkSession, location: str | os.PathLike, spec: TableSpec) -> bool:
+    """Whether ``scan_table`` would find the table."""
+    plain = _plain_path(spark, os.fspath(location), spec)
+    return folders.exists(spark, plain) if plain else open_table(spark, location, spec).exists()
+
+
+def scan_table(spark: SparkSession, location: str | os.PathLike, spec: TableSpec) -> DataFrame:
     """Read a table under its declared schema, inferring nothing.
 
-    This is the table that the jobs keep in ``folder`` if there is one, and otherwise the plain
+    This is the table that the jobs keep in a folder if there is one, and otherwise the plain
     Parquet file or folder ``<name>.parquet``. In place of a folder, ``catalog:<namespace>`` reads
     from Spark's catalog, and so from any database or table format that is attached to it.
     """
-    folder = os.fspath(folder)
-    if folder.startswith(_CATALOG):
-        listed = spark.table(f"{folder.removeprefix(_CATALOG)}.{spec.name}")
-        return spec.conform(listed.select(spec.columns))
-    table = Table(spark, folder, spec)
-    if table.exists():
-        return table.read()
-    return spark.read.schema(spec.schema).parquet(f"{table.path}.parquet")
+    location = os.fspath(location)
+    if plain := _plain_path(spark, location, spec):
+        return spark.read.schema(spec.schema).parquet(plain)
+    return open_table(spark, location, spec).read()
+
+
+def table_as_sql(spark: SparkSession, location: str, spec: TableSpec) -> str:
+    """What a view selects from to see the rows of ``scan_table`` as they are at the time."""
+    if not namespace_of(location):
+        location = folders.qualified(spark, location)
+    if plain := _plain_path(spark, location, spec):
+        return f"parquet.`{plain.replace('`', '``')}`"
+    return open_table(spark, location, spec).as_sql()
+
+
+def _plain_path(spark: SparkSession, location: str, spec: TableSpec) -> str | None:
+    """Where the table lies as plain Parquet, unless a catalog or the jobs keep it."""
+    if namespace_of(location) or Table(spark, location, spec).exists():
+        return None
+    return f"{location}/{spec.name}.parquet"

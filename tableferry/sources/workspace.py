@@ -1,7 +1,7 @@
 """Working storage that all executors share and that outlives any of them."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
@@ -42,14 +42,17 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return temporary_folder(spark, f"{shared_folder(spark)}/scratch")
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute rows once, write them to a new path and read them from there.
 
     This cuts their lineage, and unlike a cache it survives the loss of executors.
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "intermediate")
-    rows.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(path)
+    writer = rows.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP)
+    writer.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 
