@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tableferry.operators.bitsets import WORD_BITS, bit_of, word_of
-from tableferry.operators.sketches import frequent_values
 from tableferry.sources.workspace import materialize
 
 # Groups below this share of the rows are never split, however many tasks there are.
@@ -61,10 +60,10 @@ def look_back(
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return frame.withColumns({name: fold(name).over(earlier) for name, fold in folds.items()})
 
-    large = _in_large_group(rows, group) if group else F.lit(True)
+    marked = _mark_large_groups(rows, group) if group else rows.withColumn("_large", F.lit(True))
     # Range boundaries are sampled anew for each action, so the slices have to be written down.
     sliced = materialize(
-        rows.where(large)
+        marked.where("_large")
         .repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
@@ -73,7 +72,7 @@ def look_back(
         F.struct(*keys, "_slice").alias("_piece"), F.struct(*folds).alias("_carried")
     )
 
-    pieces = sliced.unionByName(rows.where(~large).withColumn("_slice", F.lit(-1)))
+    pieces = sliced.unionByName(marked.where("NOT _large").withColumn("_slice", F.lit(-1)))
     pieces = pieces.withColumn("_piece", F.struct(*keys, "_slice"))
     scanned = scan(pieces, Window.partitionBy("_piece").orderBy(*order))
     combined = {n: F.zeroifnull(n) + F.zeroifnull(f"_carried.{n}") for n in sums}
@@ -81,12 +80,15 @@ def look_back(
     return scanned.join(carried, "_piece", "left").withColumns(combined).select(rows.columns)
 
 
-def _in_large_group(rows: DataFrame, group: str) -> Column:
-    """Whether a row's group would fill half a task or more. At most 12,000 groups can."""
+def _mark_large_groups(rows: DataFrame, group: str) -> DataFrame:
+    """Add ``_large``: whether the row's group is null, or would fill half a task or more."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(0.5 / tasks, _SMALLEST_SPLIT_SHARE)
-    large = [row[group] for row in frequent_values(rows, group, share).dropna().collect()]
-    return F.isnull(group) | F.col(group).isin(large)
+    least = rows.count() * max(0.5 / tasks, _SMALLEST_SPLIT_SHARE)
+    sizes = rows.groupBy(group).agg(F.count("*").alias("_large"))
+    # No more than 1 / _SMALLEST_SPLIT_SHARE groups can each hold that share.
+    large = F.broadcast(materialize(sizes.where(F.col("_large") >= least)))
+    is_large = F.isnull(group) | F.isnotnull("_large")
+    return rows.join(large, group, "left").withColumn("_large", is_large)
 
 
 def absent_ranges(expected: DataFrame, present: DataFrame, key: str) -> DataFrame:
