@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions import fold, is_blank, value_shape
-from tableferry.operators.metrics import per_column
+from tableferry.operators.metrics import per_column, total
+
+# The number of rows that a row of an outline stands for.
+WEIGHT = "_outlined_rows"
 
 
 def row_count(rows: DataFrame, name: str = "row_count") -> DataFrame:
@@ -14,12 +17,27 @@ def row_count(rows: DataFrame, name: str = "row_count") -> DataFrame:
     return rows.agg(F.count("*").alias(name))
 
 
+def outline(rows: DataFrame, columns: Sequence[str], exact: Sequence[str] = ()) -> DataFrame:
+    """Shrink a table to its patterns of null, blank and filled values, each with its ``WEIGHT``.
+
+    Columns in ``exact`` keep their values. The null, blank and value counts below give the same
+    for an outline as for its table, so that one scan serves them all.
+    """
+
+    def pattern(name: str) -> Column:
+        text = F.col(name).cast("string")
+        return F.when(is_blank(text), "").when(text.isNotNull(), "filled").alias(name)
+
+    patterns = (name if name in exact else pattern(name) for name in columns)
+    return rows.groupBy(*patterns).agg(F.count("*").alias(WEIGHT))
+
+
 def count_nulls(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per column, the ``row_count`` and the ``null_count``."""
     return per_column(
         rows,
         columns,
-        lambda name: {"row_count": F.count("*"), "null_count": F.count_if(F.isnull(name))},
+        lambda name: {"row_count": _count(rows), "null_count": _count(rows, F.isnull(name))},
         by,
     )
 
@@ -27,7 +45,7 @@ def count_nulls(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 def count_blanks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the ``blank_count``: values that are there but hold at most spaces."""
     return per_column(
-        rows, columns, lambda name: {"blank_count": F.count_if(is_blank(F.col(name)))}
+        rows, columns, lambda name: {"blank_count": _count(rows, is_blank(F.col(name)))}
     )
 
 
@@ -41,7 +59,7 @@ def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def value_distribution(rows: DataFrame, column: str, fold_case: bool = False) -> DataFrame:
     """The ``row_count`` of each value; ``fold_case`` ignores case and trailing spaces."""
     value = fold_padding(F.col(column)) if fold_case else F.col(column)
-    return rows.groupBy(value.alias(column)).agg(F.count("*").alias("row_count"))
+    return rows.groupBy(value.alias(column)).agg(_count(rows).alias("row_count"))
 
 
 def fold_padding(text: Column) -> Column:
@@ -89,3 +107,9 @@ def rule_impact(rows: DataFrame, mapping: Mapping[str, Column]) -> DataFrame:
         list(mapping),
         lambda name: {f"{kind}_count": F.count_if(F.col(name) == kind) for kind in effects},
     )
+
+
+def _count(rows: DataFrame, condition: Column | bool = True) -> Column:
+    """How many rows of a table, or of the one that an outline stands for, meet a condition."""
+    condition = F.lit(condition)
+    return total(F.when(condition, F.col(WEIGHT))) if WEIGHT in rows.columns else F.count_if(condition)

@@ -9,11 +9,13 @@ from tableferry.operators.profiling import (
     count_nulls,
     count_shapes,
     fold_padding,
+    outline,
     value_distribution,
 )
 from tableferry.operators.sketches import estimate_distinct, frequent_values
 from tableferry.plans.retail import (
     CUSTOMERS,
+    ENTITIES,
     LEGACY_CUSTOMERS,
     LEGACY_ORDERS,
     ORDERS,
@@ -21,6 +23,7 @@ from tableferry.plans.retail import (
     per_entity,
 )
 from tableferry.sources.table import scan_table
+from tableferry.sources.workspace import materialize, scratch_folder, write_reports
 
 # Blank dates and amounts are left out here because they show up as invalid values.
 _FREE_TEXT = {
@@ -44,7 +47,26 @@ def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``folded_count`` adds up the spellings that differ only in case and trailing spaces.
     """
-    spellings = value_distribution(scan_table(spark, data_dir, LEGACY_ORDERS), "order_status")
+    return _status_spellings(scan_table(spark, data_dir, LEGACY_ORDERS))
+
+
+def write_profiles(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Write the three profiles above from one scan of each source, and read them back."""
+    with scratch_folder(spark) as scratch:
+        outlines = {}
+        for entity in ENTITIES:
+            shrunk = outline(scan_table(spark, data_dir, entity.source), entity.details, ["order_status"])
+            outlines[entity] = materialize(shrunk, f"{scratch}/{entity.name}")
+        profiles = {
+            "null_profile": per_entity(lambda e: count_nulls(outlines[e], e.details)),
+            "blank_profile": per_entity(lambda e: count_blanks(outlines[e], _FREE_TEXT[e])),
+            "status_distribution": _status_spellings(outlines[ORDERS]),
+        }
+        return write_reports(spark, profiles, folder)
+
+
+def _status_spellings(orders: DataFrame) -> DataFrame:
+    spellings = value_distribution(orders, "order_status")
     variants = Window.partitionBy(fold_padding(F.col("order_status")))
     return spellings.select(
         "order_status",

@@ -9,6 +9,7 @@ from tableferry.operators.metrics import side_by_side
 from tableferry.operators.profiling import row_count
 from tableferry.plans.assessment import findings, profiles
 from tableferry.plans.retail import CUSTOMERS, ORDERS
+from tableferry.session import run_together
 from tableferry.sources.table import scan_table
 from tableferry.sources.workspace import new_folder, write_reports
 
@@ -26,17 +27,18 @@ def assess_legacy_data(
     orders = scan_table(spark, data_dir, ORDERS.source)
     known = findings.source_customer_ids(spark, data_dir)
     reports = {
-        "null_profile": profiles.null_profile(spark, data_dir),
-        "blank_profile": profiles.blank_profile(spark, data_dir),
-        "status_distribution": profiles.status_distribution(spark, data_dir),
         "phone_formats": findings.label_phones(customers),
         "duplicate_groups": findings.duplicate_groups(spark, data_dir),
         "customer_findings": _customer_findings(customers),
         "order_findings": _order_findings(orders, known),
     }
-    return quality_summary(
-        write_reports(spark, reports, new_folder(spark, "assessment", output_dir))
+    folder = new_folder(spark, "assessment", output_dir)
+    written_profiles, written_reports = run_together(
+        spark,
+        lambda: profiles.write_profiles(spark, data_dir, folder),
+        lambda: write_reports(spark, reports, folder),
     )
+    return quality_summary(written_profiles | written_reports)
 
 
 def quality_summary(reports: dict[str, DataFrame]) -> DataFrame:
