@@ -14,7 +14,7 @@ from tableferry.catalog import JOBS
 from tableferry.operators.loading import LOAD_LOG
 from tableferry.session import build_session
 from tableferry.sources.folders import unique_name
-from tableferry.sources.table import BATCH, Table
+from tableferry.sources.table import open_table
 from tableferry.sources.workspace import materialize
 
 _FAILURE_SIGNS = {"validation_status": "FAIL", "return_code": 1}
@@ -39,8 +39,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     outcomes = [result]
     if "target_dir" in options:
-        log = Table(spark, options["target_dir"], LOAD_LOG).scan()
-        outcomes.append(log.where(F.col(BATCH) > started))
+        log = open_table(spark, options["target_dir"], LOAD_LOG)
+        if log.exists():
+            outcomes.append(log.read().where(F.col("batch_name") > started))
     return int(any(_reports_failure(outcome) for outcome in outcomes))
 
 

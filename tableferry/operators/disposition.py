@@ -4,11 +4,16 @@ This takes three steps. ``mark_faults`` notes what is wrong with a row by itself
 ``contested_keys`` finds what depends on other rows, and ``classify_rows`` puts the two together.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableferry.operators.constraints import repeated_keys
 from tableferry.operators.joins import lookup, mark_matches
 from tableferry.sources.spec import TableSpec
+from tableferry.sources.workspace import materialize, scratch_folder
 
 NULL_KEY = "null_key"
 ALREADY_LOADED = "already_loaded"
@@ -24,10 +29,35 @@ SKIP_REASONS = (NULL_KEY, ALREADY_LOADED, ORPHAN, DUPLICATE_KEY, TOO_LONG)
 def plan_load(
     source: DataFrame, target: DataFrame, spec: TableSpec, parents: DataFrame | None = None
 ) -> DataFrame:
-    """The source rows with the ``disposition`` that a load into ``target`` would give them."""
-    rows = mark_faults(source, spec, parents)
-    classified = classify_rows(rows, spec.key, contested_keys(rows, spec.key, target))
-    return classified.select(*source.columns, "disposition")
+    """The source rows with the ``disposition`` that a load into ``target`` would give them.
+
+    Source, target and parents are each read and joined once; repeats are then counted only among
+    the rows that are not loaded yet.
+    """
+    rows = materialize(mark_faults(mark_matches(source, target, spec.key, "known"), spec, parents))
+    new = rows.where(~F.col("known"))
+    classified = classify_rows(new, spec.key, contested_keys(new, spec.key))
+    loaded = rows.where("known").select(*source.columns, F.lit(ALREADY_LOADED))
+    return classified.select(*source.columns, "disposition").union(loaded)
+
+
+@contextmanager
+def sorted_out(rows: DataFrame, key: str, keys: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Split marked rows into those to load and, as ``classify_rows`` gives them, those to skip.
+
+    ``keys`` is any cheap table in which a key repeats if it does in ``rows``. One pass stores the
+    rows that are plainly sound apart from the doubtful ones, and only the latter are classified.
+    """
+    marked = mark_matches(rows, repeated_keys(keys, key), key, "repeated")
+    sound = F.isnotnull(key) & F.expr("has_parent AND NOT too_long AND NOT repeated")
+    with scratch_folder(rows.sparkSession) as folder:
+        triaged = marked.select(*rows.columns, sound.alias("sound"))
+        stored = materialize(triaged, f"{folder}/rows", partition_by=["sound"])
+        doubtful = stored.where(~F.col("sound")).drop("sound")
+        classified = classify_rows(doubtful, key, contested_keys(doubtful, key))
+        judged, loadable = materialize(classified, f"{folder}/judged"), F.col("disposition") == LOAD
+        accepted = (part.select(rows.columns) for part in (stored.where("sound"), judged[loadable]))
+        yield DataFrame.union(*accepted), judged.where(~loadable)
 
 
 def mark_faults(

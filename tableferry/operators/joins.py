@@ -7,9 +7,11 @@ in these joins, so it must hold each key once.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_RANGE_BITS = 7
+
 
 def lookup(rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with few rows per key, such as an aggregate, splitting hot keys.
@@ -18,7 +20,7 @@ def lookup(rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: str = "inn
     it relies on its partitioning. A neighbouring aggregate on the same keys breaks either
     condition, so the partitioning is hidden on both ends, at the price of one more shuffle there.
     """
-    return _hide_partitioning(rows.join(_hide_partitioning(keyed, on), list(on), how), on)
+    return hide_partitioning(rows.join(hide_partitioning(keyed, on), list(on), how), on)
 
 
 def mark_matches(rows: DataFrame, keyed: DataFrame, on: str, flag: str) -> DataFrame:
@@ -27,6 +29,29 @@ def mark_matches(rows: DataFrame, keyed: DataFrame, on: str, flag: str) -> DataF
     return lookup(rows, keys, [on], "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def probe(stored: DataFrame, rows: DataFrame, on: str) -> DataFrame:
+    """The part of a large table that shares a key with some rows.
+
+    The large table is on the left, where it is scanned but not shuffled while the rows are few.
+    Joins with the result then cost in proportion to the rows.
+    """
+    return stored.join(rows.select(on).distinct(), on, "left_semi")
+
+
+def near_keys_of(rows: DataFrame, key: str) -> Column:
+    """A filter of at most 129 ranges that all integer keys of some rows pass.
+
+    Parquet checks it against each row group's minimum and maximum, so of a table that is sorted
+    by the key only the parts around these rows are read.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.shiftright(key, max((high - low).bit_length() - _RANGE_BITS, 0))
+    ranges = rows.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"(`{key}` >= {a} AND `{key}` <= {b})" for _, a, b in ranges))
+
+
 def new_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """The source rows whose key is not null and not in the target. Repeats stay."""
     return source.where(F.col(key).isNotNull()).join(target.select(key), key, "left_anti")
@@ -42,6 +67,6 @@ def rows_without_parent(children: DataFrame, parents: DataFrame, on: str) -> Dat
     return lookup(children, parents.select(on), [on], "left_anti").select(children.columns)
 
 
-def _hide_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hide_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Recompute the keys unchanged, so that Spark no longer knows how the rows are spread."""
     return rows.withColumns({key: F.greatest(key, key) for key in keys})

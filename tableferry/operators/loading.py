@@ -12,18 +12,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tableferry.operators.constraints import ConstraintError, enforce_constraints
-from tableferry.operators.disposition import (
-    LOAD,
-    classify_rows,
-    contested_keys,
-    mark_faults,
-    plan_load,
-)
-from tableferry.operators.joins import mark_matches
+from tableferry.operators.disposition import LOAD, mark_faults, plan_load, sorted_out
+from tableferry.operators.joins import lookup, mark_matches, probe
 from tableferry.session import run_together
+from tableferry.sources.catalog import CatalogDraft, CatalogTable
 from tableferry.sources.folders import unique_name
 from tableferry.sources.spec import Field, TableSpec
-from tableferry.sources.table import Table
+from tableferry.sources.table import Draft, Table
 from tableferry.sources.workspace import staged
 
 logger = logging.getLogger(__name__)
@@ -53,10 +48,10 @@ class Route:
     rows, raw and with their reason. ``parents`` is the table that the foreign key points to.
     """
 
-    target: Table
+    target: Table | CatalogTable
     mapping: Mapping[str, Column]
-    rejects: Table
-    parents: Table | None = None
+    rejects: Table | CatalogTable
+    parents: Table | CatalogTable | None = None
 
     def __post_init__(self) -> None:
         # Rows are matched before they are cleansed, so a rewritten key would be loaded twice.
@@ -110,56 +105,70 @@ def stamp_load_date(rows: DataFrame, at: datetime | None = None) -> DataFrame:
     return rows.withColumn("load_date", F.lit(at) if at else F.current_timestamp())
 
 
-def guarded_load(
-    rows: DataFrame, target: Table, batch: str, parents: DataFrame | None = None
+def draft_and_check(
+    rows: DataFrame, draft: Draft | CatalogDraft, batch: str, parents: DataFrame | None = None
 ) -> str | None:
-    """Add rows with new keys if they meet all constraints; otherwise add none and say why.
+    """Write rows with new keys to a draft, and say which constraints they break, if any.
 
-    The rows are computed once, into a draft, and checked there. So the target receives exactly
-    what was checked, even if the source changes meanwhile or tasks are run again.
+    The rows are computed once and checked where they lie. So the table receives exactly what was
+    checked, even if the source changes meanwhile or tasks are run again.
     """
-    with target.draft() as draft:
-        draft.write(rows, batch)
-        try:
-            enforce_constraints(draft.scan(), target.spec, parents)
-        except ConstraintError as error:
-            return str(error)
-        draft.publish(batch)
+    draft.write(rows, batch)
+    try:
+        enforce_constraints(draft.scan(), draft.table.spec, parents)
+    except ConstraintError as error:
+        return str(error)
     return None
 
 
+def record_once(
+    table: Table | CatalogTable, rows: DataFrame, job: str, dated: bool = False
+) -> None:
+    """Append the rows, with all their copies, that this kind of job has not recorded before.
+
+    Unless ``dated``, the ``load_date`` doesn't count in that, so a row keeps its first.
+    """
+    rows = table.spec.conform(rows)
+    if table.exists():
+        content = F.struct(*(rows if dated else rows.drop("load_date")).columns).alias("_content")
+        recorded = table.read_written_by(job).select(content).distinct()
+        rows = lookup(rows.select("*", content), recorded, ["_content"], "left_anti")
+    table.append(rows, f"{job}-{unique_name()}")
+
+
 def load_new_rows(source: DataFrame, route: Route, load_date: datetime | None = None) -> LoadResult:
     """Add the source rows that the target lacks. Loaded keys are never updated.
 
-    Null keys, orphans and all rows of a repeated key go to the rejects. Any other broken
-    constraint fails the load. Either way the outcome is appended to the load log.
+    Null keys, orphans and all rows of a repeated key go to the rejects, once however often they
+    are offered. Any other broken constraint fails the load. Either way the outcome is appended to
+    the load log.
 
-    Source and target meet in one join; all later steps work on the rows that it leaves.
+    The rejects are stored before the new rows: afterwards, an orphan that shares its key with one
+    of those would pass for loaded.
     """
-    spark, target, parents = source.sparkSession, route.target, route.parent_rows()
-    key, load, absent_counts = target.spec.key, _begin(route, load_date), Observation()
-    absent = source.join(target.read().select(key), key, "left_anti")
-    loadable = F.col("disposition") == LOAD
-    with (
-        staged(mark_faults(absent, target.spec, parents)) as rows,
-        staged(contested_keys(rows, key)) as contested,
-    ):
-        classified = stamp_load_date(classify_rows(rows, key, contested), load.load_date)
-        accepted = route.cleanse(classified.where(loadable))
-        counted = _counting(classified, absent_counts, loadable=loadable, landing="key_lands")
-        error, _, source_count = run_together(
-            spark,
-            lambda: guarded_load(accepted, target, load.batch_name, parents),
-            lambda: route.rejects.append(counted.where(~loadable), load.batch_name),
+    target, parents, load = route.target, route.parent_rows(), _begin(route, load_date)
+    key, stored, drafted = target.spec.key, target.read(), Observation()
+    absent = mark_faults(source.join(stored.select(key), key, "left_anti"), target.spec, parents)
+    with sorted_out(absent, key, source) as (accepted, skipped), target.draft() as draft:
+        rows = _counting(stamp_load_date(route.cleanse(accepted), load.load_date), drafted)
+        error, _, source_count, stored_count, (skipped_count, twin_count) = run_together(
+            source.sparkSession,
+            lambda: draft_and_check(rows, draft, load.batch_name, parents),
+            lambda: record_once(route.rejects, stamp_load_date(skipped, load.load_date), "load"),
             source.count,
+            stored.count,
+            skipped.agg(F.count("*"), F.count_if("key_lands")).first,
         )
-    counts = absent_counts.get
+        if not error:
+            draft.publish(load.batch_name)
+    accepted_count = drafted.get["rows"]
+    inserted = 0 if error else accepted_count
     result = replace(
         load,
         source_count=source_count,
-        target_count=target.read().count(),
-        inserted_count=0 if error else counts["loadable"],
-        migrated_count=source_count - counts["rows"] + (0 if error else counts["landing"]),
+        target_count=stored_count + inserted,
+        inserted_count=inserted,
+        migrated_count=source_count - skipped_count + (-accepted_count if error else twin_count),
         error_message=error,
     )
     _record(target, [result])
@@ -177,7 +186,8 @@ def load_in_installments(
     spec = route.target.spec
     key, cuts = F.col(spec.key), []
     if installments > 1:
-        plan = plan_load(source, route.target.read(), spec, route.parent_rows())
+        ids = source.select(*filter(None, (spec.key, spec.parent_key)))
+        plan = plan_load(ids, route.target.read(), spec, route.parent_rows())
         low, high = plan.where(F.col("disposition") == LOAD).agg(F.min(key), F.max(key)).first()
         if low != high:
             cuts = sorted({low + (high - low) * n // installments for n in range(1, installments)})
@@ -195,16 +205,22 @@ def load_strictly(
 ) -> LoadResult:
     """Add all new rows that have their parent, or none: here a repeated key fails the load too.
 
-    Meant for schedulers, it reports every failure through its return code instead of raising.
-    A caller that knows which source keys the target holds can pass them as ``loaded_keys``.
+    Meant for schedulers, it reports a failure through its return code instead of raising, and 1
+    always means that the target is unchanged. A caller that knows which source keys the target
+    holds can pass them as ``loaded_keys``.
     """
-    load = _begin(route, load_date)
+    result = load = _begin(route, load_date)
     try:
         loaded = route.target.read() if loaded_keys is None else loaded_keys
-        return _announce(_load_strictly(source, route, loaded, load))
+        with route.target.draft() as draft:
+            result = _draft_strictly(source, route, loaded, draft, load)
+            if not result.return_code:
+                draft.publish(load.batch_name)
     except (PySparkException, Py4JJavaError, OSError) as error:
         logger.exception("the load into %s broke down", route.target.path)
-        return replace(load, error_message=str(error))
+        if load.batch_name not in route.target.batches():
+            result = replace(load, error_message=str(error))
+    return _announce(result)
 
 
 def load_each_strictly(
@@ -216,8 +232,7 @@ def load_each_strictly(
     all their keys at once, and not once per load. The outcomes are appended to the load log.
     """
     key, results = route.target.spec.key, {}
-    delivered = source.select(key).distinct()
-    with staged(route.target.read().select(key).join(delivered, key, "left_semi")) as loaded:
+    with staged(probe(route.target.read().select(key), source, key)) as loaded:
         for (value,) in sorted(source.select(sequence).distinct().collect()):
             result = load_strictly(source.where(F.col(sequence) == value), route, load_date, loaded)
             if result.batch_name in route.target.batches():
@@ -227,24 +242,27 @@ def load_each_strictly(
     return results
 
 
-def _load_strictly(
-    source: DataFrame, route: Route, loaded: DataFrame, load: LoadResult
+def _draft_strictly(
+    source: DataFrame, route: Route, loaded: DataFrame, draft: Draft, load: LoadResult
 ) -> LoadResult:
+    """Draft and check the new rows, and work out every count before anything is published."""
     target, parents = route.target, route.parent_rows()
     key, source_counts = target.spec.key, Observation()
+    if parents is not None:
+        parents = probe(parents, source, target.spec.parent_key)
     marked = mark_matches(mark_faults(source, target.spec, parents), loaded, key, "loaded")
     new = F.expr(f"`{key}` IS NOT NULL AND has_parent AND NOT loaded")
     rows = route.cleanse(_counting(marked, source_counts, new=new, loaded="loaded").where(new))
-    error = guarded_load(stamp_load_date(rows, load.load_date), target, load.batch_name, parents)
+    error = draft_and_check(stamp_load_date(rows, load.load_date), draft, load.batch_name, parents)
     counts = source_counts.get
     inserted = landed = 0 if error else counts["new"]
     if inserted and parents is not None:
-        # An orphan may share its key with a row that was inserted.
-        landed = source.join(target.read(load.batch_name), key, "left_semi").count()
+        # An orphan may share its key with a row that is inserted.
+        landed = source.join(draft.scan(), key, "left_semi").count()
     return replace(
         load,
         source_count=counts["rows"],
-        target_count=target.read().count(),
+        target_count=target.read().count() + inserted,
         inserted_count=inserted,
         migrated_count=counts["loaded"] + landed,
         error_message=error,
@@ -267,7 +285,7 @@ def _counting(rows: DataFrame, counts: Observation, **conditions: Column | str)
 
 def _record(target: Table, results: Iterable[LoadResult]) -> None:
     entries = LOAD_LOG.frame(target.spark, [result.as_record() for result in results])
-    Table(target.spark, target.folder, LOAD_LOG).append(entries)
+    target.beside(LOAD_LOG).append(entries)
 
 
 def _announce(result: LoadResult) -> LoadResult:

@@ -1,20 +1,21 @@
 """Merges that bring a table up to the latest version of each delivered key."""
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.operators.constraints import enforce_constraints, exceeds_widths
 from tableferry.operators.disposition import LOAD, NULL_KEY, ORPHAN, TOO_LONG, mark_faults
-from tableferry.operators.loading import Route, stamp_load_date
+from tableferry.operators.joins import probe
+from tableferry.operators.loading import Route, record_once, stamp_load_date
 from tableferry.operators.ordering import look_back
 from tableferry.operators.reconciliation import list_differences
 from tableferry.session import run_together
-from tableferry.sources.spec import Field
-from tableferry.sources.workspace import staged
+from tableferry.sources.spec import Field, TableSpec
+from tableferry.sources.table import Table
+from tableferry.sources.workspace import materialize, staged
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -46,63 +47,65 @@ def changes_between_versions(
     return list_differences(successors, [key, version], pairs, ("old_value", "new_value"))
 
 
-def merge_rows(target: DataFrame, updates: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """Insert or replace one row per key; ``merge_action`` says which, or ``kept``.
+def changed_rows(target: DataFrame, updates: DataFrame, spec: TableSpec) -> DataFrame:
+    """The updates, one per key, that differ from the target, as ``inserted`` or ``updated``."""
+    values = F.struct(*spec.values)
+    old = probe(target, updates, spec.key).select(spec.key, values.alias("old"))
+    action = F.when(F.isnull("old"), "inserted").otherwise("updated")
+    changed = updates.join(old, spec.key, "left").where(~values.eqNullSafe(F.col("old")))
+    return changed.select(spec.key, *spec.values, action.alias("merge_action"))
 
-    A row counts as updated only if one of ``values`` differs. Otherwise the target's row stays
-    whole, its other columns included.
-    """
-    others = [name for name in target.columns if name != key]
-    old = target.select(key, F.struct(*others).alias("old"))
-    new = updates.select(key, F.struct(*others).alias("new"))
-    same = F.struct(*(f"old.{n}" for n in values)) == F.struct(*(f"new.{n}" for n in values))
-    action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull() | same, "kept")
-        .otherwise("updated")
-    )
-    chosen = F.when(F.col("merge_action") == "kept", F.col("old")).otherwise(F.col("new"))
-    return (
-        old.join(new, key, "full")
-        .withColumn("merge_action", action)
-        .withColumn("chosen", chosen)
-        .select(key, "chosen.*", "merge_action")
-    )
+
+def merged_versions(target: Table, version_type: str = "timestamp") -> Table:
+    """The versions that have won merges into a table, which later ones have to beat."""
+    version = Field("_version", version_type)
+    return target.beside(target.spec.extended(version, name=f"{target.spec.name}_versions"))
 
 
 def upsert(
     source: DataFrame, route: Route, version: str, load_date: datetime | None = None
 ) -> DataFrame:
-    """Merge the latest ``version`` of each key into the target and return it with its actions.
+    """Merge the latest ``version`` of each key into the target; return it with ``merge_action``.
 
     Null keys, orphans and rows that don't fit go to the rejects first, so an older sound version
-    can still win. Ties go to the greatest cleansed values, which makes the outcome repeatable.
-    The merged table replaces the old one in a single step.
+    can still win. Ties go to the greatest cleansed values. Earlier winners compete too, so the
+    outcome is the same however the deliveries are split between merges.
+
+    The merged table replaces the old one in a single step. Its untouched rows are copied, but not
+    shuffled while the changes are few.
     """
-    spec = route.target.spec
-    values = [name for name in spec.columns if name not in (spec.key, "load_date")]
-    merged = replace(route.target, spec=spec.extended(Field("merge_action")))
-    screened = stamp_load_date(_screen(source, route), load_date)
+    target, spec = route.target, route.target.spec
+    ranked, history = ["_version", *spec.values], merged_versions(target, dict(source.dtypes)[version])
+    screened = screen_versions(source, spec, route.mapping, route.parent_rows())
     sound = F.col("disposition") == LOAD
-    winners = latest_versions(route.cleanse(screened.where(sound)), [spec.key], [version, *values])
-    with staged(stamp_load_date(winners, load_date)) as updates:
-        run_together(
+    delivered = route.cleanse(screened.where(sound)).select(spec.key, version, *spec.values)
+    earlier = probe(history.read(), source, spec.key).select(spec.key, *ranked)
+    rivals = earlier.withColumn("_known", F.lit(True)).union(delivered.select("*", F.lit(False)))
+    with staged(latest_versions(rivals, [spec.key], [*ranked, "_known"])) as winners:
+        changes, *_ = run_together(
             source.sparkSession,
-            lambda: enforce_constraints(updates, spec),
-            lambda: route.rejects.append(screened.where(~sound)),
+            lambda: materialize(changed_rows(target.read(), winners, spec)),
+            lambda: enforce_constraints(stamp_load_date(winners, load_date), spec),
+            lambda: record_once(route.rejects, stamp_load_date(screened[~sound], load_date), "merge"),
         )
-        merged.replace(merge_rows(route.target.read(), updates, spec.key, values))
-    return merged.read()
+        history.append(winners.where(~F.col("_known")))
+    untouched = target.read().join(changes, spec.key, "left_anti")
+    target.replace(untouched.unionByName(spec.conform(stamp_load_date(changes, load_date))))
+    actions = changes.select(spec.key, "merge_action")
+    return target.read().join(actions, spec.key, "left").fillna("kept", "merge_action")
 
 
-def _screen(source: DataFrame, route: Route) -> DataFrame:
-    spec = route.target.spec
-    too_long = exceeds_widths(route.mapping, spec.widths)
+def screen_versions(
+    source: DataFrame, spec: TableSpec, mapping: Mapping[str, Column], parents: DataFrame | None
+) -> DataFrame:
+    """Give raw versions a ``disposition``: why a merge sets them aside, or else ``load``."""
+    if parents is not None:
+        parents = probe(parents, source, spec.parent_key)
     disposition = (
         F.when(F.isnull(spec.key), NULL_KEY)
         .when(~F.col("has_parent"), ORPHAN)
         .when(F.col("too_long"), TOO_LONG)
         .otherwise(LOAD)
     )
-    marked = mark_faults(source, spec, route.parent_rows(), too_long)
+    marked = mark_faults(source, spec, parents, exceeds_widths(mapping, spec.widths))
     return marked.withColumn("disposition", disposition)

@@ -18,6 +18,7 @@ from tableferry.operators.disposition import (
     contested_keys,
     mark_faults,
 )
+from tableferry.operators.joins import probe
 from tableferry.operators.loading import Route, stamp_load_date
 from tableferry.session import run_together
 from tableferry.sources.spec import Field, TableSpec
@@ -50,7 +51,7 @@ def refreshed_rows(target: Table) -> DataFrame:
 
 def refresh_log(target: Table) -> Table:
     """A table's audit log: per refresh, the rows in each class and the table's size afterwards."""
-    return Table(target.spark, target.folder, TableSpec(f"{target.spec.name}_log", _LOG_FIELDS))
+    return target.beside(TableSpec(f"{target.spec.name}_log", _LOG_FIELDS))
 
 
 def load_refreshes(
@@ -58,9 +59,10 @@ def load_refreshes(
 ) -> None:
     """Load rows refresh by refresh, earliest ``refresh_date`` first. List parents before children.
 
-    The whole backlog is classified, written and checked with one pass over each target. It is
-    then published one load at a time, the log entry last. A restart skips the logged loads and
-    repeats the others against the table as it was before them, so no count comes out different.
+    The whole backlog is classified, written and checked with one pass over each target's keys,
+    of which only the delivered ones are shuffled. It is then published one load at a time, the
+    log entry last. A restart skips the logged loads and repeats the others against the table as
+    it was before them, so no count comes out different.
     """
     with ExitStack() as stack:
         backlogs: dict[Table, _Backlog] = {}
@@ -97,8 +99,11 @@ def _prepare(
     logged = log.batches()
     settled = target.scan().where(~F.col(BATCH).startswith(_PREFIX) | F.col(BATCH).isin(logged))
     pending = rows.where(~refresh_batch().isin(logged))
+    known = probe(settled, pending, target.spec.key)
+    if parents is not None:
+        parents = probe(parents, pending, target.spec.parent_key)
     with (
-        staged(_classify(pending, route, settled, parents)) as classified,
+        staged(_classify(pending, route, known, parents)) as classified,
         target.draft() as inserted,
         route.rejects.draft() as skipped,
         log.draft() as entries,

@@ -10,7 +10,7 @@ from tableferry.plans.assessment import assess_legacy_data
 from tableferry.plans.loading.loads import load_entity
 from tableferry.plans.reporting.summaries import create_views, drop_views, view_name
 from tableferry.plans.retail import ENTITIES, ORDERS
-from tableferry.plans.validation.verdicts import PASS, explain_rows, write_validation_reports
+from tableferry.plans.validation.verdicts import PASS, write_validation_reports, write_verdict
 from tableferry.plans.warehouse import Warehouse
 from tableferry.sources.workspace import materialize, new_folder
 
@@ -26,26 +26,27 @@ def run_migration(
 
     Everything it writes goes below ``target_dir``. Views of an earlier run are withdrawn first,
     so that nobody reports from unvalidated rows. On FAIL they stay withdrawn, and the rows behind
-    the verdict are written out. Returns one row of counts, the verdict and the published revenue.
+    the verdict are written out. If the customers fail to load, the orders are not tried. Returns
+    one row of counts, the verdict and the published revenue.
     """
     target_dir = target_dir or new_folder(spark, "warehouse")
-    assess_legacy_data(spark, data_dir, output_dir=target_dir)
+    reports_dir = Warehouse(spark, target_dir).reports_dir
+    assess_legacy_data(spark, data_dir, reports_dir)
 
     drop_views(spark, namespace)
     warehouse = Warehouse.create_empty(spark, target_dir)
     for entity in ENTITIES:
-        load_entity(warehouse, data_dir, entity, load_date)
+        if load_entity(warehouse, data_dir, entity, load_date).return_code:
+            break
 
-    verdict = materialize(
-        explain_rows(spark, data_dir, target_dir), new_folder(spark, "verdict", target_dir)
-    )
+    verdict = write_verdict(spark, data_dir, target_dir, reports_dir)
     if verdict.first().validation_status == PASS:
         create_views(spark, target_dir, namespace)
         published = spark.table(view_name("order_summary", namespace))
         revenue = published.agg(money_total("order_amount").alias("published_amount"))
         outcome = side_by_side(verdict, revenue)
     else:
-        write_validation_reports(spark, data_dir, target_dir, output_dir=target_dir)
+        write_validation_reports(spark, data_dir, target_dir, reports_dir)
         outcome = verdict.withColumn("published_amount", F.lit(None).cast("decimal(38,2)"))
     return outcome.select(
         "source_customers",

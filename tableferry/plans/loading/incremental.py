@@ -97,16 +97,16 @@ def upsert_orders(
 
 
 def release_orphan_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Retry the orders rejected as orphans, now that refreshes have delivered more customers.
 
     Writes ``released``, which is cleansed, ready to load and returned, and ``held``, whose rows
     are still an ``orphan`` or a ``duplicate_key``, below ``<output_dir>/orphan_release``.
     """
-    orders = scan_table(spark, data_dir, ORDERS.source)
-    orphans = dangling_rows(orders, scan_table(spark, data_dir, CUSTOMERS.target), "customer_id")
-    waiting = new_rows(orphans, scan_table(spark, data_dir, ORDERS.target), "order_id")
+    orders, target_dir = scan_table(spark, data_dir, ORDERS.source), target_dir or data_dir
+    orphans = dangling_rows(orders, scan_table(spark, target_dir, CUSTOMERS.target), "customer_id")
+    waiting = new_rows(orphans, scan_table(spark, target_dir, ORDERS.target), "order_id")
     arrivals = (
         scan_table(spark, data_dir, CUSTOMERS.refresh)
         .groupBy("customer_id")

@@ -28,9 +28,8 @@ def migrate_customers(
     All rows of a repeated id go to ``rejected_customers``, since no rule says which is right. One
     value too long for its column fails the load. Counts or the failure go to ``load_log``.
     """
-    warehouse = Warehouse.open(spark, data_dir, target_dir, [CUSTOMERS])
-    result = load_entity(warehouse, data_dir, CUSTOMERS, load_date)
-    return warehouse.table(CUSTOMERS.target).read(result.batch_name)
+    warehouse = Warehouse.open(spark, data_dir, target_dir, [CUSTOMERS], allow_catalog=True)
+    return _added_rows(warehouse, CUSTOMERS, load_entity(warehouse, data_dir, CUSTOMERS, load_date))
 
 
 def migrate_orders(
@@ -44,9 +43,8 @@ def migrate_orders(
     A bad date, amount or status becomes null and never stops its row. Orphans and repeated ids go
     to ``rejected_orders``, counts to ``load_log``.
     """
-    warehouse = Warehouse.open(spark, data_dir, target_dir)
-    result = load_entity(warehouse, data_dir, ORDERS, load_date)
-    return warehouse.table(ORDERS.target).read(result.batch_name)
+    warehouse = Warehouse.open(spark, data_dir, target_dir, allow_catalog=True)
+    return _added_rows(warehouse, ORDERS, load_entity(warehouse, data_dir, ORDERS, load_date))
 
 
 def rerun_migration(
@@ -108,3 +106,11 @@ def load_entity(
     """Load one entity's legacy table into the warehouse."""
     source = scan_table(warehouse.spark, data_dir, entity.source)
     return load_new_rows(source, warehouse.route(entity), load_date)
+
+
+def _added_rows(warehouse: Warehouse, entity: Entity, load: LoadResult) -> DataFrame:
+    """What a load added, read back. In a catalog table, that is known only by its load date."""
+    target = warehouse.table(entity.target)
+    if isinstance(target, Table):
+        return target.read(load.batch_name)
+    return target.read().where((F.col("load_date") == load.load_date) & (load.inserted_count > 0))

@@ -1,41 +1,65 @@
-"""What a load would do, without writing anything."""
+"""What a load would do, without changing any table."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions import full_name, register_sql_functions
 from tableferry.operators.constraints import sole_rows
-from tableferry.operators.disposition import plan_load
+from tableferry.operators.disposition import ALREADY_LOADED, DUPLICATE_KEY, LOAD, ORPHAN, plan_load
 from tableferry.operators.joins import new_rows, rows_with_parent
+from tableferry.operators.profiling import row_count
 from tableferry.plans.mapping import cleanse
 from tableferry.plans.reporting.summaries import summarize_customers
-from tableferry.plans.retail import CUSTOMERS, ORDERS, Entity, per_entity
+from tableferry.plans.retail import CUSTOMERS, ENTITIES, ORDERS, Entity, per_entity
+from tableferry.plans.validation.sides import loaded_parents, source_and_target
+from tableferry.session import run_together
 from tableferry.sources.table import scan_table
 
 
-def clean_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_new_customers(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Preview how the source customers that are not loaded yet look after cleansing."""
     name = full_name(F.col("first_name"), F.col("last_name"))
-    return _clean_new_rows(spark, data_dir, CUSTOMERS).withColumn("customer_name", name)
+    return _clean_new_rows(spark, data_dir, target_dir, CUSTOMERS).withColumn("customer_name", name)
 
 
-def clean_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_new_orders(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Preview the typed date, amount and status of the source orders that are not loaded yet."""
-    return _clean_new_rows(spark, data_dir, ORDERS)
+    return _clean_new_rows(spark, data_dir, target_dir, ORDERS)
 
 
-def row_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_disposition(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Account for every source row before a load: will it load, and if not, why not."""
 
     def dispositions(entity: Entity) -> DataFrame:
-        source = scan_table(spark, data_dir, entity.source)
-        target = scan_table(spark, data_dir, entity.target)
-        parents = scan_table(spark, data_dir, CUSTOMERS.target) if entity is ORDERS else None
-        return plan_load(source, target, entity.target, parents).select(
+        source, target = source_and_target(spark, data_dir, target_dir, entity)
+        ids = source.select(*dict.fromkeys([entity.key, "customer_id"]))
+        parents = loaded_parents(spark, target_dir or data_dir, entity)
+        return plan_load(ids, target, entity.target, parents).select(
             F.col(entity.key).alias("row_key"), "customer_id", "disposition"
         )
 
-    return per_entity(dispositions)
+    plans = run_together(spark, *(partial(dispositions, entity) for entity in ENTITIES))
+    return per_entity(dict(zip(ENTITIES, plans)).get)
+
+
+def pending_rows(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Count each entity's source rows that are loaded, that cannot load, and that still wait."""
+    classes = {name: name for name in (ALREADY_LOADED, ORPHAN, DUPLICATE_KEY)} | {"pending": LOAD}
+    stored = per_entity(
+        lambda entity: row_count(scan_table(spark, target_dir or data_dir, entity.target))
+    )
+    rows = row_disposition(spark, data_dir, target_dir).unionByName(stored, allowMissingColumns=True)
+    return rows.groupBy("entity").agg(
+        F.count("disposition").alias("source_count"),
+        F.max("row_count").alias("target_count"),
+        *(F.count_if(F.col("disposition") == kind).alias(name) for name, kind in classes.items()),
+    )
 
 
 def legacy_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +94,8 @@ def sql_format_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(query, customers=scan_table(spark, data_dir, CUSTOMERS.refresh))
 
 
-def _clean_new_rows(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    source = scan_table(spark, data_dir, entity.source)
-    return cleanse(new_rows(source, scan_table(spark, data_dir, entity.target), entity.key), entity)
+def _clean_new_rows(
+    spark: SparkSession, data_dir: str, target_dir: str | None, entity: Entity
+) -> DataFrame:
+    source, target = source_and_target(spark, data_dir, target_dir, entity)
+    return cleanse(new_rows(source, target, entity.key), entity)

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.plans.retail import Entity
+from tableferry.operators.constraints import sole_rows
+from tableferry.operators.joins import rows_with_parent
+from tableferry.plans.retail import CUSTOMERS, Entity
 from tableferry.sources.table import scan_table
 
 
@@ -12,3 +14,15 @@ def source_and_target(
     """An entity's legacy rows, and its loaded rows from ``target_dir`` or else ``data_dir``."""
     source = scan_table(spark, data_dir, entity.source)
     return source, scan_table(spark, target_dir or data_dir, entity.target)
+
+
+def loaded_parents(spark: SparkSession, target_dir: str, entity: Entity) -> DataFrame | None:
+    """The loaded rows that an entity's rows must refer to, if they refer to any."""
+    return scan_table(spark, target_dir, CUSTOMERS.target) if entity.target.parent_key else None
+
+
+def rows_that_should_load(source: DataFrame, parents: DataFrame | None, entity: Entity) -> DataFrame:
+    """The source rows without an expected reason to be rejected: no orphans, no repeated ids."""
+    if parents is not None:
+        source = rows_with_parent(source, parents, entity.target.parent_key)
+    return sole_rows(source.dropna(subset=entity.key), entity.key)

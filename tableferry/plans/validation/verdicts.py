@@ -10,7 +10,7 @@ from tableferry.operators.reconciliation import account_for_rows, is_lost, trace
 from tableferry.plans.retail import CUSTOMERS, ORDERS, Entity, per_entity
 from tableferry.plans.validation.sides import source_and_target
 from tableferry.sources.table import scan_table
-from tableferry.sources.workspace import new_folder, write_reports
+from tableferry.sources.workspace import materialize, new_folder, write_reports
 
 # The rejections that were agreed for the cut-over: no customer, and one known orphan order.
 EXPECTED_CUSTOMER_REJECTS = 0
@@ -67,6 +67,14 @@ def explain_rows(spark: SparkSession, data_dir: str, target_dir: str | None = No
     return accounts.withColumn("validation_status", _verdict(complete))
 
 
+def write_verdict(
+    spark: SparkSession, data_dir: str, target_dir: str, output_dir: str | None
+) -> DataFrame:
+    """Write ``explain_rows`` to a new folder below ``<output_dir>/verdict``, and read it back."""
+    path = new_folder(spark, "verdict", output_dir)
+    return materialize(explain_rows(spark, data_dir, target_dir), path)
+
+
 def validation_summary(
     counts: DataFrame, expected_customer_rejects: int, expected_order_rejects: int
 ) -> DataFrame:

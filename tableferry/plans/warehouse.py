@@ -1,4 +1,4 @@
-"""The folder of reporting tables that loads and merges write to."""
+"""The place of the reporting tables that loads and merges write to."""
 
 from __future__ import annotations
 
@@ -6,21 +6,27 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators.loading import Route
+from tableferry.operators.merging import merged_versions
 from tableferry.operators.refreshes import refresh_log
 from tableferry.plans.mapping import Rule, column_mapping
 from tableferry.plans.retail import CUSTOMERS, ENTITIES, Entity
 from tableferry.session import run_together
+from tableferry.sources.catalog import CatalogTable, namespace_of
 from tableferry.sources.spec import TableSpec
-from tableferry.sources.table import Table, create_table, scan_table
+from tableferry.sources.table import Table, create_table, open_table, scan_table, table_exists
 from tableferry.sources.workspace import new_folder
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The reporting tables below ``folder``, with their rejects and logs beside them."""
+    """The reporting tables, with their rejects and logs beside them.
+
+    ``folder`` may be ``catalog:<namespace>`` for whole loads. Jobs that must publish several
+    tables in a safe order, such as refreshes, merges and streams, need a real folder.
+    """
 
     spark: SparkSession
     folder: str
@@ -32,13 +38,20 @@ class Warehouse:
         data_dir: str,
         target_dir: str | None = None,
         entities: Sequence[Entity] = ENTITIES,
+        allow_catalog: bool = False,
     ) -> Warehouse:
-        """Open ``target_dir``, first copying from ``data_dir`` the targets that it lacks."""
+        """Open ``target_dir``. A target that it lacks is copied from ``data_dir``, or made empty."""
+        if namespace_of(target_dir) and not allow_catalog:
+            raise ValueError(f"this job needs its targets in a folder, not in {target_dir}")
         warehouse = cls(spark, target_dir or new_folder(spark, "warehouse"))
+
+        def first_rows(spec: TableSpec) -> DataFrame:
+            given = table_exists(spark, data_dir, spec)
+            return scan_table(spark, data_dir, spec) if given else spec.frame(spark)
+
         tables = (warehouse.table(entity.target) for entity in entities)
         absent = [table for table in tables if not table.exists()]
-        copies = (partial(t.replace, scan_table(spark, data_dir, t.spec)) for t in absent)
-        run_together(spark, *copies)
+        run_together(spark, *(partial(table.replace, first_rows(table.spec)) for table in absent))
         return warehouse
 
     @classmethod
@@ -47,15 +60,21 @@ class Warehouse:
         warehouse = cls(spark, target_dir or new_folder(spark, "warehouse"))
         specs = [entity.target for entity in ENTITIES]
         for entity in ENTITIES:
-            notes = (warehouse.table(entity.rejects), refresh_log(warehouse.table(entity.target)))
+            target = warehouse.table(entity.target)
+            notes = (warehouse.table(entity.rejects), refresh_log(target), merged_versions(target))
             specs += [table.spec for table in notes if table.exists()]
         create = partial(create_table, spark, warehouse.folder, replace=True)
         run_together(spark, *(partial(create, spec) for spec in specs))
         return warehouse
 
-    def table(self, spec: TableSpec) -> Table:
+    @property
+    def reports_dir(self) -> str | None:
+        """Where reports go: beside the tables, or for a catalog None, the shared folder."""
+        return None if namespace_of(self.folder) else self.folder
+
+    def table(self, spec: TableSpec) -> Table | CatalogTable:
         """One of the warehouse's tables."""
-        return Table(self.spark, self.folder, spec)
+        return open_table(self.spark, self.folder, spec)
 
     def route(self, entity: Entity, **overrides: Rule) -> Route:
         """How an entity's raw rows reach its target, with any cleansing rules overridden."""
