@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tableferry.operators.joins import lookup, rows_with_parent, rows_without_parent
+from tableferry.operators.joins import (
+    lookup,
+    near_keys_of,
+    probe,
+    rows_with_parent,
+    rows_without_parent,
+)
 from tableferry.plans.retail import CUSTOMER_REFRESH, ORDER_REFRESH, REPORTING_CUSTOMERS
 from tableferry.sources.spec import Field, TableSpec
 from tableferry.sources.table import Table, scan_table
@@ -37,10 +43,11 @@ def await_customers(
     """Keep an outcome for each arriving order whose customer is not in the target.
 
     It is ``ready`` if the customer was extracted first, ``waited`` if within ``patience`` after
-    the order, and otherwise ``orphan``. A late row on either side revises it.
+    the order, and otherwise ``orphan``. A late row on either side revises it. Sightings are
+    stored by customer, and a trigger reads only those around its own customers.
     """
     spark = orders.spark
-    sightings = Changelog(spark, folder, _SIGHTINGS, _PAIR, rank="-unix_micros(seen_at)")
+    sightings = Changelog(spark, folder, _SIGHTINGS, _PAIR[::-1], rank="-unix_micros(seen_at)")
     both = (
         feed.read_stream(orders)
         .where(F.isnotnull("order_id"))
@@ -50,7 +57,7 @@ def await_customers(
     )
 
     def apply(rows: DataFrame, epoch: int) -> None:
-        loaded = scan_table(spark, target_dir, REPORTING_CUSTOMERS)
+        loaded = probe(scan_table(spark, target_dir, REPORTING_CUSTOMERS), rows, "customer_id")
         strangers = rows_without_parent(rows, loaded, "customer_id")
         earliest = strangers.groupBy(*_PAIR).agg(F.min("extracted_at").alias("seen_at"))
         sightings.append(earliest, epoch)
@@ -64,12 +71,13 @@ def stream_orders_await_customer(
     data_dir: str,
     output_dir: str | None = None,
     refreshes_per_trigger: int = feed.REFRESHES_PER_TRIGGER,
+    target_dir: str | None = None,
 ) -> DataFrame:
     """Stream both refreshes and tell how each order of a not yet loaded customer has fared."""
     folder = output_dir or new_folder(spark, "order_outcomes")
     orders = feed.landing_table(spark, folder, ORDER_REFRESH)
     customers = feed.landing_table(spark, folder, CUSTOMER_REFRESH)
-    job = await_customers(orders, customers, data_dir, folder)
+    job = await_customers(orders, customers, target_dir or data_dir, folder)
     feed.replay(data_dir, [orders, customers], job, refreshes_per_trigger)
     return order_outcomes(spark, folder).current()
 
@@ -77,9 +85,10 @@ def stream_orders_await_customer(
 def _revised(sightings: DataFrame, epoch: int, patience: timedelta) -> DataFrame:
     """The outcomes of the orders whose own or whose customer's first sighting is from ``epoch``."""
     touched = sightings.where(F.col(EPOCH) == epoch).select("customer_id").distinct()
+    nearby = sightings.where(near_keys_of(touched, "customer_id"))
     before = F.min(F.when(F.col(EPOCH) < epoch, F.col("seen_at")))
     first = (
-        rows_with_parent(sightings, touched, "customer_id")
+        rows_with_parent(nearby, touched, "customer_id")
         .groupBy(*_PAIR)
         .agg(F.min("seen_at").alias("seen_at"), F.min("seen_at").eqNullSafe(before).alias("known"))
     )

@@ -23,7 +23,7 @@ class Changelog:
     """Rows tagged with the trigger that wrote them.
 
     Per key, the row with the greatest ``rank``, an SQL expression, is current: by default the
-    latest.
+    latest. Files are sorted by the keys, so a filter on the first skips most of them.
     """
 
     spark: SparkSession
@@ -42,9 +42,10 @@ class Changelog:
         table, batch = self.table, f"{EPOCH}_{epoch}"
         entries, batches = changes.withColumn(EPOCH, F.lit(epoch)), table.batches()
         if batch in batches or len(batches) < COMPACT_AFTER:
-            table.append(entries, batch)
+            table.append(entries.sortWithinPartitions(*self.keys), batch)
         else:
-            table.replace(self._fold(table.read()).unionByName(table.spec.conform(entries)), batch)
+            folded = self._fold(table.read()).unionByName(table.spec.conform(entries))
+            table.replace(folded.orderBy(*self.keys), batch)
 
     def entries(self) -> DataFrame:
         """The last trigger's rows and those before it that may be current, with their ``epoch``."""

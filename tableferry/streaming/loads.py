@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tableferry.operators.refreshes import load_refreshes, refreshed_rows
+from tableferry.operators.refreshes import load_refreshes, refresh_log, refreshed_rows
 from tableferry.plans.retail import CUSTOMERS, ENTITIES, ORDERS, Entity
 from tableferry.plans.warehouse import Warehouse
 from tableferry.sources.table import Table
@@ -15,12 +15,13 @@ def load_continuously(landing: Table, warehouse: Warehouse, entity: Entity) -> D
 
     Refreshes that land together are still judged one after the other, so the outcome doesn't
     depend on the triggers. Orders are checked against the customers as they are at that moment.
+    The checkpoint belongs to the log: once the targets are created anew, all refreshes apply again.
     """
     route = warehouse.route(entity)
     return feed.for_each_trigger(
         feed.read_stream(landing),
         warehouse.folder,
-        f"load_{entity.name}",
+        f"load_{entity.name}_{refresh_log(route.target).generation}",
         lambda rows, _: load_refreshes([(rows, route)]),
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tableferry.operators.joins import mark_matches
+from tableferry.operators.joins import mark_matches, probe
 from tableferry.operators.profiling import is_unconvertible
 from tableferry.plans.mapping import RULES
 from tableferry.plans.retail import ORDER_REFRESH, ORDERS, REPORTING_CUSTOMERS
@@ -51,8 +51,8 @@ def monitor_quality(landing: Table, target_dir: str, folder: str) -> DataStreamW
     spark = landing.spark
 
     def apply(rows: DataFrame, epoch: int) -> None:
-        defects = count_defects(rows, scan_table(spark, target_dir, REPORTING_CUSTOMERS))
-        hourly_quality(spark, folder).add(defects, epoch)
+        customers = probe(scan_table(spark, target_dir, REPORTING_CUSTOMERS), rows, "customer_id")
+        hourly_quality(spark, folder).add(count_defects(rows, customers), epoch)
 
     return feed.for_each_trigger(feed.read_stream(landing), folder, "monitor_quality", apply)
 
@@ -62,10 +62,11 @@ def stream_quality_monitor(
     data_dir: str,
     output_dir: str | None = None,
     refreshes_per_trigger: int = feed.REFRESHES_PER_TRIGGER,
+    target_dir: str | None = None,
 ) -> DataFrame:
     """Stream the order refreshes and return their null ids, orphans and lost values per hour."""
     folder = output_dir or new_folder(spark, "quality_monitor")
     landing = feed.landing_table(spark, folder, ORDER_REFRESH)
-    job = monitor_quality(landing, data_dir, folder)
+    job = monitor_quality(landing, target_dir or data_dir, folder)
     feed.replay(data_dir, [landing], job, refreshes_per_trigger)
     return hourly_quality(spark, folder).current()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tableferry.functions import parse_amount
-from tableferry.operators.joins import rows_with_parent
+from tableferry.operators.joins import near_keys_of, probe, rows_with_parent
 from tableferry.operators.merging import latest_versions
 from tableferry.operators.metrics import money_total
 from tableferry.plans.reporting.summaries import customer_summary
@@ -43,15 +43,19 @@ def maintain_totals(landing: Table, snapshot_dir: str, folder: str) -> DataStrea
     """Start from the reporting tables in ``snapshot_dir`` and apply arriving orders to the totals.
 
     A trigger takes each replaced version off its customer and puts the new one on, and writes only
-    the customers that this changes. The snapshot must stay as it is while the job lives.
+    the customers that this changes. The stored orders are copied once, sorted by id, and a trigger
+    reads only the parts around its own ids. The snapshot must stay as it is while the job lives.
     """
     spark = landing.spark
     versions = Changelog(spark, folder, _VERSIONS, ("order_id",), f"({', '.join(_VERSION)})")
     totals = customer_totals(spark, folder)
+    customers = scan_table(spark, snapshot_dir, REPORTING_CUSTOMERS)
+    originals = Table(spark, folder, _VERSIONS.extended(name="original_orders"))
     if not totals.table.exists():
+        # The order of a deleted customer is in no total, so there is nothing to take it from.
+        stored = scan_table(spark, snapshot_dir, REPORTING_ORDERS)
+        originals.replace(rows_with_parent(stored, customers, "customer_id").orderBy("order_id"))
         totals.append(customer_summary(spark, snapshot_dir), INITIAL_EPOCH)
-    customers = scan_table(spark, snapshot_dir, REPORTING_CUSTOMERS)
-    stored = scan_table(spark, snapshot_dir, REPORTING_ORDERS)
     orders = (
         feed.read_stream(landing)
         .where(F.isnotnull("order_id"))
@@ -60,11 +64,9 @@ def maintain_totals(landing: Table, snapshot_dir: str, folder: str) -> DataStrea
     )
 
     def apply(rows: DataFrame, epoch: int) -> None:
-        accepted = rows_with_parent(rows, customers, "customer_id")
+        accepted = rows_with_parent(rows, probe(customers, rows, "customer_id"), "customer_id")
         versions.append(latest_versions(accepted, ["order_id"], _VERSION), epoch)
-        # A replaced version may belong to a deleted customer, who has no total to take it from.
-        adjustments = _adjustments(stored, versions.entries(), epoch)
-        totals.add(adjustments.join(customers, "customer_id", "left_semi"), epoch)
+        totals.add(_adjustments(originals.read(), versions.entries(), epoch), epoch)
 
     return feed.for_each_trigger(orders, folder, "maintain_totals", apply)
 
@@ -74,6 +76,7 @@ def stream_customer_totals(
     data_dir: str,
     output_dir: str | None = None,
     refreshes_per_trigger: int = 1,
+    target_dir: str | None = None,
 ) -> DataFrame:
     """Stream the order refreshes and return each loaded customer's order count and spend.
 
@@ -81,7 +84,7 @@ def stream_customer_totals(
     """
     folder = output_dir or new_folder(spark, "customer_totals")
     landing = feed.landing_table(spark, folder, ORDER_REFRESH)
-    job = maintain_totals(landing, data_dir, folder)
+    job = maintain_totals(landing, target_dir or data_dir, folder)
     feed.replay(data_dir, [landing], job, refreshes_per_trigger)
     return customer_totals(spark, folder).current()
 
@@ -90,10 +93,11 @@ def _adjustments(stored: DataFrame, versions: DataFrame, epoch: int) -> DataFram
     """Per customer, the change in orders and spend that the versions from ``epoch`` bring."""
     touched = versions.where(F.col(EPOCH) == epoch).select("order_id")
     # A stored order has no extraction time, so any streamed version outranks it.
-    originals = _VERSIONS.conform(stored).withColumn(EPOCH, F.lit(INITIAL_EPOCH))
+    originals = stored.withColumn(EPOCH, F.lit(INITIAL_EPOCH))
     version = F.struct(*_VERSION)
     replaced = (
         versions.unionByName(originals)
+        .where(near_keys_of(touched, "order_id"))
         .join(touched, "order_id", "left_semi")
         .groupBy("order_id")
         .agg(F.max(version).alias("new"), F.max(F.when(F.col(EPOCH) < epoch, version)).alias("old"))
