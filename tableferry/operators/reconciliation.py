@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.joins import lookup
+from tableferry.operators.joins import hide_partitioning
 from tableferry.operators.metrics import total
 
 
@@ -47,7 +47,7 @@ def trace_rows(source: DataFrame, target: DataFrame, key: str, columns: Sequence
     """Add to each source row ``loaded`` (true or null) and a ``target_<name>`` for each column."""
     stored = (F.col(name).alias(f"target_{name}") for name in columns)
     counterparts = target.select(key, F.lit(True).alias("loaded"), *stored)
-    return lookup(source, counterparts, [key], "left")
+    return source.join(counterparts, key, "left")
 
 
 def is_lost(column: str) -> Column:
@@ -73,7 +73,7 @@ def differing_values(
     expected: DataFrame, target: DataFrame, key: str, columns: Sequence[str]
 ) -> DataFrame:
     """One row per shared key and column whose values differ, both as text. Null equals null."""
-    paired = trace_rows(expected, target, key, columns).where("loaded")
+    paired = hide_partitioning(trace_rows(expected, target, key, columns).where("loaded"), [key])
     values = {name: (F.col(name), F.col(f"target_{name}")) for name in columns}
     return list_differences(paired, [key], values, ("expected_value", "target_value"))
 
@@ -109,26 +109,27 @@ def checksum(columns: Sequence[str]) -> Column:
     return F.coalesce(F.sum(F.xxhash64(*parts).cast("decimal(38,0)")), F.lit(0))
 
 
-def compare_blocks(source: DataFrame, target: DataFrame, key: str, block_bits: int) -> DataFrame:
-    """Compare two tables of one schema in blocks of ``2 ** block_bits`` consecutive integer keys.
+def block_checksums(rows: DataFrame, key: str, block_bits: int) -> DataFrame:
+    """The ``row_count`` and ``checksum`` of each block of ``2 ** block_bits`` consecutive keys.
 
-    Per block: its ``block_start``, both row counts, and an ``outcome`` of ``equal``,
-    ``different``, ``source_only`` or ``target_only``. Tables that are stored in key order shrink
-    to one row per block before anything is shuffled.
+    A table that is stored in key order shrinks to a row per block before anything is shuffled.
     """
     start = F.shiftleft(F.shiftright(key, block_bits), block_bits).alias("block_start")
+    return rows.groupBy(start).agg(
+        F.count("*").alias("row_count"), checksum(rows.columns).alias("checksum")
+    )
 
-    def blocks(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy(start).agg(
-            F.count("*").alias(f"{side}_count"), checksum(source.columns).alias(f"{side}_checksum")
-        )
 
+def compare_blocks(source_blocks: DataFrame, target_blocks: DataFrame) -> DataFrame:
+    """Per block, both counts and ``equal``, ``different``, ``source_only`` or ``target_only``."""
+    source = source_blocks.toDF("block_start", "source_count", "source_checksum")
+    target = target_blocks.toDF("block_start", "target_count", "target_checksum")
     outcome = (
         F.when(F.isnull("target_count"), "source_only")
         .when(F.isnull("source_count"), "target_only")
         .when(F.col("source_checksum") == F.col("target_checksum"), "equal")
         .otherwise("different")
     )
-    paired = blocks(source, "source").join(blocks(target, "target"), "block_start", "full")
     counts = (F.zeroifnull(name).alias(name) for name in ("source_count", "target_count"))
+    paired = source.join(target, "block_start", "full")
     return paired.select("block_start", *counts, outcome.alias("outcome"))

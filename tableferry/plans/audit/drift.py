@@ -1,14 +1,16 @@
 """Loads never update a row, so find the loaded values that today's source would load otherwise."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry.operators.constraints import repeated_keys
-from tableferry.operators.joins import lookup
-from tableferry.operators.merging import changes_between_versions
+from tableferry.operators.disposition import LOAD
+from tableferry.operators.joins import lookup, probe
+from tableferry.operators.merging import changes_between_versions, screen_versions
 from tableferry.operators.reconciliation import differing_values
-from tableferry.plans.mapping import cleanse
+from tableferry.plans.mapping import cleanse, column_mapping
 from tableferry.plans.retail import CUSTOMERS, ORDERS, Entity, per_entity
-from tableferry.plans.validation.sides import source_and_target
+from tableferry.plans.validation.sides import loaded_parents, source_and_target
 from tableferry.sources.table import scan_table
 from tableferry.sources.workspace import materialize
 
@@ -27,19 +29,24 @@ def order_value_drift(
     return value_drift(*source_and_target(spark, data_dir, target_dir, ORDERS), ORDERS)
 
 
-def refresh_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every value that the refreshes changed in the legacy system, with its old value.
+def refresh_change_log(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """List every target value that merging the refreshes would change, version by version.
 
-    Each cleansed version is compared with the one extracted before it, and the first with the
-    loaded row. This is the history that insert-only loads ignore and that merges overwrite.
+    Rows that a merge sets aside change nothing. Each other version, cleansed, is compared with the
+    one extracted before it, and the first with the row that the target holds. Run before a merge,
+    this is the history that the merge is about to overwrite.
     """
+    target_dir = target_dir or data_dir
 
     def changes(entity: Entity) -> DataFrame:
-        delivered = scan_table(spark, data_dir, entity.refresh).dropna(subset=entity.key)
-        loaded = scan_table(spark, data_dir, entity.target).join(
-            delivered.select(entity.key).distinct(), entity.key, "left_semi"
-        )
-        versions = cleanse(delivered, entity).unionByName(loaded, allowMissingColumns=True)
+        delivered = scan_table(spark, data_dir, entity.refresh)
+        parents = loaded_parents(spark, target_dir, entity)
+        screened = screen_versions(delivered, entity.target, column_mapping(entity), parents)
+        sound = screened.where(F.col("disposition") == LOAD).select(delivered.columns)
+        loaded = probe(scan_table(spark, target_dir, entity.target), delivered, entity.key)
+        versions = cleanse(sound, entity).unionByName(loaded, allowMissingColumns=True)
         return changes_between_versions(
             materialize(versions), entity.key, "extracted_at", entity.details
         ).withColumnRenamed(entity.key, "row_key")

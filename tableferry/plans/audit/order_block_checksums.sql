@@ -1,6 +1,6 @@
 -- Compares the blocks' rows themselves, where the job compares checksums.
 WITH sides AS (
-    SELECT true AS in_source, * FROM {{typed_orders(legacy_orders)}}
+    SELECT true AS in_source, * FROM {{loadable_orders(reporting_customers)}}
     UNION ALL
     SELECT false, * EXCLUDE (load_date) FROM reporting_orders
 ), versions AS (

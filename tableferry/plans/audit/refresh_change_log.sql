@@ -1,4 +1,8 @@
-WITH versions AS (
+WITH sound_customers AS (
+    FROM {{typed_customers(customer_refresh)}} WHERE NOT is_too_long
+), sound_orders AS (
+    FROM {{typed_orders(order_refresh)}} SEMI JOIN reporting_customers USING (customer_id)
+), versions AS (
     SELECT 'customers' AS entity, customer_id AS row_key, extracted_at,
            row_number() OVER (
                ORDER BY extracted_at NULLS FIRST, first_name, last_name, email NULLS FIRST,
@@ -7,7 +11,7 @@ WITH versions AS (
            ) AS position,
            ['first_name', 'last_name', 'email', 'phone', 'city', 'state', 'created_date'] AS names,
            [first_name, last_name, email, phone, city, state, created_date::VARCHAR] AS texts
-    FROM (FROM reporting_customers UNION ALL BY NAME FROM {{typed_customers(customer_refresh)}})
+    FROM (FROM reporting_customers UNION ALL BY NAME FROM sound_customers)
     UNION ALL
     SELECT 'orders', order_id, extracted_at,
            row_number() OVER (
@@ -16,7 +20,7 @@ WITH versions AS (
            ),
            ['customer_id', 'order_date', 'order_amount', 'order_status'],
            [customer_id::VARCHAR, order_date::VARCHAR, order_amount::VARCHAR, order_status]
-    FROM (FROM reporting_orders UNION ALL BY NAME FROM {{typed_orders(order_refresh)}})
+    FROM (FROM reporting_orders UNION ALL BY NAME FROM sound_orders)
 )
 SELECT entity, row_key, extracted_at, column_name,
        lag(new_value) OVER history AS old_value, new_value

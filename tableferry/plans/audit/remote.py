@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.operators.reconciliation import compare_blocks
+from tableferry.operators.reconciliation import block_checksums, compare_blocks
 from tableferry.operators.sketches import build_key_filter, keys_outside_filter
 from tableferry.plans.mapping import cleanse
 from tableferry.plans.retail import ORDERS
-from tableferry.plans.validation.sides import source_and_target
-from tableferry.sources.workspace import materialize, new_folder
+from tableferry.plans.validation.sides import (
+    loaded_parents,
+    rows_that_should_load,
+    source_and_target,
+)
+from tableferry.sources.workspace import materialize, new_folder, write_reports
 
 
 def approx_missing_orders(
@@ -26,13 +30,22 @@ def approx_missing_orders(
 
 
 def order_block_checksums(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, block_bits: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    output_dir: str | None = None,
+    block_bits: int = 6,
 ) -> DataFrame:
-    """Compare cleansed source and target orders by one checksum per block of neighbouring ids.
+    """Compare the orders that should load with the target, by one checksum per block of ids.
 
-    Only the checksums have to travel between sites, and only the blocks that are not ``equal``
-    need a row-by-row look. Repeated and orphan source rows make their block differ as well.
+    Orphans and repeated ids are left out, so after a sound migration every block is ``equal``,
+    and only the others need a row-by-row look. Each side's checksums are written below
+    ``<output_dir>/order_checksums``; they are all that has to travel between sites.
     """
     source, target = source_and_target(spark, data_dir, target_dir, ORDERS)
-    expected = cleanse(source, ORDERS)
-    return compare_blocks(expected, target.select(expected.columns), "order_id", block_bits)
+    customers = loaded_parents(spark, target_dir or data_dir, ORDERS)
+    expected = rows_that_should_load(cleanse(source, ORDERS), customers, ORDERS)
+    sides = {"source": expected, "target": target.select(expected.columns)}
+    blocks = {side: block_checksums(rows, "order_id", block_bits) for side, rows in sides.items()}
+    written = write_reports(spark, blocks, new_folder(spark, "order_checksums", output_dir))
+    return compare_blocks(written["source"], written["target"])

@@ -1,16 +1,24 @@
 """What the people who accept a migration look at."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableferry.operators.metrics import side_by_side
+from tableferry.functions import parse_date
+from tableferry.operators.metrics import side_by_side, total
 from tableferry.operators.ordering import sample_per_group
 from tableferry.operators.profiling import row_count
+from tableferry.operators.reconciliation import trace_rows
 from tableferry.plans.assessment import duplicate_groups
 from tableferry.plans.retail import REPORTING_CUSTOMERS, REPORTING_ORDERS, Entity, per_entity
 from tableferry.plans.validation import verdicts
+from tableferry.plans.validation.sides import (
+    loaded_parents,
+    rows_that_should_load,
+    source_and_target,
+)
 from tableferry.sources.table import scan_table
 
+_SECONDS_PER_DAY = 86_400
 _REPORTED_FINDINGS = ("orphan_order", "lost_date", "lost_amount", "lost_email", "lost_phone")
 
 
@@ -42,25 +50,43 @@ def migration_report(
     )
 
 
-def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct the past loads from their load dates: each one's rows, id range and undated rows.
+def load_history(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, tolerated_percent: int = 20
+) -> DataFrame:
+    """Reconstruct the past loads from their load dates, and flag those that stopped midway.
 
-    A load that stopped midway stands out by its small count and by how early its range ends.
+    A source row that should load is due at the first load after its own day; one without a
+    readable date is due at none. ``left_behind`` counts the due rows that the target still lacks.
+    A few are normal, since rows are entered late and deleted by hand. A load has
+    ``stopped_midway`` if they exceed ``tolerated_percent`` of its ``due_count``.
     """
 
     def loads(entity: Entity) -> DataFrame:
+        source, target = source_and_target(spark, data_dir, target_dir, entity)
+        day = F.unix_date(parse_date(F.col(entity.date_column))).cast("bigint")
+        due_from = F.timestamp_seconds((day + 1) * _SECONDS_PER_DAY).alias("moment")
+        dated = source.select(*dict.fromkeys([entity.key, "customer_id"]), due_from)
+        parents = loaded_parents(spark, target_dir or data_dir, entity)
+        expected = rows_that_should_load(dated, parents, entity).dropna(subset="moment")
+        days = (
+            trace_rows(expected, target, entity.key, [])
+            .groupBy("moment")
+            .agg(F.expr("count(*) AS due_count"), F.expr("count_if(loaded IS NULL) AS left_behind"))
+        )
+        past = target.groupBy("load_date").agg(F.count("*").alias("row_count"))
+        # One row per day and per load is left, so a window over all of them is cheap.
+        next_load = F.min("load_date").over(Window.orderBy(F.desc("moment")))
         return (
-            scan_table(spark, data_dir, entity.target)
+            past.withColumn("moment", F.col("load_date"))
+            .unionByName(days, allowMissingColumns=True)
+            .withColumn("load_date", next_load)
+            .dropna(subset="load_date")
             .groupBy("load_date")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.min(entity.key).alias("first_key"),
-                F.max(entity.key).alias("last_key"),
-                F.count_if(F.isnull(entity.date_column)).alias("undated_count"),
-            )
+            .agg(*(total(name).alias(name) for name in ("row_count", "due_count", "left_behind")))
         )
 
-    return per_entity(loads)
+    stopped = 100 * F.col("left_behind") > tolerated_percent * F.col("due_count")
+    return per_entity(loads).withColumn("stopped_midway", stopped)
 
 
 def orders_before_signup(spark: SparkSession, data_dir: str) -> DataFrame:
