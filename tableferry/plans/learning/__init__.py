@@ -1,6 +1,6 @@
 """Models that propose repairs and groupings where no fixed rule will do. They change no table."""
 
-from tableferry.plans.learning.amounts import learn_suspect_amounts
+from tableferry.plans.learning.amounts import learn_suspect_amounts, score_suspect_amounts
 from tableferry.plans.learning.customers import learn_customer_segments, learn_missing_state
 from tableferry.plans.learning.matcher import learn_duplicate_matcher
 
@@ -9,4 +9,5 @@ __all__ = [
     "learn_duplicate_matcher",
     "learn_missing_state",
     "learn_suspect_amounts",
+    "score_suspect_amounts",
 ]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.operators.joins import lookup
-from tableferry.plans.retail import REPORTING_ORDERS
+from tableferry.plans.retail import AMOUNT_REVIEWS, REPORTING_ORDERS
 from tableferry.sources.table import scan_table
 from tableferry.sources.workspace import materialize
 
@@ -37,6 +37,30 @@ def learn_suspect_amounts(
     return suspect_amounts(scan_table(spark, data_dir, REPORTING_ORDERS), max_deviations, slip_rate)
 
 
+def score_suspect_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the flagged amounts against the clerks' reviews, which the model never sees.
+
+    One row per ``reason``, and one for ``not_flagged``: the reviewed orders, how many were wrong,
+    their share, and the share of all wrong amounts that they make up. An order counts once, by
+    its latest review that found a receipt, and only if it is loaded with an amount.
+    """
+    reviews = scan_table(spark, data_dir, AMOUNT_REVIEWS).dropna(subset="amount_wrong")
+    latest = F.max_by("amount_wrong", F.struct("opened_at", "review_id")).alias("wrong")
+    priced = scan_table(spark, data_dir, REPORTING_ORDERS).dropna(subset="order_amount")
+    flags = learn_suspect_amounts(spark, data_dir).select("order_id", "reason")
+    counts = (
+        priced.join(reviews.groupBy("order_id").agg(latest), "order_id")
+        .join(flags, "order_id", "left")
+        .groupBy(F.coalesce("reason", F.lit("not_flagged")).alias("reason"))
+        .agg(F.count("*").alias("reviewed_count"), F.count_if("wrong").alias("wrong_count"))
+    )
+    return counts.selectExpr(
+        "*",
+        "wrong_count / reviewed_count AS wrong_share",
+        "try_divide(wrong_count, sum(wrong_count) OVER ()) AS share_of_all_wrong",
+    )
+
+
 def suspect_amounts(orders: DataFrame, max_deviations: float, slip_rate: float) -> DataFrame:
     """Judge each non-zero amount by its size against the customer's other orders.
 

@@ -19,22 +19,31 @@ from tableferry.plans.loading.previews import (
     clean_new_customers,
     clean_new_orders,
     legacy_customer_spend,
+    pending_rows,
     row_disposition,
     sql_format_phone,
     sql_proper_case,
 )
+from tableferry.plans.loading.products import migrate_product_sales
+from tableferry.plans.loading.repairs import repair_targets
+from tableferry.plans.loading.steps import create_targets, migrate_between_databases
 
 __all__ = [
     "clean_new_customers",
     "clean_new_orders",
+    "create_targets",
     "legacy_customer_spend",
+    "migrate_between_databases",
     "migrate_customers",
     "migrate_customers_strict",
     "migrate_orders",
     "migrate_orders_strict",
+    "migrate_product_sales",
     "migrate_refreshes",
+    "pending_rows",
     "publish_views",
     "release_orphan_orders",
+    "repair_targets",
     "rerun_migration",
     "resume_migration",
     "row_disposition",

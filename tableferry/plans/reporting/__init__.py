@@ -1,5 +1,6 @@
 """Reports over the loaded tables, and the views that publish them to SQL users."""
 
+from tableferry.plans.reporting.installation import install_reporting_objects
 from tableferry.plans.reporting.rollups import (
     customer_order_history,
     location_report,
@@ -11,6 +12,7 @@ from tableferry.plans.reporting.summaries import customer_summary, order_summary
 __all__ = [
     "customer_order_history",
     "customer_summary",
+    "install_reporting_objects",
     "location_report",
     "monthly_status_report",
     "order_summary",

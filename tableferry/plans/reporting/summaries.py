@@ -7,7 +7,7 @@ functions run the very same text.
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.plans.retail import REPORTING_CUSTOMERS, REPORTING_ORDERS
-from tableferry.sources.table import Table, scan_table
+from tableferry.sources.table import scan_table, table_as_sql
 
 # Orders are totalled before the join, so the busiest account reaches it as one row.
 _ORDER_TOTALS = """
@@ -79,8 +79,8 @@ def create_views(spark: SparkSession, target_dir: str, namespace: str | None = N
     are stored in the catalog under ``namespace``.
     """
     tables = {
-        "customers": Table(spark, target_dir, REPORTING_CUSTOMERS).as_sql(),
-        "orders": Table(spark, target_dir, REPORTING_ORDERS).as_sql(),
+        "customers": table_as_sql(spark, target_dir, REPORTING_CUSTOMERS),
+        "orders": table_as_sql(spark, target_dir, REPORTING_ORDERS),
     }
     if namespace:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")

@@ -82,6 +82,16 @@ DUPLICATE_REVIEWS = TableSpec(
     ),
 )
 
+AMOUNT_REVIEWS = TableSpec(
+    "amount_reviews",
+    (
+        Field("review_id", "bigint"),
+        Field("order_id", "bigint"),
+        Field("amount_wrong", "boolean"),
+        Field("opened_at", "timestamp"),
+    ),
+)
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -109,6 +119,11 @@ class Entity:
         outcome = (Field("disposition"), Field("load_date", "timestamp"))
         return self.refresh.extended(*outcome, name=f"rejected_{self.name}")
 
+    @property
+    def unusable(self) -> TableSpec:
+        """The table of source rows that the last repair could not use, raw and with the reason."""
+        return self.source.extended(Field("disposition"), name=f"unusable_{self.name}")
+
 
 CUSTOMERS = Entity(
     "customers", LEGACY_CUSTOMERS, CUSTOMER_REFRESH, REPORTING_CUSTOMERS, "created_date"
