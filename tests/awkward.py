@@ -86,6 +86,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         fields = [pick(CSV_FIELDS[:10]), pick(CSV_FIELDS[:6]), *rng.choices(CSV_FIELDS, k=3)]
         return ",".join(pick([fields] * 6 + [fields[:4], fields + [""]]))
 
+    def some_id(among):
+        return pick([None, *range(among)])
+
+    def sale_line():
+        return (some_id(60), some_id(8), some_id(5), some_id(4), 1.5, *[None] * 6)
+
     header = "order_id,customer_id,order_date,order_amount,order_status"
     lines = [header, header + " ", None, "", *(line() for _ in range(400))]
     loaded_ids = {HOT_CUSTOMER, *rng.sample(customer_ids, 70)}
@@ -108,4 +114,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             (n, *rng.choices(customer_ids, k=2), pick([True, False, None]), utc(2025, 3 + n % 4, 1))
             for n in range(200)
         ],
+        "customer": [(n, "Buyer", None, 0.5, None) for n in [*range(20), 3, None]],
+        "part": [(n, "Part", None, None, 1, 2.5) for n in [*range(7), 0]],
+        "supplier": [(n, "Supplier", 1, None) for n in [*range(4), None, None]],
+        "orders": with_copies([(n, some_id(22), "O", 9.5, None, None) for n in [*range(55), 7, None]]),
+        "lineitem": with_copies([sale_line() for _ in range(600)]),
     }

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tableferry.plans import retail
+from tableferry.plans import retail, sales
 from tableferry.plans.crosscheck import crosscheck_sql
 
 SPECS = (
@@ -24,6 +24,8 @@ SPECS = (
     retail.ORDER_REFRESH,
     retail.ORDER_EXPORT,
     retail.DUPLICATE_REVIEWS,
+    retail.AMOUNT_REVIEWS,
+    *(relation.source for relation in sales.RELATIONS),
 )
 
 _ARROW_TYPES = {
@@ -31,8 +33,11 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "decimal(10,2)": pa.decimal128(10, 2),
+    "double": pa.float64(),
+    "int": pa.int32(),
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
+    "timestamp_ntz": pa.timestamp("us"),
 }
 
 

@@ -1,11 +1,13 @@
 """The command line."""
 
+import shutil
 from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 
 from tableferry.cli import build_parser, main
-from tests.support import assert_matches_sql, raw_customer, utc, write_tables
+from tests.support import assert_matches_sql, raw_customer, raw_order, rows, utc, write_tables
 
 
 def parse(*arguments):
@@ -38,3 +40,31 @@ def test_exit_code_tells_of_failed_verdicts_and_loads(spark, tmp_path):
     assert main(["validation_explained", sound], spark) == 1
     assert main(["migrate_customers", broken, *target], spark) == 1
     assert main(["migrate_customers", sound, *target], spark) == 0
+
+
+@pytest.mark.parametrize("in_catalog", [False, True], ids=["folder", "catalog"])
+def test_from_a_bare_source_to_published_views(spark, tmp_path, in_catalog):
+    tables = write_tables(
+        tmp_path / "all",
+        legacy_customers=[raw_customer(1)],
+        legacy_orders=[raw_order(10, 1), raw_order(11, 99)],
+    )
+    source = shutil.copytree(
+        tables, tmp_path / "source", ignore=lambda _, names: [n for n in names if "legacy" not in n]
+    )
+    target = "catalog:by_steps" if in_catalog else str(tmp_path / "target")
+
+    def run(job):
+        result_dir = str(tmp_path / job)
+        assert main([job, str(source), "--target-dir", target, "--result-dir", result_dir], spark) == 0
+        return sorted(rows(pq.read_table(result_dir)))
+
+    assert run("create_targets") == [("customers", 1, 0, 0, 0, 0, 1), ("orders", 2, 0, 0, 2, 0, 0)]
+    assert [row[0] for row in run("migrate_customers")] == [1]
+    assert [row[-1] for row in run("row_disposition")] == ["already_loaded", "load", "orphan"]
+    assert [row[0] for row in run("migrate_orders")] == [10]
+    assert [row[0] for row in run("clean_new_orders")] == [11]
+    assert run("validation_explained") == [(0, 0, 1, 0, 0, "PASS")]
+    assert main(["install_reporting_objects", target, "--namespace", "published"], spark) == 0
+    query = "SELECT published.proper_case(customer_name), order_id FROM published.order_summary"
+    assert rows(spark.newSession().sql(query)) == [("Ada okafor", 10)]

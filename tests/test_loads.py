@@ -1,5 +1,7 @@
 """Reruns, failures and restarts of loads and merges."""
 
+import itertools
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -14,10 +16,18 @@ from tableferry.operators.loading import (
     load_new_rows,
     load_strictly,
 )
-from tableferry.plans.loading import release_orphan_orders, resume_migration, upsert_orders
-from tableferry.plans.retail import CUSTOMERS, ORDERS
+from tableferry.operators.merging import upsert
+from tableferry.plans.loading import (
+    release_orphan_orders,
+    rerun_migration,
+    resume_migration,
+    upsert_orders,
+)
+from tableferry.plans.retail import CUSTOMERS, ENTITIES, ORDERS
 from tableferry.plans.warehouse import Warehouse
+from tableferry.sources import folders
 from tableferry.sources.spec import Field, TableSpec
+from tableferry.sources.table import Draft, Table, scan_table
 from tests.support import (
     EARLIER_LOAD,
     bag,
@@ -102,6 +112,56 @@ def test_strict_load_reports_a_breakdown_instead_of_raising(spark, warehouse):
     assert route.target.read().count() == 1
 
 
+def test_strict_load_returns_1_only_with_an_unchanged_target(spark, warehouse, monkeypatch):
+    route, steps_left = warehouse.route(ORDERS), -1
+
+    def step():
+        nonlocal steps_left
+        steps_left -= 1
+        if steps_left == 0:
+            raise OSError("the disk failed")
+
+    def failing_after(action):
+        def run(*arguments):
+            outcome = action(*arguments)
+            step()
+            return outcome
+
+        return run
+
+    @contextmanager
+    def failing_cleanup(*arguments, temporary_folder=folders.temporary_folder):
+        with temporary_folder(*arguments) as folder:
+            yield folder
+        step()
+
+    steps = [(Table, "read"), (Draft, "write"), (Draft, "publish"), (type(spark.range(0)), "count")]
+    for owner, name in steps:
+        monkeypatch.setattr(owner, name, failing_after(getattr(owner, name)))
+    monkeypatch.setattr(folders, "temporary_folder", failing_cleanup)
+
+    outcomes = set()
+    for failing_step in itertools.count(1):
+        steps_left = failing_step
+        result = load(load_strictly, warehouse, ORDERS, [raw_order(100 + failing_step, 1)])
+        if steps_left > 0:
+            break
+        outcomes.add((result.return_code, result.batch_name in route.target.batches()))
+    assert outcomes == {(1, False), (0, True)}
+
+
+def test_rejects_after_a_rerun_or_a_restart_are_those_of_one_run(spark, awkward_dir, tmp_path):
+    def rejects_after(job, name, **options):
+        warehouse = Warehouse(spark, str(tmp_path / name))
+        job(spark, awkward_dir, warehouse.folder, **options)
+        return [bag(warehouse.table(e.rejects).read().drop("load_date")) for e in ENTITIES]
+
+    unbroken = rejects_after(rerun_migration, "once", runs=1)
+    assert all(max(rejects.values()) > 1 for rejects in unbroken)
+    assert rejects_after(rerun_migration, "once", runs=1) == unbroken
+    assert rejects_after(resume_migration, "resumed") == unbroken
+
+
 def test_installments_cover_every_row_once(spark, warehouse):
     keys = [None, -(2**63), 10, 20, 20, 30, 2**63 - 1]
     source = frame(spark, [raw_order(key, 1) for key in keys], ORDERS.source.schema)
@@ -137,7 +197,24 @@ def test_merge_is_atomic_and_repeatable(spark, warehouse, tmp_path, crash):
         result = upsert_orders(spark, data, warehouse.folder, utc(2026, 1, day))
         assert rows(result) == [(*merged, action)]
     set_aside = warehouse.table(ORDERS.rejects).read().select("order_amount", "disposition")
-    assert set(rows(set_aside)) == {("3", "orphan")}
+    assert rows(set_aside) == [("3", "orphan")]
+
+
+@pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
+def test_merging_night_by_night_equals_merging_at_once(spark, awkward_dir, tmp_path, entity):
+    refresh = scan_table(spark, awkward_dir, entity.refresh)
+
+    def merged(name, deliveries):
+        route = Warehouse.open(spark, awkward_dir, str(tmp_path / name)).route(entity)
+        for delivery in deliveries:
+            upsert(delivery, route, "extracted_at")
+        stored = spark.read.option("mergeSchema", True).parquet(route.target.current_path)
+        assert stored.drop("batch").columns == entity.target.columns
+        return [bag(table.read().drop("load_date")) for table in (route.target, route.rejects)]
+
+    days = sorted(rows(refresh.select("refresh_date").distinct()))
+    nights = [refresh.where(refresh.refresh_date == day) for (day,) in days]
+    assert merged("nightly", nights) == merged("twice_at_once", [refresh, refresh])
 
 
 def test_orphans_that_cannot_be_released_are_written_with_their_reason(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""The load operators on a table that is none of the retailer's, and has a text key."""
+"""The load operators on other tables: one with a text key, and related ones."""
 
 from datetime import date
 
@@ -9,9 +9,12 @@ from tableferry.functions import parse_amount
 from tableferry.operators.loading import Route, load_new_rows, load_strictly
 from tableferry.operators.merging import upsert
 from tableferry.operators.refreshes import load_refreshes
+from tableferry.operators.relations import audit_relation
+from tableferry.plans.loading import migrate_product_sales
+from tableferry.plans.sales import SALE_LINES
 from tableferry.sources.spec import Field, TableSpec
-from tableferry.sources.table import Table
-from tests.support import frame, rows
+from tableferry.sources.table import Table, scan_table
+from tests.support import frame, rows, write_tables
 
 PRODUCTS = TableSpec(
     "products",
@@ -49,3 +52,30 @@ def test_first_load_creates_the_table(spark, tmp_path, load):
 def test_mapping_may_not_change_the_key(spark, tmp_path):
     with pytest.raises(ValueError, match="sku"):
         route_to(spark, tmp_path, {"sku": F.upper("sku")})
+
+
+def test_rejections_pass_down_and_the_audit_sees_damage(spark, tmp_path):
+    def line(order, part, supplier):
+        return (order, part, supplier, 1, *[None] * 7)
+
+    data = write_tables(
+        tmp_path / "data",
+        customer=[(1, *[None] * 4)],
+        part=[(1, *[None] * 5)],
+        supplier=[(1, *[None] * 3)],
+        orders=[(1, 1, *[None] * 4), (2, 99, *[None] * 4)],
+        lineitem=[line(1, 1, 1), line(2, 1, 1), line(1, 9, None), line(1, None, 1)],
+    )
+    folder = str(tmp_path / "target")
+    assert ("lineitem", 4, 1, 2, 0, 1, 1) in rows(migrate_product_sales(spark, data, folder))
+    skipped = Table(spark, folder, SALE_LINES.rejects).read()
+    assert sorted(rows(skipped.select("disposition", "broken_references"))) == [
+        ("null_key", None),
+        ("orphan", ["l_orderkey"]),
+        ("orphan", ["l_partkey", "l_suppkey"]),
+    ]
+
+    lines = scan_table(spark, data, SALE_LINES.source)
+    Table(spark, folder, SALE_LINES.target).append(lines.where("l_partkey = 1"))
+    audit = audit_relation(lines, SALE_LINES, folder).first()
+    assert (audit.bad_keys, audit.bad_references, audit.unaccounted_rows) == (1, 1, -2)

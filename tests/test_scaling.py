@@ -2,6 +2,8 @@
 
 import itertools
 import random
+import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,18 +11,35 @@ from pyspark.sql import functions as F
 from tableferry.catalog import JOBS
 from tableferry.operators.constraints import repeated_key_versions
 from tableferry.operators.disposition import plan_load
-from tableferry.operators.joins import mark_matches, rows_with_parent, rows_without_parent
+from tableferry.operators.joins import (
+    mark_matches,
+    near_keys_of,
+    rows_with_parent,
+    rows_without_parent,
+)
 from tableferry.operators.ordering import absent_ranges, look_back
 from tableferry.plans import validation
 from tableferry.sources.spec import TableSpec
-from tests.support import assert_matches_sql, final_plan, frame, rows
+from tableferry.sources.workspace import materialize
+from tests.support import (
+    assert_matches_sql,
+    final_plan,
+    frame,
+    loaded_customer,
+    loaded_order,
+    raw_customer,
+    raw_order,
+    rows,
+    utc,
+    write_tables,
+)
 
 SPLIT_JOINS = {
     "mark_matches": lambda hot, keys: mark_matches(hot, keys, "key", "found"),
     "rows_with_parent": lambda hot, keys: rows_with_parent(hot, keys, "key"),
     "rows_without_parent": lambda hot, keys: rows_without_parent(hot, keys, "key"),
     "repeated_key_versions": lambda hot, _: repeated_key_versions(hot, "key"),
-    "plan_load": lambda hot, keys: plan_load(hot, keys, TableSpec("any", (), key="key")),
+    "plan_load": lambda hot, keys: plan_load(hot, keys[keys.key > 0], TableSpec("any", (), "key")),
 }
 
 
@@ -98,3 +117,69 @@ def test_lost_values_push_their_null_tests_to_the_scans(spark, small_dir):
     assert "IsNull(order_amount)" in plan
     assert "IsNotNull(order_amount)" in plan
     assert "order_status" not in plan
+
+
+def test_filter_on_lost_values_reaches_both_scans(spark, small_dir):
+    narrowed = validation.lost_amounts(spark, small_dir).where("order_id = 7")
+    assert narrowed._jdf.queryExecution().executedPlan().toString().count("EqualTo(order_id,7)") == 2
+
+
+def test_look_back_merges_nothing_in_one_task(spark, like_a_cluster, written_plans):
+    numbers = spark.range(1000).withColumn("group", F.col("id") % 3)
+    result = look_back(numbers, ["id"], {"sum": F.col("id")}, group="group")
+    assert "SinglePartition" not in "".join([*written_plans, final_plan(result)])
+
+
+def steps_after_scans(plans, table):
+    """For each scan of a table, the first join or shuffle that its rows reach, if any."""
+    for plan in plans:
+        above = []
+        for indent, node in re.findall(r"^([ :+-]*)(.+)$", plan, re.MULTILINE):
+            above = [*above[: len(indent) // 3], node]
+            if "FileScan" in node and re.search(f"/{table}[./]", node):
+                steps = (step.split()[0] for step in reversed(above))
+                yield next((step for step in steps if re.search("Join|Exchange", step)), None)
+
+
+@pytest.fixture(scope="module")
+def small_refresh_dir(tmp_path_factory):
+    delivery = utc(2025, 7, 1), date(2025, 7, 2)
+    return write_tables(
+        tmp_path_factory.mktemp("small_refresh"),
+        reporting_customers=[loaded_customer(n) for n in range(200_000)],
+        reporting_orders=[loaded_order(n, n) for n in range(200_000)],
+        customer_refresh=[(*raw_customer(n), *delivery) for n in (5, -1)],
+        order_refresh=[(*raw_order(n, 5), *delivery) for n in (5, -1)],
+    )
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["upsert_customers", "upsert_orders", "migrate_refreshes", "stream_migrate_orders"],
+)
+def test_small_refresh_shuffles_no_target(spark, configure, small_refresh_dir, written_plans, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    JOBS[name](spark, small_refresh_dir)
+    steps = set(steps_after_scans(written_plans, "reporting_(customers|orders)"))
+    assert steps == {None, "BroadcastHashJoin"}
+
+
+def test_key_ranges_are_pushed_to_the_scan_and_lose_no_key(spark):
+    stored = materialize(spark.range(100_000))
+    few = frame(spark, [(n,) for n in (None, 3, 4, 99_000)], "id long")
+    assert sorted(rows(stored.where(near_keys_of(few, "id")))) == [(3,), (4,), (99_000,)]
+    assert "GreaterThanOrEqual(id,99000)" in final_plan(stored.where(near_keys_of(few, "id")))
+    scattered = stored.select(F.xxhash64("id").alias("id"))
+    assert scattered.where(near_keys_of(scattered, "id")).count() == 100_000
+
+
+def test_assessment_profiles_share_one_scan(spark, small_dir, written_plans):
+    JOBS["assess_legacy_data"](spark, small_dir)
+    assert len(list(steps_after_scans(written_plans, "legacy_orders"))) == 2
+
+
+@pytest.mark.parametrize("name", ["migrate_orders", "row_disposition"])
+def test_orders_are_joined_to_customers_once(spark, like_a_cluster, small_dir, written_plans, name):
+    plans = [final_plan(JOBS[name](spark, small_dir)), *written_plans]
+    about_orders = [plan for plan in plans if "order_id" in plan]
+    assert len(list(steps_after_scans(about_orders, "reporting_customers"))) == 1

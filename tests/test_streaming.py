@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tableferry import streaming
+from tableferry.plans.loading import run_migration
 from tableferry.plans.retail import CUSTOMER_REFRESH, ORDER_REFRESH
 from tableferry.streaming import changelog, feed
 from tableferry.streaming.arrivals import await_customers, order_outcomes
+from tableferry.streaming.delays import delivery_delays, monitor_delays
 from tableferry.streaming.totals import customer_totals, maintain_totals
 from tests.support import (
     assert_matches_sql,
@@ -102,3 +104,25 @@ def test_late_customer_revises_the_outcome_despite_a_stop(spark, empty_dir, tmp_
         feed.catch_up(job)
     feed.catch_up(job)
     assert rows(outcomes.current()) == [(10, 1, utc(2025, 7, 1), utc(2025, 7, 3), "waited")]
+
+
+def test_refresh_that_lands_a_month_out_of_order_is_counted(spark, tmp_path):
+    landing = feed.landing_table(spark, str(tmp_path), ORDER_REFRESH)
+    job = monitor_delays({"orders": landing}, str(tmp_path))
+    for day in (30, 31, 1):
+        send(landing, day, (raw_order(day, 1), utc(2025, 6, 30)))
+        feed.catch_up(job)
+    counted = sorted(rows(delivery_delays(spark, str(tmp_path)).current()))
+    assert counted == [("orders", date(2025, 7, day), day, 1) for day in (1, 30, 31)]
+
+
+def test_load_stream_starts_over_with_each_migration(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        legacy_customers=[raw_customer(1)],
+        order_refresh=[(*raw_order(10, 1), utc(2025, 7, 1), date(2025, 7, 2))],
+    )
+    for _ in range(2):
+        run_migration(spark, data, str(tmp_path / "target"))
+        added = streaming.stream_migrate_orders(spark, data, str(tmp_path / "target"))
+        assert rows(added.select("order_id")) == [(10,)]

@@ -56,6 +56,13 @@ def test_readers_keep_their_snapshot(spark, table):
     assert ids(table.read()) == [10, 11, 12]
 
 
+def test_superseded_generations_are_listed_but_kept(spark, table):
+    for size in (1, 2, 3):
+        table.replace(spark.range(size))
+    assert [ids(spark.read.parquet(path)) for path in table.superseded_paths()] == [[0], [0, 1]]
+    assert table.superseded_paths(keep=3) == []
+
+
 def test_sql_follows_appends_and_replacements(spark, table):
     table.replace(spark.range(1))
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW notes AS {table.as_sql()}")

@@ -61,7 +61,7 @@ def test_migration_wrote_its_findings_and_rejects(target):
         (110, "orphan_order"),
     ]
     rejects = pq.read_table(target / "rejected_orders", columns=["order_id", "disposition"])
-    assert set(rows(rejects)) == {(110, "orphan")}
+    assert rows(rejects) == [(110, "orphan")]
 
 
 def test_validation_passes_with_the_one_agreed_orphan(spark, source, target, tmp_path):
