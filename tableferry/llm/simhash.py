@@ -1,12 +1,12 @@
 """Near-duplicate detection with SimHash fingerprints (Charikar, 2002) and vantage-point trees.
 
-Copies collapse into one fingerprint first. A tree fitted to a sample deals the distinct
-fingerprints into shards, and each also visits the shards that its search radius overlaps. A second
+Copies collapse into one fingerprint first. Trees fitted to a bounded sample deal the distinct
+fingerprints into shards, and each also visits the shards that its search radius overlaps. Another
 tree inside each shard finds the pairs. The sample affects only the balance: no pair is missed.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import repeat
+from itertools import product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.batches import text_blocks
 from tableferry.llm.expressions import spare_name
-from tableferry.llm.vantage_tree import VantageTree, depth_for, neighbours
+from tableferry.llm.vantage_tree import HALVES, Pairs, VantageTree, depth_for, neighbours
 from tableferry.operators.graph import connected_components
 from tableferry.operators.joins import lookup
 from tableferry.sources.workspace import materialize
@@ -29,8 +29,6 @@ _MAX_SAMPLE = 4_000_000
 _ROUTING_BLOCK = 2048
 _VOTING_BLOCK = 60_000
 
-_Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
-
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """A 64-bit fingerprint, each bit being set in more than half of the text's shingle hashes.
@@ -105,53 +103,50 @@ def _fingerprint(words: list[bytes], length: int) -> bytes:
 
 
 def _search_shards(
-    fingerprints: DataFrame,
-    radius: int,
-    shard_size: int,
-    search: Callable[[np.ndarray, int, int], _Pairs],
+    fingerprints: DataFrame, radius: int, shard_size: int, search: Callable[..., Pairs]
 ) -> DataFrame:
     """Deal the distinct fingerprints into overlapping shards, and run ``search`` in each."""
     distinct = materialize(fingerprints.select("fingerprint").dropna().distinct())
-    tree = _fit_shard_tree(distinct, radius, shard_size)
+    trees = _fit_shard_trees(distinct, shard_size)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _ROUTING_BLOCK):
+            for start, half in product(range(0, len(batch), _ROUTING_BLOCK), (0, 1)):
                 points = _unsigned(batch["fingerprint"][start : start + _ROUTING_BLOCK])
-                who, shards = tree.reach(points)
-                homes = tree.home(points)[who]
+                who, leaves = trees[half].reach(points, radius // 2)
+                homes = trees[half].home(points)[who]
                 # Neighbours reach each other's shards, so of any two shards only one need visit.
-                sent = (homes == shards) | ((homes < shards) == ((homes + shards) % 2 == 0))
-                columns = [shards, points[who].view(np.int64), homes != shards]
+                sent = (homes == leaves) | ((homes < leaves) == ((homes + leaves) % 2 == 0))
+                columns = [2 * leaves + half, points[who].view(np.int64), homes != leaves]
                 yield pa.record_batch(columns, ["shard", "fingerprint", "visitor"]).filter(sent)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = pa.Table.from_batches(list(batches))
         shard = shard.sort_by([("visitor", "ascending"), ("fingerprint", "ascending")])
-        points = _unsigned(shard["fingerprint"])
-        for a, b in search(points, len(shard) - pc.sum(shard["visitor"]).as_py(), radius):
+        points, half = _unsigned(shard["fingerprint"]), HALVES[shard["shard"][0].as_py() % 2]
+        for a, b in search(points, len(shard) - pc.sum(shard["visitor"]).as_py(), radius, half):
             yield pa.record_batch({"a": points[a].view(np.int64), "b": points[b].view(np.int64)})
 
     routed = distinct.mapInArrow(route, "shard bigint, fingerprint bigint, visitor boolean")
     # A shard is few bytes but much work, so adaptive execution must not merge the partitions.
-    shards = routed.repartition(1 << tree.depth, "shard").groupBy("shard")
+    shards = routed.repartition(2 << trees[0].depth, "shard").groupBy("shard")
     return shards.applyInArrow(link, "a bigint, b bigint")
 
 
-def _fit_shard_tree(distinct: DataFrame, radius: int, shard_size: int) -> VantageTree:
+def _fit_shard_trees(distinct: DataFrame, shard_size: int) -> list[VantageTree]:
     size = distinct.count()
     depth = depth_for(size, shard_size)
     sample = np.empty(0, np.uint64)
     if depth:
         share = min(_SAMPLE_PER_SHARD << depth, _MAX_SAMPLE, size) / size
         sample = np.sort(_unsigned(distinct.sample(share, seed=0).toArrow()["fingerprint"]))
-    return VantageTree.fit(sample, depth, radius)
+    return [VantageTree.fit(sample, depth, half) for half in HALVES]
 
 
-def _spanning_links(points: np.ndarray, residents: int, radius: int) -> _Pairs:
+def _spanning_links(points: np.ndarray, residents: int, radius: int, half: np.uint64) -> Pairs:
     """At most one link per point that connects all that ``neighbours`` would, however dense."""
     parents = np.arange(len(points))
-    for a, b in neighbours(points, residents, radius):
+    for a, b in neighbours(points, residents, radius, half):
         while len(a):
             a, b = _roots(parents, a), _roots(parents, b)
             a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]

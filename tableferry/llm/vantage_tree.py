@@ -1,4 +1,10 @@
-"""Vantage-point trees (Yianilos, 1993) over 64-bit fingerprints under the Hamming distance."""
+"""Vantage-point trees (Yianilos, 1993) over 64-bit fingerprints under the Hamming distance.
+
+Unrelated fingerprints all lie about equally far apart, so a search within 3 bits would follow both
+branches at more than half of all nodes. Two fingerprints that near differ by at most 1 bit in one
+of their halves. A tree over each half, searched within half the radius, therefore misses no pair,
+and a search visits about ``leaves ** 0.35`` of its leaves instead of ``leaves ** 0.63``.
+"""
 
 import math
 from collections.abc import Iterator
@@ -8,15 +14,19 @@ import numpy as np
 
 from tableferry.llm.batches import grouped
 
+LOW_HALF, HIGH_HALF = HALVES = np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF << 32)
+
 _CANDIDATES = 4
 _LEAF_SIZE = 256
-_QUERY_BLOCK = 8192
+_QUERY_BLOCK = 1 << 15
 _COMPARISON_BLOCK = 1 << 20
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
-def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The number of bits in which unsigned fingerprints differ."""
-    return np.bitwise_count(a ^ b).view(np.int8)
+def distance(a: np.ndarray, b: np.ndarray, bits: np.uint64 | None = None) -> np.ndarray:
+    """In how many bits, of all or of the given ones, unsigned fingerprints differ."""
+    return np.bitwise_count(a ^ b if bits is None else (a ^ b) & bits).view(np.int8)
 
 
 def depth_for(size: int, leaf_size: int) -> int:
@@ -26,7 +36,7 @@ def depth_for(size: int, leaf_size: int) -> int:
 
 @dataclass(frozen=True)
 class VantageTree:
-    """A complete binary tree in heap order, with the root at 1.
+    """A complete binary tree in heap order, with the root at 1, that looks only at ``bits``.
 
     A node sends the points within ``limits[node]`` of ``vantages[node]`` to its first child.
     """
@@ -34,32 +44,32 @@ class VantageTree:
     vantages: np.ndarray
     limits: np.ndarray
     depth: int
-    radius: int
+    bits: np.uint64
 
     @classmethod
-    def fit(cls, points: np.ndarray, depth: int, radius: int) -> "VantageTree":
-        """Split points evenly into ``2 ** depth`` leaves, for searches within ``radius``."""
-        vantages, limits = np.zeros(1 << depth, np.uint64), np.full(1 << depth, 32, np.int16)
+    def fit(cls, points: np.ndarray, depth: int, bits: np.uint64) -> "VantageTree":
+        """Split points into ``2 ** depth`` leaves, each time at the median distance."""
+        vantages, limits = np.zeros(1 << depth, np.uint64), np.full(1 << depth, 64, np.int16)
         random, level = np.random.default_rng(0), [(1, points)]
         for _ in range(depth):
             parents, level = level, []
             for node, members in parents:
                 if len(members):
                     candidates = random.choice(members, _CANDIDATES)
-                    splits = (_best_split(members, vantage, radius) for vantage in candidates)
+                    splits = (_evenest_split(members, vantage, bits) for vantage in candidates)
                     _, vantages[node], limits[node] = min(splits)
-                    inside = distance(members, vantages[node]) <= limits[node]
+                    inside = distance(members, vantages[node], bits) <= limits[node]
                     level += [(2 * node, members[inside]), (2 * node + 1, members[~inside])]
-        return cls(vantages, limits, depth, radius)
+        return cls(vantages, limits, depth, bits)
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point belongs to."""
         nodes = np.ones(len(points), np.int64)
         for _ in range(self.depth):
-            nodes = 2 * nodes + (distance(points, self.vantages[nodes]) > self.limits[nodes])
+            nodes = 2 * nodes + (self._beyond_limit(points, nodes) > 0)
         return nodes
 
-    def reach(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def reach(self, points: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         """Every (position of a point, leaf) such that the leaf may hold a neighbour of the point.
 
         By the triangle inequality, the distances of two neighbours from any vantage point differ
@@ -67,39 +77,45 @@ class VantageTree:
         """
         who, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
         for _ in range(self.depth):
-            beyond = distance(points[who], self.vantages[nodes]) - self.limits[nodes]
-            inner, outer = beyond <= self.radius, beyond > -self.radius
+            beyond = self._beyond_limit(points[who], nodes)
+            inner, outer = beyond <= radius, beyond > -radius
             who = np.concatenate([who[inner], who[outer]])
             nodes = np.concatenate([2 * nodes[inner], 2 * nodes[outer] + 1])
         return who, nodes
 
+    def _beyond_limit(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return distance(points, self.vantages[nodes], self.bits) - self.limits[nodes]
 
-def neighbours(
-    points: np.ndarray, residents: int, radius: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In blocks, all positions ``a < b`` within the radius, ``a`` among the first ``residents``."""
+
+def neighbours(points: np.ndarray, residents: int, radius: int, half: np.uint64) -> Pairs:
+    """In blocks, the positions ``a < b`` within the radius, with ``a`` among the first residents.
+
+    Each such pair comes from exactly one of the two ``HALVES``.
+    """
     indexed = points[:residents]
-    tree = VantageTree.fit(indexed, depth_for(residents, _LEAF_SIZE), radius)
+    tree = VantageTree.fit(indexed, depth_for(residents, _LEAF_SIZE), half)
     leaves = dict(grouped(tree.home(indexed), np.arange(residents)))
     for first in range(0, len(points), _QUERY_BLOCK):
-        who, reached = tree.reach(points[first : first + _QUERY_BLOCK])
+        who, reached = tree.reach(points[first : first + _QUERY_BLOCK], radius // 2)
         for leaf, queries in grouped(reached, who + first):
-            if (members := leaves.get(leaf)) is None:
-                continue
-            step = max(_COMPARISON_BLOCK // len(members), 1)
-            for start in range(0, len(queries), step):
-                block = queries[start : start + step]
-                near = np.flatnonzero(distance(points[block, None], points[members]) <= radius)
-                a, b = members[near % len(members)], block[near // len(members)]
-                if np.any(a < b):
-                    yield a[a < b], b[a < b]
-
-
-def _best_split(points: np.ndarray, vantage: np.uint64, radius: int) -> tuple[int, np.uint64, int]:
-    """The limit that leaves the fewest pairs of a query and a point, with that number."""
-    within = np.cumsum(np.bincount(distance(points, vantage), minlength=65))
-    padded = np.concatenate([np.zeros(radius, np.int64), within, np.full(radius, len(points))])
-    inner_pairs = within * padded[2 * radius :]
-    outer_pairs = (len(points) - within) * (len(points) - padded[:65])
-    limit = int(np.argmin(inner_pairs + outer_pairs))
-    return int(inner_pairs[limit] + outer_pairs[limit]), vantage, limit
+            for a, b in _compare(points, leaves[leaf], queries, radius) if leaf in leaves else ():
+                close_in_low_half = distance(points[a], points[b], LOW_HALF) <= radius // 2
+                own = (a < b) & (close_in_low_half == (half == LOW_HALF))
+                if own.any():
+                    yield a[own], b[own]
+
+
+def _compare(points: np.ndarray, members: np.ndarray, queries: np.ndarray, radius: int) -> Pairs:
+    """The members of a leaf and the queries that are within the radius in all their bits."""
+    step = max(_COMPARISON_BLOCK // len(members), 1)
+    for start in range(0, len(queries), step):
+        block = queries[start : start + step]
+        near = np.flatnonzero(distance(points[block, None], points[members]) <= radius)
+        yield members[near % len(members)], block[near // len(members)]
+
+
+def _evenest_split(points: np.ndarray, vantage: np.uint64, bits: np.uint64) -> tuple:
+    """How far the best limit is from halving the points, the vantage point, and that limit."""
+    within = np.cumsum(np.bincount(distance(points, vantage, bits)))
+    imbalance = np.abs(2 * within - len(points))
+    return imbalance.min(), vantage, imbalance.argmin()

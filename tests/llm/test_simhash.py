@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tableferry.llm import queries, simhash
-from tableferry.llm.vantage_tree import VantageTree, distance, neighbours
+from tableferry.llm.vantage_tree import HALVES, VantageTree, distance, neighbours
 from tests.llm.texts import LONG_TEXT, ODD_TEXTS, documents, lowered_words, prose, write_corpus
 from tests.support import frame, rows
 
@@ -52,17 +52,18 @@ def edited_texts():
     return rng.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize("radius", [0, 3, 9])
+@pytest.mark.parametrize("radius", [0, 1, 3, 4, 9])
 def test_tree_search_finds_each_near_pair_once(radius):
     points = clustered_points(radius, 2500)
-    found = [pair for a, b in neighbours(points, len(points), radius) for pair in zip(a, b)]
+    blocks = [block for half in HALVES for block in neighbours(points, len(points), radius, half)]
+    found = [pair for a, b in blocks for pair in zip(a, b)]
     assert sorted(found) == all_near_pairs(points, radius)
 
 
 def test_triangle_bounds_prune_most_leaves():
     points = np.random.default_rng(0).integers(0, 2**64, 50_000, np.uint64)
-    _, leaves = VantageTree.fit(points, depth=8, radius=3).reach(points[:1000])
-    assert len(leaves) < 0.15 * 1000 * 2**8
+    _, leaves = VantageTree.fit(points, 8, HALVES[0]).reach(points[:1000], radius=1)
+    assert len(leaves) < 0.04 * 1000 * 2**8
 
 
 def test_no_pair_is_lost_or_doubled_at_a_shard_boundary(spark):
