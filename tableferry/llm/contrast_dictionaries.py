@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 MIN_MATCH = 4
 
-_MIN_STEM, _MAX_STEM, _MAX_WORD = 3, 10, 32
+_STEM_LENGTHS, _MAX_WORD = list(range(3, 11)), 32
 _CANDIDATE_STEMS, _DICTIONARY_WORDS = 2000, 1500
 # A stem must be this many times as common in toxic texts, and by this log-likelihood ratio.
 _MIN_LIFT, _MIN_SIGNIFICANCE = 20, 6.0
@@ -34,7 +34,8 @@ def train_segments(sample: DataFrame) -> tuple[list[str], list[str]]:
     stems = _marking_stems(sample.select("label", _stems_of("words").alias("stems")))
     if not stems:
         return [], []
-    words = sample.select("label", F.explode("words").alias("word")).groupBy("label", "word").count()
+    held = sample.select("label", F.explode("words").alias("word"))
+    words = held.groupBy("label", "word").count()
     is_marked = F.arrays_overlap(_stems_of(F.array("word")), F.lit(stems))
     marked = words.where(F.col("label") & is_marked & (F.length("word") <= _MAX_WORD))
     commonest = marked.orderBy(F.desc("count"), "word").take(_DICTIONARY_WORDS)
@@ -46,7 +47,7 @@ def _stems_of(words: Column | str) -> Column:
     """The beginnings of the words, and each whole word with a space to close it."""
 
     def stems(word: Column) -> Column:
-        lengths = F.filter(F.lit(list(range(_MIN_STEM, _MAX_STEM + 1))), lambda n: n < F.length(word))
+        lengths = F.filter(F.lit(_STEM_LENGTHS), lambda length: length < F.length(word))
         beginnings = F.transform(lengths, lambda length: F.left(word, length))
         return F.array_append(beginnings, F.concat(word, F.lit(" ")))
 
@@ -83,7 +84,8 @@ def _marking_stems(texts: DataFrame) -> list[str]:
 
     chosen: set[str] = set()
     while in_toxic := Counter(s for stems in unexplained for s in stems if s in in_ordinary):
-        gain, _, best = max((significance(n, in_ordinary[s]), len(s), s) for s, n in in_toxic.items())
+        offers = ((significance(n, in_ordinary[s]), len(s), s) for s, n in in_toxic.items())
+        gain, _, best = max(offers)
         if gain < _MIN_SIGNIFICANCE:
             break
         chosen.add(best)

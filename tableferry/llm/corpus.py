@@ -13,7 +13,8 @@ from tableferry.sources.table import scan_table
 
 _DOC_ID = Field("doc_id", "bigint")
 DOCUMENTS = TableSpec(
-    "documents", (_DOC_ID, Field("text"), Field("lang"), Field("source"), Field("n_chars", "bigint"))
+    "documents",
+    (_DOC_ID, Field("text"), Field("lang"), Field("source"), Field("n_chars", "bigint")),
 )
 LABELS = TableSpec("labels", (_DOC_ID, Field("quality", "int"), Field("toxic", "int")))
 PAGES = TableSpec("pages", (Field("page_id", "bigint"), Field("url"), Field("html")))

@@ -57,7 +57,8 @@ def write_shard(
     examples = np.zeros(codes.max(initial=-1) + 1, np.int64)
     examples[codes] = np.arange(len(codes))
     rows = np.stack([column[examples] for column in columns])
-    write_arrays(f"{folder}/{shard}", [narrowed(directory), keys, *map(narrowed, (codes[order], rows))])
+    arrays = narrowed(directory), keys, narrowed(codes[order]), narrowed(rows)
+    write_arrays(f"{folder}/{shard}", arrays)
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:

@@ -224,7 +224,7 @@ class _Counter:
             counts = sums["ends"] - sums["less_count"]
             columns = [counts]
             if n < self.order:
-                total, once = (sums["precedes"] - sums[less] for less in ("less_total", "less_once"))
+                total, once = (sums["precedes"] - sums[f"less_{of}"] for of in ("total", "once"))
                 columns += [total, once, sums["twice"], sums["more"]]
             write_shard(f"{self.folder}/order-{n}", shard, self.shards, hash_rows(words), columns)
             tally = [int(counts.sum()), *np.bincount(np.minimum(counts, 5), minlength=6)[1:]]
@@ -267,11 +267,12 @@ class _Scorer:
         starts = offsets_of(tokens.per_text)[:-1]
         counts = tokens.training_counts(model.n_texts)
         all_counts = model.n_tokens + _BASE_SMOOTHING * (model.vocabulary_size + 1)
+        unigram = (counts + _BASE_SMOOTHING) / all_counts
         score = np.add.reduceat(np.log10(self._probabilities(tokens)), starts)
         columns = {
             "n_tokens": tokens.per_text,
             "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10((counts + _BASE_SMOOTHING) / all_counts), starts),
+            "base_score": np.add.reduceat(np.log10(unigram), starts),
             "score": score,
             "perplexity": 10 ** (-score / tokens.per_text),
         }

@@ -50,7 +50,8 @@ class MinHash:
         lowest_of_each_bin = sum(1 << shift for shift in range(0, _WORD_BITS, self.bits))
 
         def differing_bins(difference: Column) -> Column:
-            folded = reduce(Column.bitwiseOR, (F.shiftright(difference, i) for i in range(self.bits)))
+            shifted = (F.shiftright(difference, shift) for shift in range(self.bits))
+            folded = reduce(lambda x, y: x.bitwiseOR(y), shifted)
             return F.bit_count(folded.bitwiseAND(lowest_of_each_bin))
 
         def compare(pair: Column) -> Column:

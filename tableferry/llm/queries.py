@@ -54,7 +54,8 @@ def language_model_scores(
     model = kneser_ney.train_language_model(docs.where(~F.col("held_out")), model_dir)
     train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
     return kneser_ney.score_documents(docs, model).select(
-        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+        *("doc_id", "held_out", "n_tokens", "n_known", train_tokens),
+        *("base_score", "score", "perplexity"),
     )
 
 

@@ -24,7 +24,7 @@ from tableferry.sources.workspace import staged
 # The score that the calibrated threshold is mapped to.
 TOXIC_FROM = 0.7
 
-# Below 64 bytes zstandard stores literals raw, so lengths differ by the dictionaries' matches alone.
+# Below 64 bytes zstandard stores literals raw, so lengths differ only by the dictionaries' matches.
 _WINDOW, _STRIDE = 60, 44
 # zstandard gives up on input that barely shrinks. A run of zeros makes every window shrink enough.
 _ZERO_RUN = 24
@@ -162,7 +162,8 @@ def _calibrate(sample: DataFrame) -> tuple[np.ndarray, float]:
         counts[int(toxic)] += np.bincount(gains, minlength=_MAX_GAIN + 1)
     ordinary, toxic = np.log((counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True))
     # A greater gain is never less evidence, and no gain is never evidence of toxicity.
-    log_odds = np.maximum.accumulate(np.append(min(toxic[0] - ordinary[0], 0), (toxic - ordinary)[1:]))
+    ratios = toxic - ordinary
+    log_odds = np.maximum.accumulate([min(ratios[0], 0), *ratios[1:]])
     weighed = sorted((weigh_evidence(gains, log_odds), toxic) for toxic, gains in texts)
     return log_odds, _best_threshold(weighed)
 

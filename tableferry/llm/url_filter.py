@@ -57,7 +57,7 @@ class UrlModel:
 
 
 def match_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Add the ``url``'s ``host`` and ``path``, and the longest fitting ``rule`` and its ``verdict``.
+    """Add each ``url``'s ``host``, ``path``, longest fitting ``rule``, and that rule's ``verdict``.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the
     path from there to ``?`` or ``#``. Both are empty for null or without ``://``. Of equally long
@@ -93,7 +93,8 @@ def fit_url_model(
     sums = [F.sum(verdict).alias(verdict) for verdict in VERDICTS]
     shapes = examples.where(~held_back).groupBy(_shape("url").alias("shape")).agg(*by_verdict)
     windows = shapes.withColumn("window", _windows(max_context)).groupBy("window").agg(*sums)
-    grams = materialize(windows.withColumn("gram", _endings(max_context)).groupBy("gram").agg(*sums))
+    endings = windows.withColumn("gram", _endings(max_context))
+    grams = materialize(endings.groupBy("gram").agg(*sums))
     contexts = grams.groupBy(_context().alias("context")).agg(
         *(F.sum(verdict).alias(f"{verdict}_seen") for verdict in VERDICTS),
         *(F.count_if(F.col(verdict) > 0).alias(f"{verdict}_kinds") for verdict in VERDICTS),
@@ -122,7 +123,9 @@ def score_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
     return lookup(rows, scores, [key], "left").drop(key)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel | None = None) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel | None = None
+) -> DataFrame:
     """Give every row a ``verdict``: that of its rule, and otherwise that of the model.
 
     Without a ``model``, one is fitted to the rules' verdicts on these pages. The columns of

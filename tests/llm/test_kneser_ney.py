@@ -86,7 +86,8 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order):
     assert sum(textbook.probability((*context, word)) for word in outcomes) == pytest.approx(1)
 
     scored = score_documents(documents(spark, texts, score="x"), model).orderBy("doc_id").collect()
-    assert [row.score for row in scored] == pytest.approx(list(map(textbook.score, texts)), rel=1e-9)
+    expected = [textbook.score(text) for text in texts]
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-9)
     assert all(row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens)) for row in scored)
 
 
@@ -120,4 +121,5 @@ def test_hash_arrays_find_their_rows_and_no_others(tmp_path, compact):
     for shard in range(3):
         own = (shard_of(hashes, 3) == shard) & (numbers % 2 == 0)
         write_shard(str(tmp_path), shard, 3, hashes[own], columns[:, own], compact)
-    assert np.array_equal(HashArrays(str(tmp_path), 3, 2).find(hashes), columns * (numbers % 2 == 0))
+    found = HashArrays(str(tmp_path), shards=3, width=2).find(hashes)
+    assert np.array_equal(found, columns * (numbers % 2 == 0))

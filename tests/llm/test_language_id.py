@@ -19,7 +19,8 @@ def model(spark):
     rng = random.Random(1)
     labelled = [(prose(rng, rng.randint(3, 200), name), name) for name in [*SYLLABLES] * 60]
     useless = [(None, "dd"), ("123 !", "dd"), ("unlabelled", None)]
-    return language_id.fit_language_model(frame(spark, labelled + useless, "text string, lang string"))
+    docs = frame(spark, labelled + useless, "text string, lang string")
+    return language_id.fit_language_model(docs)
 
 
 def predictions(spark, model, texts):
@@ -43,7 +44,8 @@ def test_kernel_is_the_normalised_number_of_shared_substrings():
 def test_new_texts_get_their_language_even_if_short(spark, model):
     rng = random.Random(2)
     languages = [*SYLLABLES] * 40
-    found = predictions(spark, model, [prose(rng, rng.choice([4, 300]), name) for name in languages])
+    texts = [prose(rng, rng.choice([4, 300]), name) for name in languages]
+    found = predictions(spark, model, texts)
     assert model.languages == tuple(SYLLABLES)
     assert [language for language, _ in found] == languages
 
@@ -73,7 +75,8 @@ def test_held_out_labels_are_never_learnt(spark, tmp_path):
 
 
 def test_sample_is_bounded_per_label_and_independent_of_partitioning(spark):
-    numbers = spark.range(5000).selectExpr("if(id < 7, 'rare', 'common') AS label", "id % 4000 AS n")
+    label = "if(id < 7, 'rare', 'common') AS label"
+    numbers = spark.range(5000).selectExpr(label, "id % 4000 AS n")
     first, second = (sample_per_label(numbers.repartition(parts), "n", 50) for parts in (2, 5))
     assert sorted(rows(first.groupBy("label").count())) == [("common", 50), ("rare", 7)]
     assert sorted(rows(first)) == sorted(rows(second))

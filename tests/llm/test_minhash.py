@@ -26,7 +26,8 @@ def estimates(spark, scheme, pairs):
 def test_estimate_is_unbiased_and_as_close_as_the_bins_allow(spark, scheme, n_words):
     rng, pairs = random.Random(n_words), []
     for _ in range(80):
-        words, shift = [str(rng.getrandbits(40)) for _ in range(2 * n_words)], rng.randrange(n_words // 2)
+        words = [str(rng.getrandbits(40)) for _ in range(2 * n_words)]
+        shift = rng.randrange(n_words // 2)
         pairs.append((" ".join(words[:n_words]), " ".join(words[shift : shift + n_words])))
     errors = [found - jaccard(*pair) for found, pair in zip(estimates(spark, scheme, pairs), pairs)]
     assert abs(statistics.mean(errors)) < 0.02

@@ -55,7 +55,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     for n in mixed:
         words[n % 4] += len(texts[n].split())
     assert set(mixed) <= set(distinct)
-    assert [words[n] for n in range(4)] == pytest.approx([total * w / 13 for w in (5, 2, 1, 5)], abs=20)
+    targets = [total * weight / 13 for weight in (5, 2, 1, 5)]
+    assert [words[n] for n in range(4)] == pytest.approx(targets, abs=20)
 
     tokenizer = Tokenizer.from_file(corpus.tokenizer_path(corpus.BYTE_TOKENIZER))
     assert sorted(row.doc_id for row in encoded) == mixed

@@ -82,7 +82,8 @@ def test_order_is_by_rejection_per_cost_among_the_documents_still_left():
 
 def test_profile_measures_both_selectivity_and_cost(spark):
     def slow(measure):
-        return F.length(F.sha2(F.repeat(F.lit("x"), measure("n_words").cast("int") * 10**6), 512)) > 0
+        megabytes = F.repeat(F.lit("x"), measure("n_words").cast("int") * 10**6)
+        return F.length(F.sha2(megabytes, 512)) > 0
 
     rules = [Rule("slow", slow), Rule("never", lambda _: F.lit(False)), TOO_SHORT]
     profile = quality.profile_rules(documents(spark, ["few words"] * 30), rules)

@@ -84,7 +84,8 @@ def test_groups_that_span_shards_are_joined(spark, edited_texts):
 def test_query_equals_the_plain_definition_on_odd_texts(spark, tmp_path):
     texts = [*ODD_TEXTS, "two words", LONG_TEXT, f"{LONG_TEXT} more"]
     prints = list(map(plain_fingerprint, texts))
-    result = queries.near_duplicate_components(spark, write_corpus(tmp_path, documents=enumerate(texts)))
+    data = write_corpus(tmp_path, documents=enumerate(texts))
+    result = queries.near_duplicate_components(spark, data)
     expected = zip(range(len(texts)), (f"{p:016x}" for p in prints), plain_components(prints))
     assert sorted(rows(result)) == list(expected)
 
@@ -98,5 +99,6 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
         (6, None, "v"),
         (7, "", "w"),
     ]
-    kept = simhash.drop_near_duplicates(frame(spark, records, "doc_id long, text string, key string"))
+    docs = frame(spark, records, "doc_id long, text string, key string")
+    kept = simhash.drop_near_duplicates(docs)
     assert sorted(rows(kept), key=records.index) == [records[i] for i in (1, 2, 5, 6)]

@@ -78,7 +78,8 @@ def test_scores_equal_a_plain_markov_model(spark):
         plain_log_likelihoods([url for url, given in counted if given == verdict], urls)
         for verdict in (ALLOW, BLOCK)
     )
-    pages = frame(spark, [(*row, "x") for row in enumerate(urls)], "key int, url string, score string")
+    records = [(n, url, "x") for n, url in enumerate(urls)]
+    pages = frame(spark, records, "key int, url string, score string")
     scored = url_filter.score_urls(pages, url_filter.fit_url_model(examples)).orderBy("key")
     expected = [(a - b) / len(characters(url)) for a, b, url in zip(allowed, blocked, urls)]
     assert [row.score for row in scored.collect()] == pytest.approx(expected, abs=1e-7)
@@ -96,6 +97,7 @@ def test_model_carries_the_rules_over_to_unlisted_hosts(spark):
 
 
 def test_without_blocked_examples_everything_is_allowed(spark):
-    pages = frame(spark, [(f"http://{n}.{'org' if n % 2 else 'net'}/",) for n in range(40)], "url string")
+    urls = [(f"http://{n}.{'org' if n % 2 else 'net'}/",) for n in range(40)]
+    pages = frame(spark, urls, "url string")
     judged = url_filter.judge_urls(pages, [UrlRule(ALLOW, "org")])
     assert set(rows(judged.select("verdict"))) == {(ALLOW,)}
