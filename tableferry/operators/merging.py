@@ -75,7 +75,8 @@ def upsert(
     shuffled while the changes are few.
     """
     target, spec = route.target, route.target.spec
-    ranked, history = ["_version", *spec.values], merged_versions(target, dict(source.dtypes)[version])
+    history = merged_versions(target, dict(source.dtypes)[version])
+    ranked = ["_version", *spec.values]
     screened = screen_versions(source, spec, route.mapping, route.parent_rows())
     sound = F.col("disposition") == LOAD
     delivered = route.cleanse(screened.where(sound)).select(spec.key, version, *spec.values)
@@ -86,7 +87,7 @@ def upsert(
             source.sparkSession,
             lambda: materialize(changed_rows(target.read(), winners, spec)),
             lambda: enforce_constraints(stamp_load_date(winners, load_date), spec),
-            lambda: record_once(route.rejects, stamp_load_date(screened[~sound], load_date), "merge"),
+            lambda: record_once(route.rejects, set_aside, "merge"),
         )
         history.append(winners.where(~F.col("_known")))
     untouched = target.read().join(changes, spec.key, "left_anti")

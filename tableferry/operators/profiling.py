@@ -112,4 +112,6 @@ def rule_impact(rows: DataFrame, mapping: Mapping[str, Column]) -> DataFrame:
 def _count(rows: DataFrame, condition: Column | bool = True) -> Column:
     """How many rows of a table, or of the one that an outline stands for, meet a condition."""
     condition = F.lit(condition)
-    return total(F.when(condition, F.col(WEIGHT))) if WEIGHT in rows.columns else F.count_if(condition)
+    if WEIGHT in rows.columns:
+        return total(F.when(condition, F.col(WEIGHT)))
+    return F.count_if(condition)

@@ -47,7 +47,9 @@ class Relation:
         return max((parent.depth + 1 for parent in self.references.values()), default=0)
 
 
-def load_relation(source: DataFrame, relation: Relation, location: str, load_date: datetime) -> None:
+def load_relation(
+    source: DataFrame, relation: Relation, location: str, load_date: datetime
+) -> None:
     """Load rows, unchanged, into an empty target whose parents are loaded.
 
     A row is skipped as ``null_key`` if part of its key is null, else as ``orphan`` if a reference
@@ -91,11 +93,13 @@ def audit_relation(source: DataFrame, relation: Relation, location: str) -> Data
     unknown = spark.range(0).select()
     for column, parent in relation.references.items():
         loaded = scan_table(spark, location, parent.target).select(*parent.key).toDF(column)
-        unknown = unknown.union(target.select(column).distinct().join(loaded, column, "anti").select())
+        named = target.select(column).distinct()
+        unknown = unknown.union(named.join(loaded, column, "left_anti").select())
     figures = side_by_side(
         row_count(source, "source_count"),
         keys.agg(total("count").alias("target_count"), F.count_if(is_bad).alias("bad_keys")),
         row_count(scan_table(spark, location, relation.rejects), "skipped_count"),
         row_count(unknown, "bad_references"),
     )
-    return figures.withColumn("unaccounted_rows", F.expr("source_count - target_count - skipped_count"))
+    unaccounted = F.expr("source_count - target_count - skipped_count")
+    return figures.withColumn("unaccounted_rows", unaccounted)

@@ -33,7 +33,8 @@ def repair(source: DataFrame, route: Route, load_date: datetime | None = None) -
     spec, stored = target.spec, target.read()
     marked = mark_faults(source, spec, parents, exceeds_widths(route.mapping, spec.widths))
     with sorted_out(marked, spec.key, source) as (usable, unusable):
-        repairs = find_repairs(mark_faults(stored, spec, parents), route.cleanse(usable), unusable, spec)
+        held = mark_faults(stored, spec, parents)
+        repairs = find_repairs(held, route.cleanse(usable), unusable, spec)
         repairs, _ = run_together(
             spark, lambda: materialize(repairs), lambda: route.rejects.replace(unusable)
         )

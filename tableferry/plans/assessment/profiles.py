@@ -55,7 +55,8 @@ def write_profiles(spark: SparkSession, data_dir: str, folder: str) -> dict[str,
     with scratch_folder(spark) as scratch:
         outlines = {}
         for entity in ENTITIES:
-            shrunk = outline(scan_table(spark, data_dir, entity.source), entity.details, ["order_status"])
+            source = scan_table(spark, data_dir, entity.source)
+            shrunk = outline(source, entity.details, exact=["order_status"])
             outlines[entity] = materialize(shrunk, f"{scratch}/{entity.name}")
         profiles = {
             "null_profile": per_entity(lambda e: count_nulls(outlines[e], e.details)),

@@ -54,7 +54,8 @@ def pending_rows(spark: SparkSession, data_dir: str, target_dir: str | None = No
     stored = per_entity(
         lambda entity: row_count(scan_table(spark, target_dir or data_dir, entity.target))
     )
-    rows = row_disposition(spark, data_dir, target_dir).unionByName(stored, allowMissingColumns=True)
+    classed = row_disposition(spark, data_dir, target_dir)
+    rows = classed.unionByName(stored, allowMissingColumns=True)
     return rows.groupBy("entity").agg(
         F.count("disposition").alias("source_count"),
         F.max("row_count").alias("target_count"),

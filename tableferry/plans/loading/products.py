@@ -55,8 +55,8 @@ def migrate_product_sales(
 def _validate(warehouse: Warehouse, data_dir: str) -> DataFrame:
     spark, by_name = warehouse.spark, {relation.source.name: relation for relation in RELATIONS}
     audits = {
-        name: audit_relation(scan_table(spark, data_dir, relation.source), relation, warehouse.folder)
-        for name, relation in by_name.items()
+        name: audit_relation(scan_table(spark, data_dir, r.source), r, warehouse.folder)
+        for name, r in by_name.items()
     }
     path = new_folder(spark, "validation", warehouse.reports_dir)
     report = materialize(labelled("table_name", audits), path)

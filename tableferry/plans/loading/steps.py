@@ -39,5 +39,6 @@ def _name_legacy_tables(spark: SparkSession, data_dir: str) -> str:
     namespace = new_namespace(spark, "legacy")
     for spec in (entity.source for entity in ENTITIES):
         path = qualified(spark, f"{data_dir}/{spec.name}.parquet")
-        spark.catalog.createTable(f"{namespace}.{spec.name}", path, "parquet", spec.frame(spark).schema)
+        schema = spec.frame(spark).schema
+        spark.catalog.createTable(f"{namespace}.{spec.name}", path, "parquet", schema)
     return CATALOG + namespace

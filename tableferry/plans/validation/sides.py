@@ -21,7 +21,9 @@ def loaded_parents(spark: SparkSession, target_dir: str, entity: Entity) -> Data
     return scan_table(spark, target_dir, CUSTOMERS.target) if entity.target.parent_key else None
 
 
-def rows_that_should_load(source: DataFrame, parents: DataFrame | None, entity: Entity) -> DataFrame:
+def rows_that_should_load(
+    source: DataFrame, parents: DataFrame | None, entity: Entity
+) -> DataFrame:
     """The source rows without an expected reason to be rejected: no orphans, no repeated ids."""
     if parents is not None:
         source = rows_with_parent(source, parents, entity.target.parent_key)

@@ -40,7 +40,7 @@ class Warehouse:
         entities: Sequence[Entity] = ENTITIES,
         allow_catalog: bool = False,
     ) -> Warehouse:
-        """Open ``target_dir``. A target that it lacks is copied from ``data_dir``, or made empty."""
+        """Open ``target_dir``. A target it lacks is copied from ``data_dir``, or made empty."""
         if namespace_of(target_dir) and not allow_catalog:
             raise ValueError(f"this job needs its targets in a folder, not in {target_dir}")
         warehouse = cls(spark, target_dir or new_folder(spark, "warehouse"))

@@ -117,6 +117,6 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "customer": [(n, "Buyer", None, 0.5, None) for n in [*range(20), 3, None]],
         "part": [(n, "Part", None, None, 1, 2.5) for n in [*range(7), 0]],
         "supplier": [(n, "Supplier", 1, None) for n in [*range(4), None, None]],
-        "orders": with_copies([(n, some_id(22), "O", 9.5, None, None) for n in [*range(55), 7, None]]),
+        "orders": [(n, some_id(22), "O", 9.5, None, None) for n in [*range(55), 7, 8, 8, None]],
         "lineitem": with_copies([sale_line() for _ in range(600)]),
     }

@@ -103,7 +103,8 @@ def test_each_looser_reading_gives_its_day(spark, tmp_path):
 
 def test_flags_are_scored_by_each_order_s_latest_decided_review(spark, tmp_path):
     usual = [loaded_order(n, 1, Decimal("10.25")) for n in range(200)]
-    verdicts = [(900, False), (900, True), (900, None), (1, False), (2, True), (901, True), (-1, True)]
+    verdicts = [(900, False), (900, True), (900, None), (1, False), (2, True)]
+    verdicts += [(901, True), (-1, True)]
     data = write_tables(
         tmp_path,
         reporting_orders=[*usual, loaded_order(900, 1, Decimal(1025)), loaded_order(901, 1)],

@@ -56,7 +56,8 @@ def test_from_a_bare_source_to_published_views(spark, tmp_path, in_catalog):
 
     def run(job):
         result_dir = str(tmp_path / job)
-        assert main([job, str(source), "--target-dir", target, "--result-dir", result_dir], spark) == 0
+        options = ["--target-dir", target, "--result-dir", result_dir]
+        assert main([job, str(source), *options], spark) == 0
         return sorted(rows(pq.read_table(result_dir)))
 
     assert run("create_targets") == [("customers", 1, 0, 0, 0, 0, 1), ("orders", 2, 0, 0, 2, 0, 0)]

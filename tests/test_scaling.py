@@ -121,7 +121,8 @@ def test_lost_values_push_their_null_tests_to_the_scans(spark, small_dir):
 
 def test_filter_on_lost_values_reaches_both_scans(spark, small_dir):
     narrowed = validation.lost_amounts(spark, small_dir).where("order_id = 7")
-    assert narrowed._jdf.queryExecution().executedPlan().toString().count("EqualTo(order_id,7)") == 2
+    plan = narrowed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("EqualTo(order_id,7)") == 2
 
 
 def test_look_back_merges_nothing_in_one_task(spark, like_a_cluster, written_plans):
