@@ -64,13 +64,12 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's language, and that language's share of all positive responses."""
+        """Each text's language: the one whose regression responds most, and that response."""
         responses = self.spectrum.project(texts, self.weights)
-        positive = responses.clip(min=0)
-        shares = positive.max(axis=1) / np.maximum(positive.sum(axis=1), np.finfo(float).tiny)
+        scores = responses.max(axis=1).clip(0, 1).round(6)
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
         best = np.array(self.languages)[responses.argmax(axis=1)]
-        return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, shares.round(6), 0.0)
+        return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, scores, 0.0)
 
 
 def distinct_grams(text: str, max_length: int) -> np.ndarray:
@@ -130,8 +129,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, predict("text"))
 
 
-def is_identified(min_score: float = 0.4) -> Column:
-    """Whether ``identify_language`` found a language, and one that stands out from the others."""
+def is_identified(min_score: float = 0.1) -> Column:
+    """Whether ``identify_language`` found a language. Text in an unseen script scores near 0."""
     return (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
 
 

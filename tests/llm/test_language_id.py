@@ -56,6 +56,12 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
         assert 0 <= score <= 1
 
 
+def test_unseen_scripts_are_not_identified_but_single_known_words_are(spark, model):
+    texts = ["это русский текст о разных вещах", "日本語のテキストです", None, "Lichkeit.", "ther"]
+    identified = language_id.identify_language(documents(spark, texts), model)
+    assert sorted(rows(identified.where(language_id.is_identified())[["doc_id"]])) == [(3,), (4,)]
+
+
 def test_long_text_is_judged_by_all_of_it(spark, model):
     text = f"{prose(random.Random(3), 12, 'bb')} " * 300 + LONG_TEXT
     assert predictions(spark, model, [text])[0][0] == "aa"
