@@ -9,12 +9,15 @@ unfinished, and a task that runs twice just writes the same files again.
 
 import json
 import os
-from collections.abc import Iterator
-from itertools import chain
+import re
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +38,7 @@ from tableferry.sources.workspace import staged
 
 _SHARDS = "shard string, n_documents bigint, n_tokens bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
-_ENCODE_BYTES = 128 << 10
+_BYTES_PER_CALL, _WORDS_PER_CALL = 128 << 10, 256
 
 # Tokenizer steps that never let a token depend on anything beyond the nearest white space.
 _WORDWISE_NORMALIZERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")
@@ -105,7 +108,7 @@ def write_token_store(
         tokenizer.no_padding()
         dtype = "<u2" if max(tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
         for number, block in enumerate(row_blocks(batches, shard_bytes)):
-            encoded = (_encode_words if by_word else _encode)(tokenizer, block["text"], dtype)
+            encoded = (_encode_words if by_word else _encode_texts)(tokenizer, block["text"], dtype)
             offsets = encoded.offsets.to_numpy()
             ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
             name = f"part-{TaskContext.get().partitionId():07}-{number:05}"
@@ -147,33 +150,54 @@ def read_token_store(spark: SparkSession, folder: str | os.PathLike) -> DataFram
     return manifest.repartition(tasks, "shard").mapInArrow(read_shards, _DOCUMENTS)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array, dtype: str) -> pa.ListArray:
-    ids, lengths = [np.empty(0, dtype)], []
-    for block in text_blocks([texts], _ENCODE_BYTES):
-        strings = block.to_numpy(zero_copy_only=False).tolist()
-        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        ids.append(np.fromiter(chain.from_iterable(lists), dtype))
-        lengths += map(len, lists)
-    return as_lists(np.concatenate(ids), offsets_of(lengths))
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array, dtype: str) -> pa.ListArray:
+    blocks = (block.to_pylist() for block in text_blocks([texts], _BYTES_PER_CALL))
+    encoded = (tokenizer.encode_batch_fast(block, add_special_tokens=False) for block in blocks)
+    return _gather((encoding.ids for encoding in chain.from_iterable(encoded)), dtype)
 
 
 def _encode_words(tokenizer: Tokenizer, texts: pa.Array, dtype: str) -> pa.ListArray:
-    """The same ids as ``_encode``, with each distinct word passing through the tokenizer once."""
+    """The same ids as ``_encode_texts``, with each distinct word being tokenized once.
+
+    A word of a-z alone is a finished piece, so it goes straight to the tokenizer's model.
+    """
     words, offsets = split_words(texts)
     words = words.dictionary_encode()
-    return expand_pieces(_encode(tokenizer, words.dictionary, dtype), words.indices, offsets)
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    is_piece = np.array(pc.match_substring_regex(words.dictionary, r"\A[a-z]+\z"))
+    of_pieces = ([t.id for t in tokenizer.model.tokenize(piece)] for piece in distinct[is_piece])
+    ids = _gather(chain(of_pieces, _encode_joined(tokenizer, distinct[~is_piece])), dtype)
+    places = np.where(is_piece, is_piece.cumsum(), is_piece.sum() + (~is_piece).cumsum()) - 1
+    return expand_pieces(ids.take(places), words.indices, offsets)
+
+
+def _encode_joined(tokenizer: Tokenizer, words: np.ndarray) -> Iterator[list[int]]:
+    """Each word's ids. A call costs as much as a word does, so many words share one."""
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        spaced = [f" {word}" for word in words[first : first + _WORDS_PER_CALL]]
+        encoding = tokenizer.encode("".join(spaced), add_special_tokens=False)
+        ids, token_starts = encoding.ids, [start for start, _ in encoding.offsets]
+        cuts = np.searchsorted(token_starts, offsets_of(list(map(len, spaced)))).tolist()
+        yield from (ids[start:stop] for start, stop in pairwise(cuts))
+
+
+def _gather(lists: Iterable[list[int]], dtype: str) -> pa.ListArray:
+    ids, offsets = array("I"), [0]
+    for part in lists:
+        ids.fromlist(part)
+        offsets.append(len(ids))
+    return as_lists(np.array(ids, dtype), offsets)
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether a text's ids are certain to be those of its words, one after the other."""
+    """Whether it is certain that words are tokenized one by one, and runs of a-z left whole."""
     normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {"type": None}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     first, *later = splitter.get("pretokenizers") or [splitter]
     return (
         all(n["type"] in _WORDWISE_NORMALIZERS or n == _COLLAPSE_SPACES for n in normalizers)
         and (first["type"] in _SPACE_DROPPING_SPLITTERS or first == _KEEP_LETTERS_DIGITS_AND_SIGNS)
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(t["content"].split() == [t["content"]] for t in definition["added_tokens"])
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
+        and all(re.fullmatch(r"\S*[^a-z\s]\S*", t["content"]) for t in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )

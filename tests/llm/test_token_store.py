@@ -1,6 +1,7 @@
 """The token store against the tokenizer library, and Elias-Fano coding against plain lists."""
 
 import itertools
+import random
 import zlib
 
 import numpy as np
@@ -62,6 +63,14 @@ def test_files_hold_the_library_s_ids_in_order(spark, tmp_path, name, end_id):
     assert one_by_one == [row[-1] for row in stored]
 
 
+def test_words_are_told_apart_however_normalisation_moves_their_characters(spark, tmp_path):
+    rng, characters = random.Random(1), "aAs'1.  \n\u00a0İΣ\u0301\u0323\u0344\u0f73\u1100\u1161🌿"
+    texts = ["".join(rng.choices(characters, k=200)) for _ in range(300)]
+    write_token_store(documents(spark, texts), tmp_path, tokenizer_path(WORD_TOKENIZER), 2)
+    stored = rows(read_token_store(spark, tmp_path).orderBy("start"))
+    assert stored == list(expected_documents(enumerate(texts), WORD_TOKENIZER))
+
+
 def test_null_repeated_and_extreme_ids_are_all_stored(spark, tmp_path):
     records = [(None, "a"), (-(2**63), "b"), (7, "c"), (7, "c"), (7, "d"), (2**63 - 1, None)]
     docs = frame(spark, records[::-1], "doc_id bigint, text string")
@@ -74,5 +83,6 @@ def test_null_repeated_and_extreme_ids_are_all_stored(spark, tmp_path):
 
 def test_query_gives_each_document_s_place_and_checksum(spark, small_dir):
     records = sorted((row["doc_id"], row["text"]) for row in read_records(small_dir, "documents"))
-    expected = [(*row[:3], zlib.crc32(row[3])) for row in expected_documents(records, WORD_TOKENIZER)]
+    stored = expected_documents(records, WORD_TOKENIZER)
+    expected = [(*row[:3], zlib.crc32(row[3])) for row in stored]
     assert sorted(rows(queries.stored_token_ids(spark, small_dir))) == expected
