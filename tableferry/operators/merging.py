@@ -80,6 +80,7 @@ def upsert(
     screened = screen_versions(source, spec, route.mapping, route.parent_rows())
     sound = F.col("disposition") == LOAD
     delivered = route.cleanse(screened.where(sound)).select(spec.key, version, *spec.values)
+    set_aside = stamp_load_date(screened.where(~sound), load_date)
     earlier = probe(history.read(), source, spec.key).select(spec.key, *ranked)
     rivals = earlier.withColumn("_known", F.lit(True)).union(delivered.select("*", F.lit(False)))
     with staged(latest_versions(rivals, [spec.key], [*ranked, "_known"])) as winners:
