@@ -2,7 +2,8 @@
 
 A source is first repeated whole as often as fits its target. The remaining budget is filled from
 a count of its documents per exact size, and then that many documents of each size are drawn.
-Only the counts, never the documents, meet in one task.
+Only the counts, never the documents, meet in one task. The draw ends in one cutoff per source and
+size, which each document is held against where it lies.
 """
 
 from collections.abc import Mapping
@@ -10,7 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.llm.expressions import spare_name
@@ -19,8 +20,12 @@ from tableferry.sources.workspace import materialize, staged
 
 # The part of a budget that is left to the knapsack, whose table has about that many cells.
 _KNAPSACK_BUDGET = 1 << 15
-_BROADCAST_ROWS = 200_000
-_QUOTAS = "source string, size bigint, quota bigint, epochs int, source_size bigint, target double"
+# A cutoff takes about 150 bytes. More than this many are joined by a shuffle.
+_BROADCAST_ROWS = 1_000_000
+_QUOTAS = """
+    source string, size bigint, source_size bigint, target double,
+    repeats int, quota bigint, lots bigint
+"""
 
 
 def share_budget(
@@ -72,7 +77,7 @@ def plan_mix(
     of the sizes and defaults to their sum. Null is a source like any other, and a source without
     a weight gets nothing. A null size counts as 0; such rows are taken only with whole repeats
     of their source. Repeated rows and null ids count as documents of their own. The same seed
-    gives the same mix under any partitioning.
+    takes the same ids as often under any partitioning, and no rows give no rows.
     """
     if min(weights.values(), default=0) < 0:
         raise ValueError("weights must not be negative")
@@ -80,24 +85,26 @@ def plan_mix(
     kind = F.struct(F.col("source").cast("string").alias("source"), size.alias("size"))
     draw = F.xxhash64(F.lit(seed), "doc_id")
     with staged(docs.select(kind.alias("kind"), draw.alias("draw"))) as drawn:
-        counts = drawn.groupBy("kind").count()
-        quotas = _quotas(counts.select("kind.*", "count"), weights, budget, max_repeats)
-        choices = materialize(_locate_quotas(drawn, counts, quotas))
-
-    key, choice = spare_name(docs, "kind"), spare_name(docs, "choice")
-    choices = choices.toDF(key, choice)
-    if choices.count() <= _BROADCAST_ROWS:
-        choices = F.broadcast(choices)
-    chosen = F.col(choice)
-    lot = F.pmod(draw, chosen.lots)
-    place = F.row_number().over(Window.partitionBy(key, lot).orderBy(draw))
-    extra = (lot < chosen.last_lot) | ((lot == chosen.last_lot) & (place <= chosen.from_last_lot))
-    outcome = {
-        "source_size": chosen.source_size,
-        "target": chosen.target,
-        "copies": chosen.epochs + extra.cast("int"),
-    }
-    return lookup(docs.withColumn(key, kind), choices, [key]).withColumns(outcome).drop(key, choice)
+        counts = drawn.groupBy("kind.source", "kind.size").count()
+        cutoffs = materialize(_cutoffs(drawn, _quotas(counts, weights, budget, max_repeats)))
+
+    key, holder = spare_name(docs, "kind"), spare_name(docs, "cutoff")
+    cutoffs = cutoffs.select("kind", F.struct(*cutoffs.drop("kind").columns)).toDF(key, holder)
+    if cutoffs.count() <= _BROADCAST_ROWS:
+        cutoffs = F.broadcast(cutoffs)
+    located, cutoff = lookup(docs.withColumn(key, kind), cutoffs, [key]), F.col(holder)
+
+    def with_copies(rows: DataFrame, is_drawn: Column) -> DataFrame:
+        outcome = {"source_size": cutoff.source_size, "target": cutoff.target}
+        copies = cutoff.repeats + is_drawn.cast("int")
+        return rows.withColumns(outcome | {"copies": copies}).drop(key, holder)
+
+    # A quota can end among equal draws only if rows share an id, so only those are ever ranked.
+    is_tied = (cutoff.quota > 0) & (draw == cutoff.draw)
+    place = F.row_number().over(Window.partitionBy(key).orderBy(draw))
+    is_ahead = F.array(F.pmod(draw, cutoff.lots), draw) < F.array(cutoff.lot, cutoff.draw)
+    settled = with_copies(located.where(~is_tied), is_ahead)
+    return settled.union(with_copies(located.where(is_tied), place <= cutoff.quota))
 
 
 def mix_sources(
@@ -116,7 +123,7 @@ def mix_sources(
 def _quotas(
     counts: DataFrame, weights: Mapping[str | None, float], budget: float | None, max_repeats: int
 ) -> DataFrame:
-    """For each source and size, the number of documents to take beyond the whole ``epochs``."""
+    """For each source and size, the ``repeats`` of all its documents and the ``quota`` beyond."""
     totals = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("count")))
     source_sizes = dict(totals.collect())
     budget = sum(source_sizes.values()) if budget is None else budget
@@ -127,40 +134,40 @@ def _quotas(
         source = histogram["source"][0].as_py()
         total, target = source_sizes[source], targets[source]
         epochs, remainder = divmod(round(target), max(total, 1))
-        quota = fit_budget(histogram["size"].to_numpy(), histogram["count"].to_numpy(), remainder)
-        constants = {"epochs": np.int32(epochs), "source_size": total, "target": float(target)}
-        columns = {"source": histogram["source"], "size": histogram["size"], "quota": quota}
-        return pa.table(columns | {name: np.full(len(quota), v) for name, v in constants.items()})
-
-    return counts.groupBy("source").applyInArrow(fit_source, _QUOTAS)
-
+        available = histogram["count"].to_numpy()
+        taken = fit_budget(histogram["size"].to_numpy(), available, remainder)
+        columns = {
+            "source": histogram["source"],
+            "size": histogram["size"],
+            "source_size": np.full(len(taken), total),
+            "target": np.full(len(taken), float(target)),
+            "repeats": (epochs + taken // available).astype(np.int32),
+            "quota": taken % available,
+            "lots": np.ceil(np.sqrt(available)).astype(np.int64),
+        }
+        return pa.table(columns)
+
+    quotas = counts.groupBy("source").applyInArrow(fit_source, _QUOTAS)
+    return quotas.withColumn("kind", F.struct("source", "size")).drop("source", "size")
+
+
+def _cutoffs(drawn: DataFrame, quotas: DataFrame) -> DataFrame:
+    """For each source and size, the ``lot`` and the ``draw`` in it at which its quota ends.
+
+    ``n`` documents are dealt into about ``sqrt(n)`` lots, so neither a lot nor the list of lots is
+    large, even if a third of the corpus has one source and size.
+    """
+    lot = F.pmod("draw", "lots")
+    dealt = lookup(drawn, quotas, ["kind"]).withColumn("lot", lot).drop("draw")
+    last_lots = lookup(drawn, _end_of_quota(dealt, "lot"), ["kind"]).where(lot == F.col("lot"))
+    return _end_of_quota(last_lots, "draw")
 
-def _locate_quotas(drawn: DataFrame, counts: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Deal the documents of a source and size into lots, and find the lot where its quota ends.
 
-    ``n`` documents make about ``sqrt(n)`` lots, so neither a lot nor the list of lots is large,
-    even if a third of the corpus has one source and size.
-    """
-    lots = counts.select("kind", F.ceil(F.sqrt("count")).alias("lots"))
-    lot_sizes = (
-        lookup(drawn, lots, ["kind"])
-        .groupBy("kind", "lots", F.pmod("draw", "lots").alias("lot"))
-        .count()
-    )
-    before = F.sum("count").over(Window.partitionBy("kind").orderBy("lot")) - F.col("count")
-    wanted = F.col("quota") - F.col("before")
-    choice = F.struct(
-        F.col("lot").alias("last_lot"),
-        wanted.alias("from_last_lot"),
-        *("lots", "epochs", "source_size", "target"),
-    )
-    return (
-        lot_sizes.withColumn("before", before)
-        .join(quotas.withColumn("kind", F.struct("source", "size")), "kind")
-        .where(wanted >= 0)
-        .groupBy("kind")
-        .agg(F.max(choice).alias("choice"))
-    )
+def _end_of_quota(rows: DataFrame, order: str) -> DataFrame:
+    """Per kind, the lowest value whose rows don't all fit, with the ``quota`` left for them."""
+    before = F.sum("count").over(Window.partitionBy("kind").orderBy(order)) - F.col("count")
+    left = rows.groupBy(*rows.columns).count().withColumn("quota", F.col("quota") - before)
+    return left.where("quota >= 0 AND quota < count").drop("count")
 
 
 def _nearest_subset(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:

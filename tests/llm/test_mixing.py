@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tableferry.llm import mixing, queries
 from tests.llm.texts import LONG_TEXT, write_corpus
-from tests.support import bag, frame, rows
+from tests.support import bag, final_plan, frame, rows
 
 
 @settings(deadline=None)
@@ -60,6 +60,13 @@ def test_mix_meets_its_targets_despite_a_hot_group_of_repeated_rows(spark):
     assert bag(mixing.mix_sources(docs, weights, budget=240_000, seed=1)) != mixed
 
 
+def test_documents_with_ids_of_their_own_are_not_shuffled(spark):
+    docs = spark.range(900).selectExpr("id AS doc_id", "id % 2 AS source", "1 + id % 7 AS size")
+    mixed = mixing.mix_sources(docs, {"0": 3, "1": 1}, budget=2000)
+    assert "Exchange hashpartitioning" not in final_plan(mixed)
+    assert sorted(rows(mixed.groupBy("source").sum("size"))) == [(0, 1500), (1, 500)]
+
+
 def test_query_weighs_sources_by_code_point_with_null_last(spark, tmp_path):
     sources = ["Z", "a", "\uffff", "🌿", None]
     records = [(n, "two words", None, sources[n % 5]) for n in range(150)]
