@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter by language and toxicity, deduplicate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. In every stage any column may be null, texts
+count in full however long they are, other columns are dropped whatever their names, and no rows
+give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,31 +16,50 @@ from tableferry.sources.workspace import materialize, new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages which the corpus is labelled with."""
+    """Drop the documents that are in none of the languages which the corpus is labelled with.
+
+    Texts that are null or have no letter go too. A null ``lang`` only keeps a row from teaching
+    the model, but if no row has one, nothing is kept. Repeated rows share their fate.
+    """
     identified = language_id.identify_language(docs, language_id.fit_language_model(docs))
     return identified.where(language_id.is_identified()).select(DOCUMENTS.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic, under a model of those that have labels."""
+    """Drop the documents that score as toxic, under a model of those that have labels.
+
+    Null and empty texts stay, and so does everything unless both classes are among the labelled
+    documents. Repeated rows share their fate.
+    """
     model = toxicity.fit_toxicity_model(docs, scan_table(spark, sf_dir, LABELS))
     scored = toxicity.score_toxicity(docs, model)
     return scored.where(F.col("predicted") == 0).select(DOCUMENTS.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Null and empty texts form one group. Of rows that share an id one stays, and a row without an
+    id goes by a hash of its text.
+    """
     return simhash.drop_near_duplicates(docs).select(DOCUMENTS.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its weight; a repeated document keeps its id."""
+    """Thin out or repeat each source to its weight; a repeated document keeps its id.
+
+    Null is a source of its own, and repeated rows count as separate documents. A text without
+    words is taken only as often as its whole source is.
+    """
     sized = docs.select(DOCUMENTS.columns).withColumn("size", corpus.word_count())
     return mixing.mix_sources(sized, corpus.source_weights(docs)).drop("size")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's ``doc_id``, ``source``, ``n_tokens`` and token ``ids``."""
+    """Give each document's ``doc_id``, ``source``, ``n_tokens`` and token ``ids``.
+
+    Every row is encoded, repeats included. A null or empty text has no ids.
+    """
     codec = bpe.BytePairCodec.from_file(corpus.tokenizer_path(corpus.BYTE_TOKENIZER))
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
     return bpe.encode(docs, codec).select("doc_id", "source", n_tokens, "ids")
