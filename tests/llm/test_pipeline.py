@@ -1,4 +1,4 @@
-"""The whole pipeline on a corpus with planted cases, and every query on empty tables."""
+"""The pipeline on planted cases, its stages on odd rows, and every query on empty tables."""
 
 import random
 from collections import Counter
@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tableferry.llm import corpus, queries
-from tests.llm.texts import SYLLABLES, prose, with_insults, write_corpus
+from tests.llm.texts import LONG_TEXT, SYLLABLES, prose, with_insults, write_corpus
+from tests.support import frame
 
 QUERIES = [
     queries.stored_token_ids,
@@ -30,6 +31,33 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        (corpus_pipeline.keep_known_languages, [1, 2, 2, None]),
+        (corpus_pipeline.drop_toxic, [1, 2, 2, 3, 4, None]),
+        (corpus_pipeline.drop_near_duplicates, [1, 2, 3, None]),
+        (corpus_pipeline.mix_sources, [1, *[2, 2, 3, 4, None] * 3]),
+        (corpus_pipeline.encode_tokens, [1, 2, 2, 3, 4, None]),
+    ],
+    ids=[name for name, _ in corpus_pipeline.STAGES],
+)
+def test_stage_copes_with_odd_rows_and_clashing_columns(spark, tmp_path, stage, kept_ids):
+    records = [
+        (1, LONG_TEXT, "aa", "long", None),
+        *[(2, "ther hean onre", "aa", None, 14)] * 2,
+        (3, None, None, None, None),
+        (4, "", "aa", None, 0),
+        (None, "inedth haaten", None, None, 13),
+    ]
+    docs = frame(spark, records, "doc_id long, text string, lang string, source string, n long")
+    clashing = "score lang_pred predicted label fingerprint key size copies kind ids".split()
+    docs = docs.toDF(*corpus.DOCUMENTS.columns).selectExpr("*", *(f"'x' {c}" for c in clashing))
+    result = stage(spark, docs, write_corpus(tmp_path))
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept_ids)
+    assert result.columns == corpus.DOCUMENTS.columns or stage is corpus_pipeline.encode_tokens
+
+
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     rng = random.Random(1)
     languages = [rng.choice([*SYLLABLES]) for _ in range(240)]
