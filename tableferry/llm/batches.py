@@ -14,6 +14,7 @@ def row_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa
     """
     pending, room = [], max_bytes
     for batch in batches:
+        _release_freed_memory()
         texts = batch["text"].fill_null("")
         batch = batch.set_column(batch.schema.get_field_index("text"), "text", texts)
         # Every row is charged a little, so that a block of empty texts ends too.
@@ -29,6 +30,7 @@ def row_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa
                 pending, room = [], max_bytes
     if pending:
         yield pa.concat_batches(pending)
+    _release_freed_memory()
 
 
 def text_blocks(columns: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
@@ -77,3 +79,9 @@ def grouped(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndar
     starts = run_starts(keys).tolist()
     for start, stop in zip(starts, [*starts[1:], len(keys)]):
         yield int(keys[start]), values[start:stop]
+
+
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and Arrow's and NumPy's allocators would each keep a peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

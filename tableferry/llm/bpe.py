@@ -27,7 +27,7 @@ from tableferry.llm.pair_index import Merges, PairIndex
 _PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -60,16 +60,11 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        longest_first = sorted(self.special_ids, key=len, reverse=True)
-        special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        split = [pa.array(_split(text, special), pa.binary()) for text in texts.to_pylist()]
-        # Special tokens lead, so that they are the first distinct pieces and skip the merging.
+        pieces, offsets = self._pieces(texts)
         skipped = len(self.special_ids)
-        leading = pa.array(list(self.special_ids), pa.binary())
-        pieces = pa.concat_arrays([leading, *split]).dictionary_encode()
         fixed = pa.array([[i] for i in self.special_ids.values()], pa.list_(pa.int32()))
         ids = pa.concat_arrays([fixed, self._merge(pieces.dictionary[skipped:])])
-        return expand_pieces(ids, pieces.indices[skipped:], offsets_of([len(p) for p in split]))
+        return expand_pieces(ids, pieces.indices[skipped:], offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -80,6 +75,18 @@ class BytePairCodec:
         joined = pc.binary_join(as_lists(tokens, offsets), b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
+    def _pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of all texts, and where each text starts among them.
+
+        One copy of each special token leads uncounted, so these are the first distinct pieces.
+        """
+        longest_first = sorted(self.special_ids, key=len, reverse=True)
+        special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        split = [pa.array(_split(text.as_py(), special), pa.binary()) for text in texts]
+        leading = pa.array(list(self.special_ids), pa.binary())
+        pieces = pa.concat_arrays([leading, *split]).dictionary_encode()
+        return pieces, offsets_of([len(of_text) for of_text in split])
+
     def _merge(self, pieces: pa.Array) -> pa.ListArray:
         offsets = offsets_of(pc.binary_length(pieces).to_numpy())
         content = pc.binary_join(as_lists(pieces, [0, len(pieces)]), b"")[0].as_py()

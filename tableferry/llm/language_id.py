@@ -52,6 +52,29 @@ class Spectrum:
         return rows
 
 
+class Landmarks:
+    """Passages whose presence vectors are held at one bit per n-gram, to keep fitting small."""
+
+    def __init__(self, passages: Sequence[str], max_length: int):
+        grams = np.unique(np.concatenate([distinct_grams(p, max_length) for p in passages]))
+        self.spectrum = Spectrum(grams, max_length)
+        self._bits, self._scales = map(np.array, zip(*map(self._pack, passages)))
+
+    def __len__(self) -> int:
+        return len(self._scales)
+
+    def kernel(self, texts: Sequence[str]) -> np.ndarray:
+        """The kernel value of each text with each landmark."""
+        values = np.empty((len(texts), len(self)))
+        for row, (bits, scale) in zip(values, map(self._pack, texts)):
+            row[:] = scale * self._scales * np.bitwise_count(self._bits & bits).sum(axis=1)
+        return values
+
+    def _pack(self, text: str) -> tuple[np.ndarray, float]:
+        (row,) = self.spectrum.presence([text])
+        return np.packbits(np.pad(row > 0, (0, -len(row) % 64))).view(np.uint64), row.max()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights`` is the landmarks' presence vectors times their dual coefficients.
@@ -103,14 +126,13 @@ def fit_language_model(
             nothing = Spectrum(np.zeros(1, np.uint64), max_gram_length)
             return LanguageModel((UNDETERMINED,), nothing, np.zeros((1, 1)))
         passages = _draw_landmarks(sample, max(landmarks // len(languages), 1))
-        grams = np.unique(np.concatenate([distinct_grams(p, max_gram_length) for p in passages]))
-        spectrum = Spectrum(grams, max_gram_length)
-        products = _kernel_products(sample, spectrum, passages, languages)
+        basis = Landmarks(passages, max_gram_length)
+        products = _kernel_products(sample, basis, languages)
 
-    basis = spectrum.presence(passages)
-    system = products[:, : len(passages)] + ridge * basis @ basis.T
-    coefficients = np.linalg.lstsq(system, products[:, len(passages) :], rcond=1e-12)[0]
-    return LanguageModel(languages, spectrum, basis.T @ coefficients)
+    system = products[:, : len(basis)] + ridge * basis.kernel(passages)
+    coefficients = np.linalg.lstsq(system, products[:, len(basis) :], rcond=1e-12)[0]
+    weights = sum(basis.spectrum.presence([p]).T * row for p, row in zip(passages, coefficients))
+    return LanguageModel(languages, basis.spectrum, weights)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -144,16 +166,14 @@ def _draw_landmarks(sample: DataFrame, per_language: int) -> list[str]:
     return sorted({row.passage for row in passages.where(F.col("place") <= per_language).collect()})
 
 
-def _kernel_products(
-    sample: DataFrame, spectrum: Spectrum, passages: list[str], languages: tuple[str, ...]
-) -> np.ndarray:
+def _kernel_products(sample: DataFrame, basis: Landmarks, languages: tuple[str, ...]) -> np.ndarray:
     """``K'[K Y]`` for the sample's kernel values ``K`` and one-hot languages ``Y``, from tasks."""
-    shape = len(passages), len(passages) + len(languages)
+    shape = len(basis), len(basis) + len(languages)
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        basis, total = spectrum.presence(passages).T, np.zeros(shape)
+        total = np.zeros(shape)
         for block in row_blocks(batches, _BLOCK_BYTES):
-            kernel = spectrum.project(block["text"].to_pylist(), basis)
+            kernel = basis.kernel(block["text"].to_pylist())
             targets = np.array(block["label"].to_pylist())[:, None] == np.array(languages)
             total += kernel.T @ np.hstack([kernel, targets])
         yield pa.record_batch({"total": [total.tobytes()]})

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tableferry.llm.batches import grouped, offsets_of
+from tableferry.llm.batches import grouped
 
 _NONE = -1
+_FILING_BLOCK = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -47,20 +48,21 @@ class PairIndex:
     def __init__(self, merges: Merges, symbols: np.ndarray, offsets: np.ndarray):
         self._merges = merges
         # A separator around every piece matches no rule, so no merge crosses it.
-        self._symbols = np.insert(symbols.astype(np.int32), offsets, _NONE)
+        self._symbols = np.insert(symbols.astype(np.int32, copy=False), offsets, _NONE)
         self._separators = offsets + np.arange(len(offsets))
         positions = np.arange(len(self._symbols), dtype=np.int32)
         self._next, self._previous = positions + 1, positions - 1
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        self._file(positions[:-1])
+        for start in range(0, len(positions) - 1, _FILING_BLOCK):
+            self._file(positions[:-1][start : start + _FILING_BLOCK])
 
     def merge_all(self) -> tuple[np.ndarray, np.ndarray]:
         """Merge until no rule applies. Returns the token ids and each piece's offset in them."""
         while self._active:
             self._apply(heapq.heappop(self._active))
-        alive = self._symbols != _NONE
-        return self._symbols[alive], offsets_of(alive)[self._separators]
+        alive = np.flatnonzero(self._symbols != _NONE)
+        return self._symbols[alive], np.searchsorted(alive, self._separators)
 
     def _file(self, positions: np.ndarray) -> None:
         symbols = self._symbols

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tableferry.llm import language_id, queries
-from tableferry.llm.language_id import Spectrum, distinct_grams
+from tableferry.llm.language_id import Landmarks
 from tableferry.llm.sampling import sample_per_label
 from tests.llm.texts import LONG_TEXT, ODD_TEXTS, SYLLABLES, documents, prose, write_corpus
 from tests.support import frame, read_records, rows
@@ -33,11 +33,13 @@ def test_kernel_is_the_normalised_number_of_shared_substrings():
         return {f" {text} "[i : i + n] for n in (1, 2, 3) for i in range(len(text) + 3 - n)}
 
     landmarks, texts = ["banana band", "éa 🌿"], ["bandana", "banana band", "🌿 xyz", "q"]
-    spectrum = Spectrum(np.unique(np.concatenate([distinct_grams(t, 3) for t in landmarks])), 3)
+    basis = Landmarks(landmarks, 3)
+    spectrum = basis.spectrum
     expected = [
         [len(a & b) / math.sqrt(len(a) * len(b)) for b in map(substrings, landmarks)]
         for a in map(substrings, texts)
     ]
+    assert np.allclose(basis.kernel(texts), expected)
     assert np.allclose(spectrum.project(texts, spectrum.presence(landmarks).T), expected)
 
 
