@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.expressions import spare_name
 from tableferry.operators.joins import lookup
+from tableferry.operators.ordering import look_back
 from tableferry.sources.workspace import materialize, staged
 
 # The part of a budget that is left to the knapsack, whose table has about that many cells.
@@ -88,23 +89,25 @@ def plan_mix(
         counts = drawn.groupBy("kind.source", "kind.size").count()
         cutoffs = materialize(_cutoffs(drawn, _quotas(counts, weights, budget, max_repeats)))
 
-    key, holder = spare_name(docs, "kind"), spare_name(docs, "cutoff")
+    n_cutoffs, n_ties = cutoffs.agg(F.count("*"), F.count_if(F.col("quota") > 0)).first()
+    key, holder, place = (spare_name(docs, name) for name in ("kind", "cutoff", "place"))
     cutoffs = cutoffs.select("kind", F.struct(*cutoffs.drop("kind").columns)).toDF(key, holder)
-    if cutoffs.count() <= _BROADCAST_ROWS:
+    if n_cutoffs <= _BROADCAST_ROWS:
         cutoffs = F.broadcast(cutoffs)
     located, cutoff = lookup(docs.withColumn(key, kind), cutoffs, [key]), F.col(holder)
 
     def with_copies(rows: DataFrame, is_drawn: Column) -> DataFrame:
         outcome = {"source_size": cutoff.source_size, "target": cutoff.target}
         copies = cutoff.repeats + is_drawn.cast("int")
-        return rows.withColumns(outcome | {"copies": copies}).drop(key, holder)
+        return rows.withColumns(outcome | {"copies": copies}).drop(key, holder, place)
 
-    # A quota can end among equal draws only if rows share an id, so only those are ever ranked.
-    is_tied = (cutoff.quota > 0) & (draw == cutoff.draw)
-    place = F.row_number().over(Window.partitionBy(key).orderBy(draw))
     is_ahead = F.array(F.pmod(draw, cutoff.lots), draw) < F.array(cutoff.lot, cutoff.draw)
-    settled = with_copies(located.where(~is_tied), is_ahead)
-    return settled.union(with_copies(located.where(is_tied), place <= cutoff.quota))
+    if not n_ties:
+        return with_copies(located, is_ahead)
+    # A quota can end among equal draws only if rows share an id, so only those are ever numbered.
+    is_tied = (cutoff.quota > 0) & (draw == cutoff.draw)
+    tied = with_copies(_numbered(located.where(is_tied), key, place), F.col(place) < cutoff.quota)
+    return with_copies(located.where(~is_tied), is_ahead).union(tied)
 
 
 def mix_sources(
@@ -170,6 +173,14 @@ def _end_of_quota(rows: DataFrame, order: str) -> DataFrame:
     return left.where("quota >= 0 AND quota < count").drop("count")
 
 
+def _numbered(rows: DataFrame, group: str, place: str) -> DataFrame:
+    """Number each group's rows from 0 in any order, spreading a large group over many tasks."""
+    serial = F.monotonically_increasing_id()
+    stored = materialize(rows.select(group, serial, F.struct("*")).toDF("group", "serial", "row"))
+    numbered = look_back(stored, ["serial"], {"earlier": F.lit(1)}, group="group")
+    return numbered.select("row.*", F.col("earlier").alias(place))
+
+
 def _nearest_subset(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """Bounded subset-sum: the counts whose sizes add up nearest to the budget, lower on a tie."""
     # Bundles of 1, 2, 4, ... documents can make up any count, each being used once or not at all.

@@ -63,10 +63,23 @@ def test_mix_meets_its_targets_despite_a_hot_group_of_repeated_rows(spark):
 def test_documents_with_ids_of_their_own_are_not_shuffled(spark):
     docs = spark.range(900).selectExpr("id AS doc_id", "id % 2 AS source", "1 + id % 7 AS size")
     mixed = mixing.mix_sources(docs, {"0": 3, "1": 1}, budget=2000)
-    assert "Exchange hashpartitioning" not in final_plan(mixed)
+    plan = final_plan(mixed)
+    assert "Exchange hashpartitioning" not in plan and "Union" not in plan
     assert sorted(rows(mixed.groupBy("source").sum("size"))) == [(0, 1500), (1, 500)]
 
 
+def test_quota_that_ends_among_copies_of_one_row_is_met_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    columns = ["bigint(NULL) AS doc_id", "string(NULL) AS source", "2 AS size"]
+    clashing = [f"'x' AS {name}" for name in ("place", "serial", "row", "_slice")]
+    docs = spark.range(6000).selectExpr(*columns, *clashing)
+    plan = mixing.plan_mix(docs, {None: 1}, budget=5000)
+    planned = rows(plan.selectExpr("*", "spark_partition_id()"))
+    given = (None, None, 2, "x", "x", "x", "x", 12_000, 5000)
+    assert Counter(row[:-1] for row in planned) == {(*given, 1): 2500, (*given, 0): 3500}
+    assert max(Counter(row[-1] for row in planned).values()) < 3500
+
+
 def test_query_weighs_sources_by_code_point_with_null_last(spark, tmp_path):
     sources = ["Z", "a", "\uffff", "🌿", None]
     records = [(n, "two words", None, sources[n % 5]) for n in range(150)]
