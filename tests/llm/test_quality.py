@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 
+import duckdb
 from pyspark.sql import functions as F
 
 from tableferry.llm import quality, queries
 from tableferry.llm.quality import PROSE_RULES, TOO_SHORT, Rule, RuleProfile
+from tableferry.plans.crosscheck import crosscheck_sql
 from tests.llm.texts import (
     LONG_TEXT,
     ODD_TEXTS,
@@ -96,3 +98,11 @@ def test_verdicts_agree_with_the_quality_labels(spark, medium_dir):
     kept = dict(rows(judged.select("doc_id", "kept")))
     labels = [row for row in read_records(medium_dir, "labels") if row["doc_id"] in kept]
     assert sum(kept[row["doc_id"]] == row["quality"] for row in labels) >= 0.99 * len(labels)
+
+
+def test_query_equals_its_sql_on_sample_and_odd_texts(spark, medium_dir, tmp_path):
+    for data in (medium_dir, write_corpus(tmp_path, documents=enumerate(ODD_TEXTS))):
+        with duckdb.connect() as connection:
+            connection.read_parquet(f"{data}/documents.parquet").create_view("documents")
+            expected = connection.sql(crosscheck_sql("quality_verdicts")).fetchall()
+        assert sorted(rows(queries.quality_verdicts(spark, data))) == sorted(expected)
