@@ -15,7 +15,7 @@ from tableferry.operators.loading import LOAD_LOG
 from tableferry.session import build_session
 from tableferry.sources.folders import unique_name
 from tableferry.sources.table import open_table
-from tableferry.sources.workspace import materialize
+from tableferry.sources.workspace import freeing_intermediates, materialize
 
 _FAILURE_SIGNS = {"validation_status": "FAIL", "return_code": 1}
 
@@ -28,7 +28,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tableferry").setLevel(logging.INFO)
 
-    spark, started = spark or build_session(settings=settings), unique_name()
+    spark = spark or build_session(settings=settings)
+    with freeing_intermediates(spark):
+        return _run(spark, job, options, result_dir)
+
+
+def _run(spark: SparkSession, job: Callable, options: dict, result_dir: str | None) -> int:
+    started = unique_name()
     result = job(spark, **options)
     if _FAILURE_SIGNS.keys() & set(result.columns):
         result = materialize(result)

@@ -7,10 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.session import run_together
+from tableferry.session import run_together, settings_applied
 from tableferry.sources.folders import temporary_folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_INTERMEDIATES_SETTING = "spark.tableferry.intermediates.dir"
 
 # Copies of a key compress so well that millions would fit one row group, and so one reader.
 _ROWS_PER_GROUP = 500_000
@@ -42,6 +43,17 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return temporary_folder(spark, f"{shared_folder(spark)}/scratch")
 
 
+@contextmanager
+def freeing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate results of the session's jobs only as long as the ``with`` block.
+
+    The DataFrames that jobs return may read them, so write or collect those inside the block.
+    Tables, reports, models and rehearsals stay. Jobs in other threads need their own session.
+    """
+    with scratch_folder(spark) as folder, settings_applied(spark, {_INTERMEDIATES_SETTING: folder}):
+        yield
+
+
 def materialize(
     rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -50,7 +62,7 @@ def materialize(
     This cuts their lineage, and unlike a cache it survives the loss of executors.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "intermediate")
+    path = path or new_folder(spark, "intermediate", spark.conf.get(_INTERMEDIATES_SETTING, None))
     writer = rows.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP)
     writer.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)

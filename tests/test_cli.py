@@ -2,11 +2,13 @@
 
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tableferry.cli import build_parser, main
+from tableferry.sources.workspace import freeing_intermediates, materialize, shared_folder
 from tests.support import assert_matches_sql, raw_customer, raw_order, rows, utc, write_tables
 
 
@@ -33,6 +35,28 @@ def test_result_is_written_where_asked(spark, small_dir, tmp_path):
     assert_matches_sql(pq.read_table(tmp_path / "out"), "missing_orders", small_dir)
 
 
+def shared_files(spark):
+    return {path for path in Path(shared_folder(spark)).rglob("*") if path.is_file()}
+
+
+def test_run_frees_its_own_intermediates_and_no_others(spark, small_dir, tmp_path):
+    earlier, before = materialize(spark.range(3)), shared_files(spark)
+    assert main(["row_disposition", small_dir, "--result-dir", str(tmp_path / "out")], spark) == 0
+    assert_matches_sql(pq.read_table(tmp_path / "out"), "row_disposition", small_dir)
+    assert shared_files(spark) == before
+    assert earlier.count() == 3
+
+
+def test_intermediates_are_freed_after_a_failure_and_later_ones_stay(spark):
+    before = shared_files(spark)
+    with pytest.raises(OSError), freeing_intermediates(spark):
+        materialize(spark.range(3))
+        assert shared_files(spark) > before
+        raise OSError("the job was stopped")
+    assert shared_files(spark) == before
+    assert "/scratch/" not in materialize(spark.range(3)).inputFiles()[0]
+
+
 def test_exit_code_tells_of_failed_verdicts_and_loads(spark, tmp_path):
     target = ["--target-dir", str(tmp_path / "target")]
     broken = write_tables(tmp_path / "broken", legacy_customers=[raw_customer(1, "x" * 51)])
