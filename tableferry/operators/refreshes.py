@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -100,9 +100,8 @@ def _prepare(
     settled = target.scan().where(~F.col(BATCH).startswith(_PREFIX) | F.col(BATCH).isin(logged))
     pending = rows.where(~refresh_batch().isin(logged))
     known = probe(settled, pending, target.spec.key)
-    if parents is not None:
-        parents = probe(parents, pending, target.spec.parent_key)
     with (
+        _named_parents(parents, pending, target.spec) as parents,
         staged(_classify(pending, route, known, parents)) as classified,
         target.draft() as inserted,
         route.rejects.draft() as skipped,
@@ -124,6 +123,19 @@ def _prepare(
         yield _Backlog(inserted, skipped, entries, settled.unionByName(inserted.scan()))
 
 
+def _named_parents(
+    parents: DataFrame | None, rows: DataFrame, spec: TableSpec
+) -> AbstractContextManager[DataFrame | None]:
+    """Stage the key and batch of each parent that some row refers to.
+
+    The parents may be a union of stored and drafted rows. Spark 4.1 plans a further join as if
+    both halves kept the probe's partitioning, and fails once adaptive execution changes one.
+    """
+    if parents is None:
+        return nullcontext()
+    return staged(probe(parents.select(spec.parent_key, BATCH), rows, spec.parent_key))
+
+
 def _classify(
     rows: DataFrame, route: Route, target: DataFrame, parents: DataFrame | None
 ) -> DataFrame:

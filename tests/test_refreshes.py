@@ -11,6 +11,7 @@ from tableferry.operators.refreshes import refresh_log
 from tableferry.plans import loading
 from tableferry.plans.retail import CUSTOMERS, ENTITIES, ORDERS
 from tableferry.plans.warehouse import Warehouse
+from tableferry.session import settings_applied
 from tests.support import (
     loaded_customer,
     raw_customer,
@@ -134,3 +135,25 @@ def test_stopped_job_continues_and_logs_each_load_once(spark, awkward_dir, tmp_p
         rejects = warehouse.table(entity.rejects).read()
         assert set(rows(rejects.groupBy("refresh_date", "disposition").count())) == skipped
         assert warehouse.table(entity.target).read().count() == max(e.target_count for e in entries)
+
+
+@pytest.mark.parametrize("broadcast_at_run_time", ["-1", "2k"])
+def test_orders_find_stored_and_new_customers_in_shuffled_joins(
+    spark, tmp_path, broadcast_at_run_time
+):
+    delivery = utc(2025, 7, 1), date(2025, 7, 2)
+    folder = write_tables(
+        tmp_path,
+        reporting_customers=[loaded_customer(n) for n in range(3000)],
+        customer_refresh=[(*raw_customer(n), *delivery) for n in range(2500, 4000)],
+        order_refresh=[(*raw_order(n, n), *delivery) for n in range(5000)],
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": broadcast_at_run_time,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "12k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "100",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    with settings_applied(spark, settings):
+        assert sorted(rows(loading.migrate_refreshes(spark, folder))) == expected_audit_log(folder)
