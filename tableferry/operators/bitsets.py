@@ -5,8 +5,11 @@ Scattered keys get a word each, which is no worse than listing them; Spark's own
 would spend four kilobytes on each.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from tableferry.sources.sizes import broadcast_limit, is_small
 
 WORD_BITS = 64
 
@@ -19,3 +22,29 @@ def word_of(key: str) -> Column:
 def bit_of(key: str) -> Column:
     """A key's word with only its own bit set."""
     return F.expr(f"shiftleft(1L, int(`{key}` & {WORD_BITS - 1}))")
+
+
+def can_pack(rows: DataFrame, keyed: DataFrame, on: str) -> bool:
+    """Whether ``keyed`` has unique integer keys whose words fit the session's broadcast limit.
+
+    This scans the keys at once, which doesn't pay for a small table of ``rows``; that is refused.
+    """
+    limit = broadcast_limit(keyed.sparkSession)
+    integers = all(isinstance(side.schema[on].dataType, IntegralType) for side in (rows, keyed))
+    if limit <= 0 or not integers or is_small(rows):
+        return False
+    repeats = F.count(on) > F.bit_count(F.bit_or(bit_of(on)))
+    words = keyed.groupBy(word_of(on)).agg(repeats.alias("repeats"))
+    count, repeated = words.agg(F.count("*"), F.bool_or("repeats")).first()
+    return not repeated and count * WORD_BITS // 8 <= limit
+
+
+def mark_packed(rows: DataFrame, keyed: DataFrame, on: str, flag: str) -> DataFrame:
+    """Add a never-null ``flag``: whether a table that passed ``can_pack`` has the row's key.
+
+    The words are broadcast, so no row moves, however many share a key.
+    """
+    words = keyed.groupBy(word_of(on)).agg(F.bit_or(bit_of(on))).toDF("_word", "_bits")
+    paired = rows.join(F.broadcast(words), word_of(on) == F.col("_word"), "left")
+    found = F.coalesce(F.col("_bits").bitwiseAND(bit_of(on)), F.lit(0)) != 0
+    return paired.select(on, *rows.drop(on).columns, found.alias(flag))

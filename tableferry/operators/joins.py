@@ -1,8 +1,11 @@
 """Key lookups in the shapes that let Spark split a hot key over many tasks.
 
-Nothing here forces a broadcast: Spark picks one when it finds a side small enough. Otherwise
-adaptive execution splits oversized partitions of the left side. The right side cannot be split
-in these joins, so it must hold each key once.
+Spark picks a broadcast when it finds a side small enough. Otherwise adaptive execution splits
+oversized partitions of the left side. The right side cannot be split in these joins, so it must
+hold each key once.
+
+Lookups for a whole table can ``pack`` the right side: its keys are then measured at once, and
+broadcast as an exact bit set if that is small enough. The rows are the same either way.
 """
 
 from collections.abc import Sequence
@@ -10,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.operators.bitsets import can_pack, mark_packed
+
 _RANGE_BITS = 7
 
 
@@ -23,8 +28,12 @@ def lookup(rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: str = "inn
     return hide_partitioning(rows.join(hide_partitioning(keyed, on), list(on), how), on)
 
 
-def mark_matches(rows: DataFrame, keyed: DataFrame, on: str, flag: str) -> DataFrame:
+def mark_matches(
+    rows: DataFrame, keyed: DataFrame, on: str, flag: str, pack: bool = False
+) -> DataFrame:
     """Add a never-null ``flag``: whether ``keyed``, unique in ``on``, has the row's key."""
+    if pack and can_pack(rows, keyed, on):
+        return mark_packed(rows, keyed, on, flag)
     keys = keyed.select(on, F.lit(True).alias(flag))
     return lookup(rows, keys, [on], "left").withColumn(flag, F.col(flag).isNotNull())
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.joins import hide_partitioning
 from tableferry.operators.metrics import total
+from tableferry.operators.spreading import aggregate_evenly
 
 
 def account_for_rows(
@@ -26,7 +27,9 @@ def account_for_rows(
     sides = source.select(key, is_orphan.alias("orphan")).unionByName(
         target.select(key), allowMissingColumns=True
     )
-    per_key = sides.groupBy(key).agg(
+    per_key = aggregate_evenly(
+        sides,
+        [key],
         F.count("orphan").alias("delivered"),
         F.count_if(~F.col("orphan")).alias("eligible"),
         F.count_if(F.isnull("orphan")).alias("stored"),

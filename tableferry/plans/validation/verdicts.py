@@ -58,7 +58,7 @@ def explain_rows(spark: SparkSession, data_dir: str, target_dir: str | None = No
     """One row with every figure of ``account_for_rows`` for both entities, and the verdict."""
     source_customers, customers = source_and_target(spark, data_dir, target_dir, CUSTOMERS)
     source_orders, orders = source_and_target(spark, data_dir, target_dir, ORDERS)
-    marked = mark_matches(source_orders, customers, "customer_id", "has_customer")
+    marked = mark_matches(source_orders, customers, "customer_id", "has_customer", pack=True)
     accounts = side_by_side(
         _named_for(CUSTOMERS, account_for_rows(source_customers, customers, "customer_id")),
         _named_for(ORDERS, account_for_rows(marked, orders, "order_id", ~F.col("has_customer"))),

@@ -26,6 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file or folder, named as ``DataFrame.inputFiles`` names it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
+    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, so that it means the same in any session and working directory."""
     filesystem, location = _locate(spark, path)
