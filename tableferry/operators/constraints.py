@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.joins import lookup, rows_without_parent
 from tableferry.operators.metrics import per_column, side_by_side
+from tableferry.operators.spreading import aggregate_evenly
 from tableferry.sources.spec import TableSpec
 
 
@@ -44,7 +45,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 def sole_rows(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs exactly once."""
     values = (F.first(name).alias(name) for name in rows.columns if name != key)
-    counted = rows.groupBy(key).agg(F.count("*").alias("_copies"), *values)
+    counted = aggregate_evenly(rows, [key], F.count("*").alias("_copies"), *values)
     return counted.where(F.col("_copies") == 1).select(rows.columns)
 
 

@@ -66,8 +66,12 @@ def new_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     return source.where(F.col(key).isNotNull()).join(target.select(key), key, "left_anti")
 
 
-def rows_with_parent(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
+def rows_with_parent(
+    children: DataFrame, parents: DataFrame, on: str, pack: bool = False
+) -> DataFrame:
     """The rows whose parent exists."""
+    if pack and can_pack(children, parents, on):
+        return mark_packed(children, parents, on, "_found").where("_found").select(children.columns)
     return lookup(children, parents.select(on), [on], "left_semi").select(children.columns)
 
 

@@ -71,7 +71,8 @@ def legacy_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_customers = scan_table(spark, data_dir, CUSTOMERS.source)
     customers = cleanse(sole_rows(raw_customers, "customer_id"), CUSTOMERS)
     typed_orders = cleanse(scan_table(spark, data_dir, ORDERS.source), ORDERS)
-    orders = sole_rows(rows_with_parent(typed_orders, customers, "customer_id"), "order_id")
+    placed = rows_with_parent(typed_orders, customers, "customer_id", pack=True)
+    orders = sole_rows(placed, "order_id")
     return summarize_customers(customers, orders).drop("email", "phone", "city", "state")
 
 

@@ -105,3 +105,7 @@ def test_even_aggregate_bounds_its_tasks_and_counts_hot_keys_whole(spark, monkey
 @pytest.mark.parametrize("broadcast_limit", ["4k", "-1"])
 def test_verdict_spreads_a_busy_customers_orders(plans_of, broadcast_limit):
     assert_busy_customer_fills_no_hash_table(plans_of("validation_explained", broadcast_limit))
+
+
+def test_spend_spreads_a_busy_customers_orders(plans_of):
+    assert_busy_customer_fills_no_hash_table(plans_of("legacy_customer_spend"))
