@@ -39,7 +39,7 @@ def measure_lengths(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that several rows hold, with their ``row_count``."""
-    return rows.groupBy(key).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
+    return aggregate_evenly(rows, [key], F.expr("count(*) AS row_count")).where("row_count > 1")
 
 
 def sole_rows(rows: DataFrame, key: str) -> DataFrame:

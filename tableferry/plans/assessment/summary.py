@@ -81,5 +81,5 @@ def _order_findings(orders: DataFrame, customer_ids: DataFrame) -> DataFrame:
         "invalid_order_date": findings.has_invalid_date(ORDERS),
         "orphan_order": ~F.col("has_customer"),
     }
-    marked = mark_matches(orders, customer_ids, "customer_id", "has_customer")
+    marked = mark_matches(orders, customer_ids, "customer_id", "has_customer", pack=True)
     return flag_rows(marked, orders.columns, defects, "finding")

@@ -109,3 +109,7 @@ def test_verdict_spreads_a_busy_customers_orders(plans_of, broadcast_limit):
 
 def test_spend_spreads_a_busy_customers_orders(plans_of):
     assert_busy_customer_fills_no_hash_table(plans_of("legacy_customer_spend"))
+
+
+def test_migration_spreads_a_busy_customers_orders(plans_of):
+    assert_busy_customer_fills_no_hash_table(plans_of("run_migration"))
