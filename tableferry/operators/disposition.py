@@ -65,12 +65,13 @@ def mark_faults(
     spec: TableSpec,
     parents: DataFrame | None = None,
     too_long: Column | None = None,
+    pack: bool = False,
 ) -> DataFrame:
     """Add ``has_parent``, which without ``parents`` is always true, and ``too_long``."""
     if parents is None:
         rows = rows.withColumn("has_parent", F.lit(True))
     else:
-        rows = mark_matches(rows, parents, spec.parent_key, "has_parent")
+        rows = mark_matches(rows, parents, spec.parent_key, "has_parent", pack)
     return rows.withColumn("too_long", F.lit(False) if too_long is None else too_long)
 
 

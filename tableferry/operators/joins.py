@@ -61,6 +61,13 @@ def near_keys_of(rows: DataFrame, key: str) -> Column:
     return F.expr(" OR ".join(f"(`{key}` >= {a} AND `{key}` <= {b})" for _, a, b in ranges))
 
 
+def absent_rows(rows: DataFrame, keyed: DataFrame, on: str) -> DataFrame:
+    """The rows of a whole table whose key is null or not in ``keyed``, packed if it can be."""
+    if can_pack(rows, keyed, on):
+        return mark_packed(rows, keyed, on, "_found").where("NOT _found").drop("_found")
+    return rows.join(keyed.select(on), on, "left_anti")
+
+
 def new_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """The source rows whose key is not null and not in the target. Repeats stay."""
     return source.where(F.col(key).isNotNull()).join(target.select(key), key, "left_anti")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.constraints import enforce_constraints, exceeds_widths
 from tableferry.operators.disposition import mark_faults, sorted_out
-from tableferry.operators.joins import mark_matches
+from tableferry.operators.joins import absent_rows, mark_matches
 from tableferry.operators.loading import Route, record_once, stamp_load_date
+from tableferry.operators.spreading import deal_out
 from tableferry.session import run_together
 from tableferry.sources.spec import Field, TableSpec
 from tableferry.sources.table import Table
@@ -31,9 +32,10 @@ def repair(source: DataFrame, route: Route, load_date: datetime | None = None) -
     """
     spark, target, parents = source.sparkSession, route.target, route.parent_rows()
     spec, stored = target.spec, target.read()
-    marked = mark_faults(source, spec, parents, exceeds_widths(route.mapping, spec.widths))
+    too_long = exceeds_widths(route.mapping, spec.widths)
+    marked = mark_faults(source, spec, parents, too_long, pack=True)
     with sorted_out(marked, spec.key, source) as (usable, unusable):
-        held = mark_faults(stored, spec, parents)
+        held = mark_faults(stored, spec, parents, pack=True)
         repairs = find_repairs(held, route.cleanse(usable), unusable, spec)
         repairs, _ = run_together(
             spark, lambda: materialize(repairs), lambda: route.rejects.replace(unusable)
@@ -43,7 +45,7 @@ def repair(source: DataFrame, route: Route, load_date: datetime | None = None) -
         earlier = repairs.dropna(subset="old").select(spec.key, "old.*", "load_date", "action")
         enforce_constraints(fresh, spec, parents)
         record_once(archive(target), earlier, "repair", dated=True)
-        target.replace(stored.join(repairs, spec.key, "left_anti").unionByName(fresh))
+        target.replace(absent_rows(stored, repairs, spec.key).unionByName(fresh))
     return repairs.select(spec.key, "action", "changed_columns")
 
 
@@ -58,8 +60,11 @@ def find_repairs(
     values = F.struct(*spec.values)
     old = stored.select(spec.key, values.alias("old"), "load_date", "has_parent")
     new = spec.conform(usable).select(spec.key, values.alias("new"))
+    count = stored.count() + usable.count()
+    old, new = (deal_out(side, [spec.key], count) for side in (old, new))
     unsettled = old.join(new, spec.key, "full").where("NOT old <=> new")
-    marked = mark_matches(unsettled, unusable.select(spec.key).distinct(), spec.key, "in_source")
+    unusable_keys = unusable.select(spec.key).distinct()
+    marked = mark_matches(unsettled, unusable_keys, spec.key, "in_source", pack=True)
     action = (
         F.when(F.isnull("old"), INSERTED)
         .when(F.isnotnull("new"), CORRECTED)

@@ -113,3 +113,7 @@ def test_spend_spreads_a_busy_customers_orders(plans_of):
 
 def test_migration_spreads_a_busy_customers_orders(plans_of):
     assert_busy_customer_fills_no_hash_table(plans_of("run_migration"))
+
+
+def test_repair_spreads_a_busy_customers_orders(plans_of):
+    assert_busy_customer_fills_no_hash_table(plans_of("repair_targets"))
