@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.constraints import repeated_keys
 from tableferry.operators.joins import lookup, mark_matches
+from tableferry.sources.sizes import is_small
 from tableferry.sources.spec import TableSpec
 from tableferry.sources.workspace import materialize, scratch_folder
 
@@ -48,13 +49,20 @@ def sorted_out(rows: DataFrame, key: str, keys: DataFrame) -> Iterator[tuple[Dat
     ``keys`` is any cheap table in which a key repeats if it does in ``rows``. One pass stores the
     rows that are plainly sound apart from the doubtful ones, and only the latter are classified.
     """
-    marked = mark_matches(rows, repeated_keys(keys, key), key, "repeated")
     sound = F.isnotnull(key) & F.expr("has_parent AND NOT too_long AND NOT repeated")
     with scratch_folder(rows.sparkSession) as folder:
-        triaged = marked.select(*rows.columns, sound.alias("sound"))
+        repeats = repeated_keys(keys, key).select(key)
+        if not is_small(rows):
+            repeats = materialize(repeats, f"{folder}/repeats")
+        marked = mark_matches(rows, repeats, key, "repeated", pack=True)
+        triaged = marked.select(*rows.columns, "repeated", sound.alias("sound"))
         stored = materialize(triaged, f"{folder}/rows", partition_by=["sound"])
-        doubtful = stored.where(~F.col("sound")).drop("sound")
-        classified = classify_rows(doubtful, key, contested_keys(doubtful, key))
+        rivals = stored.where("NOT sound AND repeated").select(rows.columns)
+        lone = stored.where("NOT sound AND NOT repeated").select(rows.columns)
+        contested = contested_keys(rivals, key)
+        # A row that is alone with its key contests nothing, so it needs no shuffle.
+        uncontested = classify_rows(lone, key, contested.limit(0))
+        classified = classify_rows(rivals, key, contested).union(uncontested)
         judged, loadable = materialize(classified, f"{folder}/judged"), F.col("disposition") == LOAD
         accepted = (part.select(rows.columns) for part in (stored.where("sound"), judged[loadable]))
         yield DataFrame.union(*accepted), judged.where(~loadable)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.constraints import ConstraintError, enforce_constraints
 from tableferry.operators.disposition import LOAD, mark_faults, plan_load, sorted_out
-from tableferry.operators.joins import lookup, mark_matches, probe
+from tableferry.operators.joins import absent_rows, lookup, mark_matches, probe
 from tableferry.session import run_together
 from tableferry.sources.catalog import CatalogDraft, CatalogTable
 from tableferry.sources.folders import unique_name
@@ -148,7 +148,7 @@ def load_new_rows(source: DataFrame, route: Route, load_date: datetime | None =
     """
     target, parents, load = route.target, route.parent_rows(), _begin(route, load_date)
     key, stored, drafted = target.spec.key, target.read(), Observation()
-    absent = mark_faults(source.join(stored.select(key), key, "left_anti"), target.spec, parents)
+    absent = mark_faults(absent_rows(source, stored, key), target.spec, parents, pack=True)
     with sorted_out(absent, key, source) as (accepted, skipped), target.draft() as draft:
         rows = _counting(stamp_load_date(route.cleanse(accepted), load.load_date), drafted)
         error, _, source_count, stored_count, (skipped_count, twin_count) = run_together(

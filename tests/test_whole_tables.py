@@ -64,6 +64,13 @@ def assert_busy_customer_fills_no_hash_table(plans, key="order_id"):
     assert not [stage for stage in stages if f"keys=[{key}" in stage or f"key=[{key}" in stage]
 
 
+def assert_raw_text_is_not_shuffled(plans):
+    """Of the source tables only ids reach a shuffle."""
+    routes = list(steps_after(plans, r"FileScan \S+ \S*(order_status|email).*/legacy_"))
+    assert routes
+    assert not [steps for steps in routes if "Exchange" in steps]
+
+
 @pytest.mark.parametrize(
     ("stored", "packed"),
     [
@@ -117,3 +124,7 @@ def test_migration_spreads_a_busy_customers_orders(plans_of):
 
 def test_repair_spreads_a_busy_customers_orders(plans_of):
     assert_busy_customer_fills_no_hash_table(plans_of("repair_targets"))
+
+
+def test_repeated_loads_shuffle_no_raw_text(plans_of):
+    assert_raw_text_is_not_shuffled(plans_of("rerun_migration"))
