@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.operators.bitsets import can_pack, mark_packed
 from tableferry.operators.joins import hide_partitioning
 from tableferry.operators.metrics import total
 from tableferry.operators.spreading import aggregate_evenly
@@ -46,11 +47,25 @@ def account_for_rows(
     )
 
 
-def trace_rows(source: DataFrame, target: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Add to each source row ``loaded`` (true or null) and a ``target_<name>`` for each column."""
+def trace_rows(
+    source: DataFrame, target: DataFrame, key: str, columns: Sequence[str], flags_only: bool = False
+) -> DataFrame:
+    """Add to each source row ``loaded`` (true or null) and a ``target_<name>`` for each column.
+
+    With ``flags_only``, a stored value is given just as true. The flags then travel as bit sets
+    where those are small enough, and no source row is shuffled.
+    """
     stored = (F.col(name).alias(f"target_{name}") for name in columns)
     counterparts = target.select(key, F.lit(True).alias("loaded"), *stored)
-    return source.join(counterparts, key, "left")
+    if not flags_only:
+        return source.join(counterparts, key, "left")
+    flags = counterparts.drop(key).columns
+    if not can_pack(source, target, key):
+        filled = {flag: F.when(F.isnotnull(flag), True) for flag in flags}
+        return source.join(counterparts.withColumns(filled), key, "left")
+    for flag in flags:
+        source = mark_packed(source, counterparts.where(F.isnotnull(flag)), key, flag)
+    return source.withColumns({flag: F.when(F.col(flag), True) for flag in flags})
 
 
 def is_lost(column: str) -> Column:
