@@ -32,10 +32,11 @@ def plan_load(
 ) -> DataFrame:
     """The source rows with the ``disposition`` that a load into ``target`` would give them.
 
-    Source, target and parents are each read and joined once; repeats are then counted only among
-    the rows that are not loaded yet.
+    Source, target and parents are each joined once; repeats are then counted only among the rows
+    that are not loaded yet.
     """
-    rows = materialize(mark_faults(mark_matches(source, target, spec.key, "known"), spec, parents))
+    marked = mark_matches(source, target, spec.key, "known", pack=True)
+    rows = materialize(mark_faults(marked, spec, parents, pack=True))
     new = rows.where(~F.col("known"))
     classified = classify_rows(new, spec.key, contested_keys(new, spec.key))
     loaded = rows.where("known").select(*source.columns, F.lit(ALREADY_LOADED))

@@ -145,3 +145,7 @@ def test_findings_are_the_same_from_bit_sets_and_joins(spark, configure, awkward
     assert len({row[-1] for row in found}) == 4
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert bag(findings(spark, awkward_dir)) == found
+
+
+def test_resumed_load_shuffles_no_raw_text(plans_of):
+    assert_raw_text_is_not_shuffled(plans_of("resume_migration"))
