@@ -26,5 +26,5 @@ def rows_that_should_load(
 ) -> DataFrame:
     """The source rows without an expected reason to be rejected: no orphans, no repeated ids."""
     if parents is not None:
-        source = rows_with_parent(source, parents, entity.target.parent_key)
+        source = rows_with_parent(source, parents, entity.target.parent_key, pack=True)
     return sole_rows(source.dropna(subset=entity.key), entity.key)
