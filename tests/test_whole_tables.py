@@ -153,3 +153,7 @@ def test_resumed_load_shuffles_no_raw_text(plans_of):
 
 def test_checksums_spread_a_busy_customers_orders(plans_of):
     assert_busy_customer_fills_no_hash_table(plans_of("order_block_checksums"))
+
+
+def test_catalog_migration_shuffles_no_raw_text(plans_of):
+    assert_raw_text_is_not_shuffled(plans_of("migrate_between_databases"))
