@@ -69,7 +69,7 @@ def load_history(
         parents = loaded_parents(spark, target_dir or data_dir, entity)
         expected = rows_that_should_load(dated, parents, entity).dropna(subset="moment")
         days = (
-            trace_rows(expected, target, entity.key, [])
+            trace_rows(expected, target, entity.key, [], flags_only=True)
             .groupBy("moment")
             .agg(F.expr("count(*) AS due_count"), F.expr("count_if(loaded IS NULL) AS left_behind"))
         )

@@ -157,3 +157,7 @@ def test_checksums_spread_a_busy_customers_orders(plans_of):
 
 def test_catalog_migration_shuffles_no_raw_text(plans_of):
     assert_raw_text_is_not_shuffled(plans_of("migrate_between_databases"))
+
+
+def test_load_history_spreads_a_busy_customers_orders(plans_of):
+    assert_busy_customer_fills_no_hash_table(plans_of("load_history"))
