@@ -10,7 +10,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.joins import hide_partitioning
+from tableferry.operators.joins import hide_partitioning, lookup
+from tableferry.sources.sizes import is_small
 
 ROWS_PER_TASK = 500_000
 _BUCKETS = 1024
@@ -32,6 +33,23 @@ def aggregate_evenly(rows: DataFrame, keys: Sequence[str], *measures: Column) ->
     return usual.union(hide_partitioning(rows.where(hot).groupBy(*keys).agg(*measures), keys))
 
 
+def join_evenly(rows: DataFrame, keyed: DataFrame, on: str) -> DataFrame:
+    """Join rows to a table with few rows per key, which must have the same type on both sides.
+
+    A hot key's rows are cut into slices of about ``ROWS_PER_TASK``, and each slice meets a copy of
+    their partner. Finding the hot keys takes one pass over the keys at once.
+    """
+    crowded = {} if is_small(rows) else _census(rows, [on])[1]
+    if not crowded:
+        return lookup(rows, keyed, [on])
+    shares = [ceil(size / ROWS_PER_TASK) for size in crowded.values()]
+    per_bucket = F.map_from_arrays(F.lit(list(crowded)), F.lit(shares))
+    slices = F.coalesce(F.try_element_at(per_bucket, _bucket([on]).cast("int")), F.lit(1))
+    sliced = rows.withColumn("_slice", F.pmod(F.hash(*rows.columns), slices))
+    copies = keyed.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return lookup(sliced, copies, [on, "_slice"]).drop("_slice")
+
+
 def deal_out(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """Shuffle about ``count`` rows without hot keys; unless they are few, every core gets some."""
     if count <= ROWS_PER_TASK:

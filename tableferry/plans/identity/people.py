@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tableferry.functions import fold
 from tableferry.operators.joins import lookup
 from tableferry.operators.metrics import money_total, total
+from tableferry.operators.spreading import aggregate_evenly, join_evenly
 from tableferry.plans.reporting.summaries import order_totals
 from tableferry.plans.retail import REPORTING_CUSTOMERS, REPORTING_ORDERS
 from tableferry.sources.table import scan_table
@@ -64,20 +65,20 @@ def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     customers = assign_people(scan_table(spark, data_dir, REPORTING_CUSTOMERS))
     purchase = ["person_id", "order_date", "order_amount"]
-    orders = (
+    comparable = (
         scan_table(spark, data_dir, REPORTING_ORDERS)
         .where(F.isnotnull("order_date") & F.isnotnull("order_amount"))
-        .join(customers.select("customer_id", "person_id"), "customer_id")
-    )
-    originals = (
-        orders.groupBy(*purchase)
-        .agg(
-            F.min("order_id").alias("original_order_id"),
-            F.min_by("customer_id", "order_id").alias("original_customer_id"),
-            F.count("*").alias("entries"),
-        )
-        .where(F.col("entries") > 1)
+        .select("order_id", "customer_id", "order_date", "order_amount")
     )
+    people = customers.select("customer_id", "person_id")
+    orders = materialize(join_evenly(comparable, people, "customer_id"))
+    originals = aggregate_evenly(
+        orders,
+        purchase,
+        F.min("order_id").alias("original_order_id"),
+        F.min_by("customer_id", "order_id").alias("original_customer_id"),
+        F.count("*").alias("entries"),
+    ).where(F.col("entries") > 1)
     return (
         lookup(orders, originals, purchase)
         .where(F.col("order_id") != F.col("original_order_id"))

@@ -161,3 +161,23 @@ def test_catalog_migration_shuffles_no_raw_text(plans_of):
 
 def test_load_history_spreads_a_busy_customers_orders(plans_of):
     assert_busy_customer_fills_no_hash_table(plans_of("load_history"))
+
+
+def test_search_for_duplicates_spreads_a_busy_customers_orders(plans_of):
+    assert_busy_customer_fills_no_hash_table(plans_of("duplicate_orders"), "person_id")
+
+
+def test_even_join_slices_a_hot_key_and_loses_no_row(spark, configure, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 200)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    key = F.expr("CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END")
+    table = spark.range(12_000).withColumn("key", key)
+    keyed = spark.range(9_000).select((F.col("id") % 8_990).alias("key"), F.col("id").alias("n"))
+    joined = spreading.join_evenly(table, keyed, "key")
+    assert bag(joined) == bag(table.join(keyed, "key"))
+    assert max(bag(joined.select("key", F.spark_partition_id())).values()) < 3_000
