@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tableferry.sources.sizes import broadcast_limit, is_small
+from tableferry.sources.workspace import materialize
 
 WORD_BITS = 64
 
@@ -29,14 +30,10 @@ def can_pack(rows: DataFrame, keyed: DataFrame, on: str) -> bool:
 
     This scans the keys at once, which doesn't pay for a small table of ``rows``; that is refused.
     """
-    limit = broadcast_limit(keyed.sparkSession)
-    integers = all(isinstance(side.schema[on].dataType, IntegralType) for side in (rows, keyed))
-    if limit <= 0 or not integers or is_small(rows):
+    if not _suits_bits(rows, keyed, on):
         return False
-    repeats = F.count(on) > F.bit_count(F.bit_or(bit_of(on)))
-    words = keyed.groupBy(word_of(on)).agg(repeats.alias("repeats"))
-    count, repeated = words.agg(F.count("*"), F.bool_or("repeats")).first()
-    return not repeated and count * WORD_BITS // 8 <= limit
+    words, repeated = _count_words(keyed, on)
+    return not repeated and words * WORD_BITS // 8 <= broadcast_limit(keyed.sparkSession)
 
 
 def mark_packed(rows: DataFrame, keyed: DataFrame, on: str, flag: str) -> DataFrame:
@@ -44,7 +41,62 @@ def mark_packed(rows: DataFrame, keyed: DataFrame, on: str, flag: str) -> DataFr
 
     The words are broadcast, so no row moves, however many share a key.
     """
-    words = keyed.groupBy(word_of(on)).agg(F.bit_or(bit_of(on))).toDF("_word", "_bits")
-    paired = rows.join(F.broadcast(words), word_of(on) == F.col("_word"), "left")
+    paired = rows.join(F.broadcast(_words(keyed, on)), word_of(on) == F.col("_word"), "left")
     found = F.coalesce(F.col("_bits").bitwiseAND(bit_of(on)), F.lit(0)) != 0
     return paired.select(on, *rows.drop(on).columns, found.alias(flag))
+
+
+def rare_keys(rows: DataFrame, keyed: DataFrame, on: str) -> tuple[DataFrame, bool] | None:
+    """Keys few enough for ``mark_suspects``, and whether ``keyed`` has the rows' other keys.
+
+    These are the keys of ``keyed`` or else those that it lacks; None if both are too many. This
+    scans the keys at once, so the rows must come from files, which read the same later on.
+    """
+    if not _suits_bits(rows, keyed, on) or not rows.inputFiles():
+        return None
+    count, capacity = keyed.count(), _filter_bits(keyed) // 2
+    if count <= capacity:
+        return keyed.select(on), False
+    words, repeated = _count_words(keyed, on)
+    # Comparing the words of scattered keys would cost as much as the join that it is to spare.
+    if repeated or 2 * words > count:
+        return None
+    paired = _words(rows, on).join(_words(keyed, on).toDF("_word", "_held"), "_word", "left")
+    unmatched = paired.selectExpr("_word", "_bits & ~coalesce(_held, 0L) AS _bits")
+    lacking = materialize(unmatched.where("_bits != 0"))
+    if (lacking.agg(F.sum(F.bit_count("_bits"))).first()[0] or 0) > capacity:
+        return None
+    places = lacking.withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+    key = F.col("_word") * WORD_BITS + F.col("_place")
+    return places.where("getbit(_bits, _place) = 1").select(key.alias(on)), True
+
+
+def mark_suspects(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
+    """Add a never-null ``flag`` that is true for all rows with one of the keys, and some others.
+
+    The keys are hashed into a bit set that fits the broadcast limit, so no row moves.
+    """
+    slot = F.xxhash64(F.col(on).cast("long")).bitwiseAND(_filter_bits(keys) - 1).alias("_slot")
+    return mark_packed(rows.select("*", slot), keys.select(slot), "_slot", flag).drop("_slot")
+
+
+def _suits_bits(rows: DataFrame, keyed: DataFrame, on: str) -> bool:
+    integers = all(isinstance(side.schema[on].dataType, IntegralType) for side in (rows, keyed))
+    return broadcast_limit(keyed.sparkSession) > 0 and integers and not is_small(rows)
+
+
+def _words(keyed: DataFrame, on: str) -> DataFrame:
+    return keyed.groupBy(word_of(on)).agg(F.bit_or(bit_of(on))).toDF("_word", "_bits")
+
+
+def _count_words(keyed: DataFrame, on: str) -> tuple[int, bool]:
+    """The number of words that the keys take, and whether any key repeats."""
+    repeats = F.count(on) > F.bit_count(F.bit_or(bit_of(on)))
+    words = keyed.groupBy(word_of(on)).agg(repeats.alias("repeats"))
+    count, repeated = words.agg(F.count("*"), F.bool_or("repeats")).first()
+    return count, bool(repeated)
+
+
+def _filter_bits(keys: DataFrame) -> int:
+    """The most bits that fit the broadcast limit, as a power of two."""
+    return 8 << (broadcast_limit(keys.sparkSession).bit_length() - 1)

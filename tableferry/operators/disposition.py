@@ -33,14 +33,19 @@ def plan_load(
     """The source rows with the ``disposition`` that a load into ``target`` would give them.
 
     Source, target and parents are each joined once; repeats are then counted only among the rows
-    that are not loaded yet.
+    that have a parent and are not loaded yet.
     """
-    marked = mark_matches(source, target, spec.key, "known", pack=True)
-    rows = materialize(mark_faults(marked, spec, parents, pack=True))
-    new = rows.where(~F.col("known"))
-    classified = classify_rows(new, spec.key, contested_keys(new, spec.key))
-    loaded = rows.where("known").select(*source.columns, F.lit(ALREADY_LOADED))
-    return classified.select(*source.columns, "disposition").union(loaded)
+    key, contends = spec.key, F.expr("has_parent AND NOT loaded")
+    marked = mark_matches(source, target, key, "loaded", pack=True, origin=source)
+    rows = materialize(mark_faults(marked, spec, parents, pack=True, origin=source))
+    contenders = rows.where(contends)
+    repeats = repeated_keys(contenders, key).select(key)
+    if not is_small(rows):
+        repeats = materialize(repeats)
+    judged = mark_matches(contenders, repeats, key, "repeated", pack=True, origin=contenders)
+    settled = rows.where(~contends).withColumn("repeated", F.lit(False))
+    disposition = F.expr(_disposition(key, "repeated")).alias("disposition")
+    return judged.unionByName(settled).select(*source.columns, disposition)
 
 
 @contextmanager
@@ -48,16 +53,17 @@ def sorted_out(rows: DataFrame, key: str, keys: DataFrame) -> Iterator[tuple[Dat
     """Split marked rows into those to load and, as ``classify_rows`` gives them, those to skip.
 
     ``keys`` is any cheap table in which a key repeats if it does in ``rows``. One pass stores the
-    rows that are plainly sound apart from the doubtful ones, and only the latter are classified.
+    rows and notes which are plainly sound, and only the doubtful ones are classified.
     """
     sound = F.isnotnull(key) & F.expr("has_parent AND NOT too_long AND NOT repeated")
     with scratch_folder(rows.sparkSession) as folder:
         repeats = repeated_keys(keys, key).select(key)
         if not is_small(rows):
             repeats = materialize(repeats, f"{folder}/repeats")
-        marked = mark_matches(rows, repeats, key, "repeated", pack=True)
+        marked = mark_matches(rows, repeats, key, "repeated", pack=True, origin=rows)
         triaged = marked.select(*rows.columns, "repeated", sound.alias("sound"))
-        stored = materialize(triaged, f"{folder}/rows", partition_by=["sound"])
+        # Storing the two kinds in separate folders would make each task sort its rows, and spill.
+        stored = materialize(triaged, f"{folder}/rows")
         rivals = stored.where("NOT sound AND repeated").select(rows.columns)
         lone = stored.where("NOT sound AND NOT repeated").select(rows.columns)
         contested = contested_keys(rivals, key)
@@ -75,12 +81,13 @@ def mark_faults(
     parents: DataFrame | None = None,
     too_long: Column | None = None,
     pack: bool = False,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``has_parent``, which without ``parents`` is always true, and ``too_long``."""
     if parents is None:
         rows = rows.withColumn("has_parent", F.lit(True))
     else:
-        rows = mark_matches(rows, parents, spec.parent_key, "has_parent", pack)
+        rows = mark_matches(rows, parents, spec.parent_key, "has_parent", pack, origin)
     return rows.withColumn("too_long", F.lit(False) if too_long is None else too_long)
 
 
@@ -129,17 +136,21 @@ def classify_rows(rows: DataFrame, key: str, contested: DataFrame) -> DataFrame:
     All rows that are left to compete for a key are ``duplicate_key``; no winner is picked.
     ``key_lands`` tells whether the row's key is in the target once the load is done.
     """
-    disposition = f"""
-        CASE WHEN `{key}` IS NULL THEN '{NULL_KEY}'
-             WHEN loaded THEN '{ALREADY_LOADED}'
-             WHEN NOT has_parent THEN '{ORPHAN}'
-             WHEN contenders > 1 THEN '{DUPLICATE_KEY}'
-             WHEN too_long THEN '{TOO_LONG}'
-             ELSE '{LOAD}' END
-    """
+    disposition = _disposition(key, "contenders > 1")
     delivery = contested.drop("loaded", "contenders", "inserts").columns
     return lookup(rows, contested, delivery, "left").select(
         *rows.columns,
         F.expr(disposition).alias("disposition"),
         F.expr(f"coalesce(loaded OR inserts, {disposition} = '{LOAD}')").alias("key_lands"),
     )
+
+
+def _disposition(key: str, has_rival: str) -> str:
+    return f"""
+        CASE WHEN `{key}` IS NULL THEN '{NULL_KEY}'
+             WHEN loaded THEN '{ALREADY_LOADED}'
+             WHEN NOT has_parent THEN '{ORPHAN}'
+             WHEN {has_rival} THEN '{DUPLICATE_KEY}'
+             WHEN too_long THEN '{TOO_LONG}'
+             ELSE '{LOAD}' END
+    """

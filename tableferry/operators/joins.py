@@ -5,7 +5,9 @@ oversized partitions of the left side. The right side cannot be split in these j
 hold each key once.
 
 Lookups for a whole table can ``pack`` the right side: its keys are then measured at once, and
-broadcast as an exact bit set if that is small enough. The rows are the same either way.
+broadcast as an exact bit set if that is small enough. If it is not, but few keys match or few
+don't, a broadcast filter settles most rows where they lie and only the rest are joined. The rows
+are the same either way.
 """
 
 from collections.abc import Sequence
@@ -13,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.bitsets import can_pack, mark_packed
+from tableferry.operators.bitsets import can_pack, mark_packed, mark_suspects, rare_keys
 
 _RANGE_BITS = 7
 
@@ -29,11 +31,21 @@ def lookup(rows: DataFrame, keyed: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def mark_matches(
-    rows: DataFrame, keyed: DataFrame, on: str, flag: str, pack: bool = False
+    rows: DataFrame,
+    keyed: DataFrame,
+    on: str,
+    flag: str,
+    pack: bool = False,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Add a never-null ``flag``: whether ``keyed``, unique in ``on``, has the row's key."""
+    """Add a never-null ``flag``: whether ``keyed``, unique in ``on``, has the row's key.
+
+    ``origin`` is a cheap table with all keys of the rows. Given that, they are sifted if possible.
+    """
     if pack and can_pack(rows, keyed, on):
         return mark_packed(rows, keyed, on, flag)
+    if origin is not None and (rare := rare_keys(origin, keyed, on)):
+        return _mark_sifted(rows, keyed, on, flag, *rare)
     keys = keyed.select(on, F.lit(True).alias(flag))
     return lookup(rows, keys, [on], "left").withColumn(flag, F.col(flag).isNotNull())
 
@@ -62,9 +74,11 @@ def near_keys_of(rows: DataFrame, key: str) -> Column:
 
 
 def absent_rows(rows: DataFrame, keyed: DataFrame, on: str) -> DataFrame:
-    """The rows of a whole table whose key is null or not in ``keyed``, packed if it can be."""
+    """The rows of a whole table whose key is null or not in ``keyed``, moving few if it can."""
     if can_pack(rows, keyed, on):
         return mark_packed(rows, keyed, on, "_found").where("NOT _found").drop("_found")
+    if rare := rare_keys(rows, keyed, on):
+        return _mark_sifted(rows, keyed, on, "_found", *rare).where("NOT _found").drop("_found")
     return rows.join(keyed.select(on), on, "left_anti")
 
 
@@ -90,3 +104,13 @@ def rows_without_parent(children: DataFrame, parents: DataFrame, on: str) -> Dat
 def hide_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Recompute the keys unchanged, so that Spark no longer knows how the rows are spread."""
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
+def _mark_sifted(
+    rows: DataFrame, keyed: DataFrame, on: str, flag: str, rare: DataFrame, others_match: bool
+) -> DataFrame:
+    """Join only the rows that may have a rare key; the answer for all others is known."""
+    sifted = mark_suspects(rows, rare, on, "_suspect")
+    joined = mark_matches(sifted.where("_suspect"), keyed, on, flag)
+    settled = sifted.where("NOT _suspect").withColumn(flag, F.isnotnull(on) & F.lit(others_match))
+    return joined.unionByName(settled).drop("_suspect")

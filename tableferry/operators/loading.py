@@ -148,8 +148,9 @@ def load_new_rows(source: DataFrame, route: Route, load_date: datetime | None =
     """
     target, parents, load = route.target, route.parent_rows(), _begin(route, load_date)
     key, stored, drafted = target.spec.key, target.read(), Observation()
-    absent = mark_faults(absent_rows(source, stored, key), target.spec, parents, pack=True)
-    with sorted_out(absent, key, source) as (accepted, skipped), target.draft() as draft:
+    absent = absent_rows(source, stored, key)
+    marked = mark_faults(absent, target.spec, parents, pack=True, origin=source)
+    with sorted_out(marked, key, source) as (accepted, skipped), target.draft() as draft:
         rows = _counting(stamp_load_date(route.cleanse(accepted), load.load_date), drafted)
         error, _, source_count, stored_count, (skipped_count, twin_count) = run_together(
             source.sparkSession,
